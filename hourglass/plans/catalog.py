@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourglass.operators import clients, detail
+from hourglass.operators import clients, detail, enrich, exceptions, reports
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.sources.lookup import report_lookup
 from hourglass.sources.warehouse import Warehouse, landing_clock, open_warehouse
@@ -86,3 +86,126 @@ def client_activity_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     return clients.group_revenue_share(client_activity_analysis(spark, folder))
+
+
+# ---------------------------------------------------------------- shared joins
+
+def task_assignee_names(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return enrich.task_assignee_names(w.tasks, w.users)
+
+
+def task_time_logged_flag(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return enrich.task_time_logged_flag(w.tasks, w.timelogs)
+
+
+def task_parent_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.task_parent_rollup(Inputs(spark, folder).wh.tasks)
+
+
+def entry_activity_group(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    w = i.wh
+    return enrich.entry_activity_group(w.timelogs, w.tasks, w.projects, i.lookup, i.rules)
+
+
+def entry_user_roles(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return enrich.entry_user_roles(w.timelogs, w.users)
+
+
+# ---------------------------------------------------------------- exceptions
+
+def exception_missing_activity_with_time(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return exceptions.missing_activity_with_time(w.tasks, w.projects, w.users, w.timelogs)
+
+
+def exception_missing_activity_no_time(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return exceptions.missing_activity_no_time(w.tasks, w.projects, w.users, w.timelogs)
+
+
+def exception_missing_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return exceptions.missing_estimate(w.tasks, w.projects, w.users, w.timelogs)
+
+
+def exception_recurring_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return exceptions.recurring_compliance(w.tasks, w.projects, w.users, w.timelogs)
+
+
+def exception_billable_time_internal(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return exceptions.billable_time_internal_projects(w.timelogs, w.projects, w.tasks, w.users)
+
+
+def exception_long_time_entries(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return exceptions.long_time_entries(w.timelogs, w.projects, w.tasks, w.users)
+
+
+def exception_time_without_task(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return exceptions.time_without_task(i.wh.timelogs, i.wh.projects, i.wh.users, i.as_of, i.rules)
+
+
+# ---------------------------------------------------------------- people, tasks, projects
+
+def user_minimums(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return reports.user_minimums(w.users, w.user_targets)
+
+
+def user_daily_billable_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.user_daily_billable_hours(Inputs(spark, folder).wh.timelogs)
+
+
+def _grid(i: Inputs) -> DataFrame:
+    w = i.wh
+    return reports.weekly_grid_detail(reports.user_minimums(w.users, w.user_targets),
+                                      reports.user_daily_billable_hours(w.timelogs), i.as_of, i.rules)
+
+
+def user_weekly_billable_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return _grid(Inputs(spark, folder)).select(
+        "user_id", "week_start", "weekday", "bucket_type", "hours", "revenue", "pct_of_min")
+
+
+def revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours and revenue against target over the whole grid, prior quarter to this week."""
+    return reports.revenue_vs_target(_grid(Inputs(spark, folder)))
+
+
+def user_daily_time_split(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return reports.user_daily_time_split(i.client_entries(with_group=True), i.wh.users, i.wh.user_targets, i.rules)
+
+
+def client_billable_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Client-billable share of every person's hours over all stored history."""
+    return reports.client_billable_share(user_daily_time_split(spark, folder))
+
+
+def task_review(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return reports.task_review(i.wh.tasks, i.wh.projects, i.wh.timelogs, i.as_of, i.rules)
+
+
+def project_detail(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    w = i.wh
+    return reports.project_detail(w.projects, w.tasks, w.users, w.timelogs, i.as_of, i.rules)
+
+
+def effort_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return reports.effort_by_month(w.timelogs, w.tasks)
+
+
+def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    w = i.wh
+    return reports.data_freshness(w.projects, w.tasks, w.users, w.timelogs, i.as_of, i.rules)
