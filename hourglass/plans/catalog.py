@@ -14,10 +14,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourglass.operators import clients, detail, enrich, exceptions, reports
+from pyspark.sql import functions as F
+
+from hourglass.operators import audits, clients, detail, enrich, exceptions, normalize, reports
+from hourglass.sources import landing
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.sources.lookup import report_lookup
-from hourglass.sources.warehouse import Warehouse, landing_clock, open_warehouse
+from hourglass.sources.warehouse import Warehouse, landing_clock, open_warehouse, read_table
 
 AS_OF_CONF = "hourglass.as_of"
 
@@ -209,3 +212,212 @@ def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     w = i.wh
     return reports.data_freshness(w.projects, w.tasks, w.users, w.timelogs, i.as_of, i.rules)
+
+
+# ---------------------------------------------------------------- landed extract
+
+class Landing:
+    """Typed views of the landed pages of a folder, stamped with the report clock."""
+
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+        self.i = Inputs(spark, folder, rules)
+        self.rules = rules
+        self.pages = read_table(spark, folder, "raw_pages")
+
+    def items(self, entity: str, extract: str | None = "full") -> DataFrame:
+        return landing.read_landed_items(self.pages, entity, extract)
+
+    def options(self) -> DataFrame:
+        return normalize.field_options(self.items("customfields"), self.rules.activity_field_name)
+
+    def projects(self) -> DataFrame:
+        return normalize.normalize_projects(self.items("projects"), self.items("projectcategories"),
+                                            self.items("companies"), self.items("budgets"), self.i.as_of, self.rules)
+
+    def scope(self) -> DataFrame:
+        return normalize.task_scope(self.projects(), self.rules)
+
+    def activity(self) -> DataFrame:
+        task_pages = self.pages.filter((F.col("entity") == "tasks") & (F.col("extract") == "full"))
+        side = self._sideload_entries(task_pages, "customfieldTasks")
+        blocks = landing.sideload_presence(task_pages, "customfieldTasks").select("file_path", "has_block")
+        return normalize.attach_task_activity(self.items("tasks"), side, blocks, self.items("customfields"),
+                                              self.options(), self.rules.activity_field_name)
+
+    @staticmethod
+    def _sideload_entries(pages: DataFrame, kind: str) -> DataFrame:
+        """Every sideloaded entry with the page it came from (for last-arrival resolution)."""
+        inc = pages.select("batch_id", "page", "file_path",
+                           F.from_json(landing.envelope(F.col("body"))["included"], "map<string,string>")[kind].alias("block"))
+        inc = inc.filter(F.col("block").isNotNull())
+        obj = inc.filter(~landing.is_json_array(F.col("block"))).select(
+            "batch_id", "page", "file_path", F.map_values(F.from_json("block", "map<string,string>")).alias("vals"))
+        arr = inc.filter(landing.is_json_array(F.col("block"))).select(
+            "batch_id", "page", "file_path", landing.json_array_texts(F.col("block")).alias("vals"))
+        both = obj.unionByName(arr)
+        return both.select("batch_id", "page", "file_path", F.explode("vals").alias("value")).select(
+            "batch_id", "page", "file_path", F.try_parse_json("value").alias("v"))
+
+    def tasks(self) -> DataFrame:
+        t = normalize.normalize_tasks(self.items("tasks"), self.i.as_of, self.rules).drop("activity")
+        act = self.activity().withColumnRenamed("task_id", "a_task_id")
+        return t.join(act, t["task_id"] == act["a_task_id"], "left").drop("a_task_id")
+
+    def timelogs(self) -> DataFrame:
+        return normalize.normalize_timelogs(self.items("timelogs"), self.i.as_of, self.rules)
+
+    def timelogs_with_batch(self) -> DataFrame:
+        f = normalize.timelog_fields(self.items("timelogs"), self.i.as_of, self.rules)
+        return f.filter(~F.col("is_deleted"))
+
+    def users(self) -> DataFrame:
+        return normalize.normalize_users(self.items("people"), self.i.as_of)
+
+    def window(self) -> tuple[dt.date, dt.date]:
+        return reload_window(self.i.as_of, self.rules)
+
+
+def reload_window(as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> tuple[dt.date, dt.date]:
+    """First day of the previous month to first day of the next, in the sync zone (half-open)."""
+    from zoneinfo import ZoneInfo
+
+    t = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    d = t.astimezone(ZoneInfo(rules.sync_zone)).date()
+    return clients._add_months(d.replace(day=1), -1), clients._add_months(d.replace(day=1), 1)
+
+
+def read_landed_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item of every landed page, across entities, in arrival order columns."""
+    return landing.read_landed_items(read_table(spark, folder, "raw_pages"), None, None).select(
+        "file_path", "batch_id", "page", "position", "item")
+
+
+def merge_sideloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Task custom-field values and project company sideloads of the full extract, merged by key."""
+    pages = read_table(spark, folder, "raw_pages").filter(F.col("extract") == "full")
+    tasks = landing.merge_sideloads(pages.filter(F.col("entity") == "tasks"), "customfieldTasks")
+    comps = landing.merge_sideloads(pages.filter(F.col("entity") == "projects"), "companies")
+    return tasks.unionByName(comps).select("kind", "id", "value")
+
+
+def current_budget(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.current_budget(Landing(spark, folder).items("budgets")).drop("batch_id")
+
+
+def normalize_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return Landing(spark, folder).projects().select(
+        "project_id", "status", "category_id", "category_name", "company_id", "client_name", "owner_id",
+        "start_date", "end_date", "budget_type", "budget_capacity", "budget_used", "budget_left",
+        "archived_at", "synced_at")
+
+
+def normalize_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    return normalize.normalize_tasks(lt.items("tasks"), lt.i.as_of).select(
+        "task_id", "project_id", "tasklist_id", "tasklist_name", "parent_task_id", "sequence_id", "status",
+        "estimate_minutes", "assignee_user_ids", "is_deleted", "created_by", "updated_at", "synced_at")
+
+
+def normalize_timelogs(spark: SparkSession, folder: str) -> DataFrame:
+    return Landing(spark, folder).timelogs().select(
+        "timelog_id", "task_id", "project_id", "user_id", "log_date", "minutes", "hours", "is_billable",
+        "billable_rate", "tag_ids", "is_oosoob", "edited_by_user_id", "synced_at")
+
+
+def normalize_users(spark: SparkSession, folder: str) -> DataFrame:
+    return Landing(spark, folder).users().select(
+        "user_id", "first_name", "last_name", "full_name", "user_type", "company_id", "is_deleted",
+        "user_cost", "user_rate", "synced_at")
+
+
+def activity_field_options(spark: SparkSession, folder: str) -> DataFrame:
+    return Landing(spark, folder).options()
+
+
+def attach_task_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return Landing(spark, folder).activity()
+
+
+def task_scope(spark: SparkSession, folder: str) -> DataFrame:
+    return Landing(spark, folder).scope()
+
+
+def task_scope_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    return normalize.task_scope_counts(lt.projects(), lt.rules)
+
+
+def scope_and_dedupe_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    scope = lt.scope()
+    normalize.require_scope(scope)
+    kept, _ = normalize.scope_and_dedupe_tasks(lt.tasks(), scope)
+    return kept.select("task_id", "project_id", "activity", "is_deleted", "updated_at")
+
+
+def explain_scope(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    deleted = (F.coalesce(normalize.g("$.status") == "deleted", F.lit(False))
+               | normalize.first_text("$.deletedAt").isNotNull())
+    projects = lt.items("projects").filter(~deleted).select(
+        normalize.g("$.id", "bigint").alias("project_id"), normalize.g("$.status").alias("status"),
+        normalize.g("$.archivedAt").alias("archived_text"))
+    tasks = normalize.normalize_tasks(lt.items("tasks"), lt.i.as_of).select("task_id", "project_id")
+    return audits.explain_scope(projects, tasks, lt.scope(), lt.rules)
+
+
+def audit_extract_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    pages = read_table(spark, folder, "raw_pages")
+    return audits.audit_extract(landing.read_landed_items(pages, None, None), pages)
+
+
+def resolution_stats(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    return audits.resolution_stats(lt.items("projects"), lt.projects())
+
+
+# ---------------------------------------------------------------- audits of the warehouse
+
+def fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill rate of every stored time-entry column against a minimum of 1.0."""
+    return audits.fill_rates(Inputs(spark, folder).wh.timelogs)
+
+
+def removed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    start, end = lt.window()
+    return audits.removed_entries(lt.i.wh.timelogs, lt.timelogs(), lt.i.wh.projects, start, end, lt.rules)
+
+
+def oosoob_tag_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    start, end = lt.window()
+    return audits.oosoob_tag_reconciliation(lt.timelogs_with_batch(), lt.pages, start, end)
+
+
+def unresolved_users(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return audits.unresolved_users(w.timelogs, w.users)
+
+
+def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return audits.join_coverage(w.timelogs, w.projects, w.tasks)
+
+
+def budget_setup_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.budget_setup(Inputs(spark, folder).wh.projects)
+
+
+def validate_activity_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.validate_lookup(Inputs(spark, folder).wh.activity_groups)
+
+
+def unmapped_activities(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    return audits.unmapped_activities(lt.options(), lt.i.wh.tasks, lt.i.wh.activity_groups)
+
+
+def colour_drift(spark: SparkSession, folder: str) -> DataFrame:
+    lt = Landing(spark, folder)
+    return audits.colour_drift(lt.i.lookup, lt.options(), lt.rules)
