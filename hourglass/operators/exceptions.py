@@ -178,3 +178,16 @@ __all__ = [
     "recurring_compliance", "billable_time_internal_projects", "long_time_entries",
     "time_without_task", "prior_quarter_start",
 ]
+
+
+def time_without_task_from_detail(detail: DataFrame, as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`time_without_task` over an already built time-entry detail."""
+    today = local_date(as_of, rules.report_zone)
+    current_q = dt.date(today.year, (today.month - 1) // 3 * 3 + 1, 1)
+    d = detail.filter(F.col("task_id").isNull() & (F.col("log_date") >= F.lit(prior_quarter_start(today))))
+    return d.select(
+        "timelog_id", "log_date", "user_id", "user_name", "project_id", "project_name", "client_name", "minutes",
+        "hours_exact",
+        F.concat(F.year("log_date").cast("string"), F.lit("-Q"), F.quarter("log_date").cast("string")).alias("quarter_label"),
+        F.when(F.col("log_date") >= F.lit(current_q), "Current QTD").otherwise("Prior quarter").alias("period"),
+    )

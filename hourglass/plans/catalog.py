@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from hourglass.operators import audits, clients, detail, enrich, exceptions, normalize, reports
+from hourglass.operators import audits, clients, detail, enrich, exceptions, history, normalize, reports
 from hourglass.sources import landing
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.sources.lookup import report_lookup
@@ -421,3 +421,69 @@ def unmapped_activities(spark: SparkSession, folder: str) -> DataFrame:
 def colour_drift(spark: SparkSession, folder: str) -> DataFrame:
     lt = Landing(spark, folder)
     return audits.colour_drift(lt.i.lookup, lt.options(), lt.rules)
+
+
+# ---------------------------------------------------------------- history checks
+
+def stored_duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return history.stored_duplicate_entries(Inputs(spark, folder).wh.timelogs)
+
+
+def late_entries_needing_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return history.late_entries_needing_backfill(Inputs(spark, folder).wh.timelogs)
+
+
+def approx_contributors_per_project(spark: SparkSession, folder: str) -> DataFrame:
+    return history.approx_contributors_per_project(Inputs(spark, folder).wh.timelogs)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from hourglass.session import new_run_dir
+
+    run = new_run_dir(spark, name)
+    return f"{run}/changes", f"{run}/checkpoint"
+
+
+def stream_landed_timelogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's landed pages into a fresh change log and return the latest versions."""
+    from hourglass.streaming import landed
+
+    sink, ckpt = _stream_dirs(spark, "stream-timelogs")
+    return landed.run_landed_timelogs(spark, table_path_of(folder, "raw_pages"), sink, ckpt)
+
+
+def stream_user_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
+    from hourglass.streaming import landed
+
+    return landed.user_daily_hours(stream_landed_timelogs(spark, folder))
+
+
+def table_path_of(folder: str, name: str) -> str:
+    from hourglass.sources.warehouse import table_path
+
+    return table_path(folder, name)
+
+
+# ---------------------------------------------------------------- extract review
+
+def dry_run_extract_review(spark: SparkSession, folder: str) -> DataFrame:
+    """One console report over a landed extract, writing nothing.
+
+    Rows of (section, item, measure, value): the scope profile, the page
+    repeat audit and the project name resolution, each reduced to text
+    cells so the three fit one table. Print it with ``show(truncate=False)``.
+    """
+    def cells(df: DataFrame, section: str, keys: list[str]) -> DataFrame:
+        measures = [c for c in df.columns if c not in keys]
+        item = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
+        stacked = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("string").alias("value"))
+                                      for m in measures]))
+        return df.select(F.lit(section).alias("section"), item.alias("item"), stacked.alias("s")).select(
+            "section", "item", "s.measure", "s.value")
+
+    scope = cells(explain_scope(spark, folder), "scope", ["section", "value"])
+    repeats = cells(audit_extract_repeats(spark, folder), "page_repeats", ["batch_id", "entity"])
+    names = cells(resolution_stats(spark, folder), "name_resolution", ["batch_id"])
+    return scope.unionByName(repeats).unionByName(names)
