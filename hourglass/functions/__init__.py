@@ -2,7 +2,6 @@
 
 from hourglass.functions.columns import (
     blank_to_null,
-    broadcast_if_small,
     cents_to_dollars,
     local_wall_time,
     local_date,
@@ -17,7 +16,7 @@ from hourglass.functions.columns import (
 )
 
 __all__ = [
-    "blank_to_null", "broadcast_if_small", "cents_to_dollars", "local_wall_time", "local_date", "month_start",
+    "blank_to_null", "cents_to_dollars", "local_wall_time", "local_date", "month_start",
     "nonzero", "one_per_key", "quarter_start", "ratio", "strip_ws", "week_start",
     "weekday_bucket",
 ]

@@ -73,29 +73,22 @@ def local_date(as_of: dt.datetime, zone: str) -> dt.date:
     return as_of.astimezone(ZoneInfo(zone)).date()
 
 
-def one_per_key(df: DataFrame, key: str, newest_first: tuple[str, ...] = ("synced_at", "updated_at")) -> DataFrame:
-    """Keep one row per key: the most recently loaded copy.
+def one_per_key(df: DataFrame, key: str, columns: list[str] | tuple[str, ...] | None = None,
+                newest_first: tuple[str, ...] = ("synced_at", "updated_at")) -> DataFrame:
+    """Keep one row per key: the most recently loaded copy, with ``columns`` (default all).
 
     Dimension tables are not guaranteed unique, and a left join to a repeated
     key would multiply fact rows. Ties on the load columns fall to a hash of
-    the whole row, so the choice is deterministic.
+    the kept columns, so the choice is deterministic and the scan still reads
+    only the columns the caller needs.
     """
-    order = [F.col(c).desc_nulls_last() for c in newest_first if c in df.columns]
-    order.append(F.xxhash64(*[F.col(c) for c in df.columns]).asc())
+    keep = list(columns) if columns is not None else list(df.columns)
+    if key not in keep:
+        keep = [key] + keep
+    order_cols = [c for c in newest_first if c in df.columns]
+    d = df.select(*dict.fromkeys(keep + order_cols))
+    order = [F.col(c).desc_nulls_last() for c in order_cols]
+    order.append(F.xxhash64(*[F.col(c) for c in keep]).asc())
     w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    return d.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*keep)
 
-
-# Largest dimension, in rows, that a join ships whole to every task. Beyond it
-# the join shuffles both sides on the key and adaptive execution splits skew.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def broadcast_if_small(dim: DataFrame, sized: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when its row count is under ``max_rows``.
-
-    ``sized`` is the cheaper table to count (the stored table before any
-    per-key deduplication, an upper bound on ``dim``'s rows).
-    """
-    n = (sized if sized is not None else dim).count()
-    return F.broadcast(dim) if n <= max_rows else dim

@@ -65,7 +65,7 @@ def removed_entries(stored: DataFrame, incoming: DataFrame, projects: DataFrame,
     inc = incoming.select(F.col("timelog_id").alias("i_id")).distinct()
     ids = s.select("timelog_id").distinct()
     removed_rows = s.join(inc, s["timelog_id"] == inc["i_id"], "left_anti")
-    p = one_per_key(projects, "project_id").select(F.col("project_id").alias("p_id"), "archived_at")
+    p = one_per_key(projects, "project_id", ["archived_at"]).select(F.col("project_id").alias("p_id"), "archived_at")
     r = removed_rows.join(p, removed_rows["project_id"] == p["p_id"], "left")
     per_id = r.groupBy("timelog_id").agg(F.max(F.col("archived_at").isNotNull()).alias("archived"),
                                          F.min("project_id").alias("project_id"))
@@ -148,7 +148,8 @@ def join_coverage(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, to
 def budget_setup(projects: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Budget setup findings: budget-category projects with and without a dollar target, budgets
     outside the category (unarchived projects), and clients with several budget projects (all projects)."""
-    p = one_per_key(projects, "project_id")
+    p = one_per_key(projects, "project_id", ["client_name", "category_name", "budget_type", "budget_capacity",
+                                              "archived_at"])
     in_cat = F.coalesce(F.col("category_name") == rules.budget_category, F.lit(False))
     money = F.coalesce((F.col("budget_type") == rules.budget_type) & (F.col("budget_capacity") > 0), F.lit(False))
     live = p.filter(F.col("archived_at").isNull())

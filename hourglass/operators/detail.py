@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import broadcast_if_small, local_wall_time, month_start, week_start
+from hourglass.functions import local_wall_time, month_start, week_start
 from hourglass.operators.enrich import (
     activity_group_columns, lookup_dim, project_dim, tasks_for_entries, user_names,
 )
@@ -40,8 +40,8 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
     entries without a task) adaptive execution splits. ``extra`` keeps further
     entry columns (for example ``logged_by_user_id``) for callers that need them.
     """
-    p = broadcast_if_small(project_dim(projects), projects)
-    u = broadcast_if_small(user_names(users, "w"), users)
+    p = project_dim(projects)
+    u = user_names(users, "w")
     t = tasks_for_entries(tasks, lookup)
     tl = timelogs.select(
         "timelog_id", "log_date", "user_id", "project_id", "task_id", "minutes", "hours",
@@ -87,7 +87,7 @@ def client_entries(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, l
     without the task join), since Spark cannot drop a left join it does not
     know to be unique.
     """
-    p = broadcast_if_small(project_dim(projects), projects)
+    p = project_dim(projects)
     tl = timelogs.select("timelog_id", "log_date", "user_id", "project_id", "task_id", "minutes",
                          "hours", "is_billable", "billable_rate")
     j = tl.join(p, tl["project_id"] == p["p_project_id"], "left")

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import broadcast_if_small, one_per_key
+from hourglass.functions import one_per_key
 from hourglass.rules import DEFAULT_RULES, Rules
 
 
 def project_dim(projects: DataFrame) -> DataFrame:
     """One row per project with the columns the reports show, prefixed ``p_``."""
-    p = one_per_key(projects, "project_id")
+    p = one_per_key(projects, "project_id", ["name", "company_id", "client_name", "category_name", "owner_id",
+                                              "archived_at"])
     return p.select(
         F.col("project_id").alias("p_project_id"),
         F.col("name").alias("p_project_name"),
@@ -29,7 +30,7 @@ def project_dim(projects: DataFrame) -> DataFrame:
 
 def user_names(users: DataFrame, prefix: str) -> DataFrame:
     """One row per user: id, first name and full name, prefixed for one role."""
-    u = one_per_key(users, "user_id")
+    u = one_per_key(users, "user_id", ["first_name", "full_name"])
     return u.select(
         F.col("user_id").alias(f"{prefix}_id"),
         F.col("first_name").alias(f"{prefix}_first_name"),
@@ -39,7 +40,7 @@ def user_names(users: DataFrame, prefix: str) -> DataFrame:
 
 def with_user_role(df: DataFrame, users: DataFrame, id_col: str, prefix: str) -> DataFrame:
     """Left join one role's names (``{prefix}_first_name``, ``{prefix}_full_name``) onto ``df``."""
-    dim = broadcast_if_small(user_names(users, prefix), users)
+    dim = user_names(users, prefix)
     return df.join(dim, df[id_col] == dim[f"{prefix}_id"], "left").drop(f"{prefix}_id")
 
 
@@ -58,7 +59,7 @@ def task_assignee_names(tasks: DataFrame, users: DataFrame) -> DataFrame:
     """
     ids = tasks.select("task_id", F.explode("assignee_user_ids").alias("uid"))
     names = user_names(users, "a").filter(F.col("a_full_name").isNotNull())
-    names = broadcast_if_small(names, users)
+    names = names
     matched = ids.join(names, ids["uid"] == names["a_id"], "inner")
     joined = matched.groupBy("task_id").agg(
         F.array_join(F.array_sort(F.collect_list("a_full_name")), ", ").alias("assignee_names")
@@ -144,7 +145,7 @@ def entry_activity_group(timelogs: DataFrame, tasks: DataFrame, projects: DataFr
     lk = lookup_dim(lookup)
     t = tasks.select(F.col("task_id").alias("t_task_id"), F.col("activity").alias("t_activity"))
     t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
-    p = broadcast_if_small(project_dim(projects).select("p_project_id", "p_company_id"), projects)
+    p = project_dim(projects).select("p_project_id", "p_company_id")
     tl = timelogs.select("timelog_id", "task_id", "project_id")
     j = (tl.join(p, tl["project_id"] == p["p_project_id"], "left")
          .join(t, tl["task_id"] == t["t_task_id"], "left"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import broadcast_if_small, local_date
+from hourglass.functions import local_date
 from hourglass.operators.enrich import (
     project_dim, projects_with_owner, task_assignee_names, task_time_logged_flag, user_names,
 )
@@ -27,7 +27,7 @@ def _monitored_tasks(tasks: DataFrame, projects: DataFrame, users: DataFrame, ca
     """Live tasks joined (inner) to their one-row project in the given categories, with owner names."""
     p = projects_with_owner(projects, users).filter(F.col("p_category_name").isin(*categories))
     t = tasks.filter(live()) if extra is None else tasks.filter(live() & extra)
-    return t.join(broadcast_if_small(p, projects), t["project_id"] == p["p_project_id"], "inner")
+    return t.join(p, t["project_id"] == p["p_project_id"], "inner")
 
 
 def _with_flags(df: DataFrame, tasks: DataFrame, timelogs: DataFrame, users: DataFrame,
@@ -107,8 +107,8 @@ def _entries_with_context(entries: DataFrame, projects: DataFrame, tasks: DataFr
     how = "left"
     if project_filter is not None:
         p, how = p.filter(project_filter), "inner"
-    p = broadcast_if_small(p, projects)
-    u = broadcast_if_small(user_names(users, "w"), users)
+    p = p
+    u = user_names(users, "w")
     t = tasks.select(F.col("task_id").alias("t_task_id"), F.col("name").alias("t_task_name"))
     return (entries.join(p, entries["project_id"] == p["p_project_id"], how)
             .join(u, entries["user_id"] == u["w_id"], "left")
@@ -159,8 +159,8 @@ def time_without_task(timelogs: DataFrame, projects: DataFrame, users: DataFrame
     current_q = dt.date(today.year, (today.month - 1) // 3 * 3 + 1, 1)
     start = prior_quarter_start(today)
     e = timelogs.filter(F.col("task_id").isNull() & (F.col("log_date") >= F.lit(start)))
-    p = broadcast_if_small(project_dim(projects), projects)
-    u = broadcast_if_small(user_names(users, "w"), users)
+    p = project_dim(projects)
+    u = user_names(users, "w")
     j = e.join(p, e["project_id"] == p["p_project_id"], "left").join(u, e["user_id"] == u["w_id"], "left")
     return j.select(
         "timelog_id", "log_date", "user_id", F.col("w_first_name").alias("user_name"),

@@ -126,8 +126,8 @@ def normalize_projects(project_items: DataFrame, category_items: DataFrame, comp
         text_ts(g("$.completedAt")).alias("completed_at"), g("$.completedBy", "bigint").alias("completed_by"),
         text_ts(g("$.archivedAt")).alias("archived_at"), *ARRIVAL,
     )
-    cats = F.broadcast(names_by_id(category_items, "c"))
-    cos = F.broadcast(names_by_id(company_items, "k"))
+    cats = names_by_id(category_items, "c")
+    cos = names_by_id(company_items, "k")
     bud = current_budget(budget_items)
     bud = bud.select(*[F.col(c).alias(f"b_{c}") for c in bud.columns])
     j = (p.join(cats, (p["category_id"] == cats["c_id"]) & (p["batch_id"] == cats["c_batch_id"]), "left")
@@ -304,7 +304,7 @@ def _activity_values(entries: DataFrame, field: DataFrame, options: DataFrame) -
     val_obj = F.coalesce(first_text("$.value.label"), first_text("$.value.name"), g("$.value.value"))
     scalar = g("$.value")
     is_obj = F.coalesce(F.schema_of_variant(g("$.value", "variant")).startswith("OBJECT"), F.lit(False))
-    opts = F.broadcast(options.select(F.col("option_key").alias("o_key"), F.col("label").alias("o_label")))
+    opts = options.select(F.col("option_key").alias("o_key"), F.col("label").alias("o_label"))
     e = e.join(opts, scalar == opts["o_key"], "left")
     return e.select("*", F.when(is_obj, val_obj).otherwise(F.coalesce(F.col("o_label"), scalar)).alias("label"))
 

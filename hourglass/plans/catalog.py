@@ -42,9 +42,15 @@ class Inputs:
         self.folder = folder
         self.rules = rules
         self.wh: Warehouse = open_warehouse(spark, folder)
-        self.lookup = report_lookup(self.wh.activity_groups)
+        self._lookup = None
         self._as_of = None
 
+    @property
+    def lookup(self) -> DataFrame:
+        if self._lookup is None:
+            self._lookup = report_lookup(self.wh.activity_groups)
+        return self._lookup
+
     @property
     def as_of(self) -> dt.datetime:
         if self._as_of is None:

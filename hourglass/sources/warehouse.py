@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +17,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """Lazy handles on the stored tables."""
+    """Handles on the stored tables of one folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._open: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._open:
+            self._open[name] = read_table(self._spark, self._folder, name)
+        return self._open[name]
 
-    projects: DataFrame
-    tasks: DataFrame
-    users: DataFrame
-    timelogs: DataFrame
-    user_targets: DataFrame
-    activity_groups: DataFrame
+    projects = property(lambda self: self.table("projects"))
+    tasks = property(lambda self: self.table("tasks"))
+    users = property(lambda self: self.table("users"))
+    timelogs = property(lambda self: self.table("timelogs"))
+    user_targets = property(lambda self: self.table("user_targets"))
+    activity_groups = property(lambda self: self.table("activity_groups"))
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse(**{name: read_table(spark, folder, name) for name in WAREHOUSE_TABLES})
+    return Warehouse(spark, folder)
 
 
 def landing_clock(spark: SparkSession, folder: str):
