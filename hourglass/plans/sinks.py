@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 from pyspark.errors import AnalysisException
 
 from hourglass.rules import DEFAULT_RULES, Rules
@@ -185,14 +185,30 @@ def load_lookup(spark: SparkSession, cells: DataFrame, warehouse: str, table: st
     from hourglass.operators.audits import validate_lookup
 
     _, staged_cells = stage(spark, cells, f"{table}-cells")
-    violations = validate_lookup(staged_cells, rules)
-    found = violations.cache()
-    if found.count() > 0:
+    found = spark.createDataFrame(validate_lookup(staged_cells, rules).collect(), "rule string, activity string, detail string")
+    if not found.isEmpty():
         return found, None
     typed = typed_lookup(staged_cells).select(*LOOKUP_COLUMNS)
     typed.write.mode("overwrite").parquet(table_path(warehouse, table))
     return found, spark.read.parquet(table_path(warehouse, table))
 
 
-def field(name: str, dtype, nullable: bool = True) -> StructField:
-    return StructField(name, dtype, nullable)
+def load_lookups(spark: SparkSession, lookups: dict[str, DataFrame], warehouse: str,
+                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Validate every lookup before replacing any; write all of them only when all are clean.
+
+    Returns one row per violation across the lookups (lookup, rule, activity,
+    detail); no rows means every lookup was written.
+    """
+    from hourglass.operators.audits import validate_lookup
+
+    staged = {name: stage(spark, cells, f"{name}-cells")[1] for name, cells in lookups.items()}
+    found = None
+    for name, cells in staged.items():
+        v = validate_lookup(cells, rules).select(F.lit(name).alias("lookup"), "*")
+        found = v if found is None else found.unionByName(v)
+    violations = found.collect()
+    if not violations:
+        for name, cells in staged.items():
+            typed_lookup(cells).select(*LOOKUP_COLUMNS).write.mode("overwrite").parquet(table_path(warehouse, name))
+    return spark.createDataFrame(violations, "lookup string, rule string, activity string, detail string")

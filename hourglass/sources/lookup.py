@@ -45,3 +45,33 @@ def report_lookup(cells: DataFrame) -> DataFrame:
         F.col("activity_group").asc_nulls_last(), F.col("tw_color").asc_nulls_last(),
     )
     return t.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+
+def read_lookup_csv(spark, path: str, columns: tuple[str, ...] = LOOKUP_COLUMNS) -> DataFrame:
+    """Read a hand-kept lookup CSV as text cells, checking the header order exactly.
+
+    Every cell is read as text (no inference); a byte-order mark on the
+    header and CRLF line ends are tolerated. Trimming and blank-row skipping
+    happen in :func:`trimmed_lookup_cells`. A header other than ``columns`` in
+    order raises ``ValueError``.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)
+    names = [c.lstrip("﻿").strip() for c in raw.columns]
+    if tuple(names) != tuple(columns):
+        raise ValueError(f"lookup header is {names}, expected {list(columns)}")
+    return raw.toDF(*names).select(*[F.col(c).cast("string") for c in columns])
+
+
+# Columns of the exported sheet of weekly minimum hours, in order.
+TARGET_COLUMNS = ("tw_userid", "first", "last", "email", "as_of", "pto_day", "min_bill", "min_value")
+
+
+def read_targets_csv(spark, path: str) -> DataFrame:
+    """Read a CSV export of the user-targets sheet into typed columns (bad cells become NULL)."""
+    cells = read_lookup_csv(spark, path, TARGET_COLUMNS)
+    t = cells.select(*[strip_ws(F.col(c)).alias(c) for c in TARGET_COLUMNS])
+    return t.select(
+        F.col("tw_userid").try_cast("bigint").alias("tw_userid"), "first", "last", "email",
+        F.try_to_date(F.col("as_of")).alias("as_of"),
+        *[F.col(c).try_cast("double").alias(c) for c in ("pto_day", "min_bill", "min_value")],
+    )

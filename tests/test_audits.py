@@ -118,3 +118,44 @@ def test_history_checks(spark):
     assert late == [(dt.date(2026, 3, 1), 1, 1.5, 52)]
     approx = history.approx_contributors_per_project(tl).collect()
     assert sum(r.entries for r in approx) == 5
+
+
+def test_lookup_csv_bom_crlf_and_blank_rows(spark, tmp_path):
+    from hourglass.sources.lookup import read_lookup_csv, trimmed_lookup_cells
+
+    path = tmp_path / "activity_groups.csv"
+    # A made-up lookup file with a byte-order mark, CRLF line ends, padding and a blank row.
+    path.write_bytes("\ufeffactivity_group,ag_sort,activity,activity_sort,tw_color\r\n"
+                     "Advisory, 10 ,ADVISORY,10,purple\r\n,,,,\r\nTax,40,SALES TAX,10,yellow\t\r\n".encode("utf-8"))
+    cells = read_lookup_csv(spark, str(path))
+    got = sorted(tuple(r) for r in trimmed_lookup_cells(cells).collect())
+    assert got == [("Advisory", "10", "ADVISORY", "10", "purple"), ("Tax", "40", "SALES TAX", "10", "yellow")]
+    assert audits.validate_lookup(cells).count() == 0
+    bad = tmp_path / "bad.csv"
+    bad.write_text("activity,activity_group,ag_sort,activity_sort,tw_color\n")
+    try:
+        read_lookup_csv(spark, str(bad))
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a wrong header must be refused")
+
+
+def test_load_lookups_all_or_nothing(spark, tmp_path):
+    from hourglass.plans.sinks import load_lookups
+
+    good = rows(spark, LOOKUP_CELLS, LOOKUP)
+    bad = rows(spark, LOOKUP_CELLS, LOOKUP + [LOOKUP[0]])
+    wh = str(tmp_path / "wh")
+    v = load_lookups(spark, {"a": good, "b": bad}, wh)
+    assert {r.lookup for r in v.collect()} == {"b"}
+    assert not (tmp_path / "wh" / "a.parquet").exists()
+    assert load_lookups(spark, {"a": good}, wh).count() == 0
+    assert spark.read.parquet(f"{wh}/a.parquet").count() == 4
+
+
+def test_ratio_of_sums(spark):
+    from hourglass.operators.clients import ratio_of_sums
+
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 2.0), ("b", 1.0, 0.0)], "k string, n double, d double")
+    assert {r.k: r.ratio for r in ratio_of_sums(df, "n", "d", ["k"]).collect()} == {"a": 1.0, "b": None}
