@@ -1,12 +1,14 @@
 """Column expressions shared by the operators: all Spark built-ins, no UDFs."""
 
 from hourglass.functions.columns import (
+    before_month,
     blank_to_null,
     cents_to_dollars,
     local_wall_time,
     local_date,
     month_start,
     nonzero,
+    on_or_after_month,
     one_per_key,
     quarter_start,
     ratio,
@@ -16,7 +18,7 @@ from hourglass.functions.columns import (
 )
 
 __all__ = [
-    "blank_to_null", "cents_to_dollars", "local_wall_time", "local_date", "month_start",
-    "nonzero", "one_per_key", "quarter_start", "ratio", "strip_ws", "week_start",
+    "before_month", "blank_to_null", "cents_to_dollars", "local_wall_time", "local_date", "month_start",
+    "nonzero", "on_or_after_month", "one_per_key", "quarter_start", "ratio", "strip_ws", "week_start",
     "weekday_bucket",
 ]

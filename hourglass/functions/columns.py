@@ -92,3 +92,24 @@ def one_per_key(df: DataFrame, key: str, columns: list[str] | tuple[str, ...] |
     w = Window.partitionBy(key).orderBy(*order)
     return d.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*keep)
 
+
+
+def on_or_after_month(df: DataFrame, start: dt.date) -> DataFrame:
+    """Entries with ``log_date >= start``, also pruning month partitions when the table has them.
+
+    A warehouse written by this library stores entries partitioned by
+    ``log_month`` ('YYYY-MM'); the extra predicate on that column lets Spark
+    skip whole month folders. Tables without the column get the date filter only.
+    """
+    out = df.filter(F.col("log_date") >= F.lit(start))
+    if "log_month" in df.columns and dict(df.dtypes).get("log_month") == "string":
+        out = out.filter(F.col("log_month") >= F.lit(f"{start.year:04d}-{start.month:02d}"))
+    return out
+
+
+def before_month(df: DataFrame, end: dt.date) -> DataFrame:
+    """Entries with ``log_date < end``, pruning month partitions after ``end``'s month when present."""
+    out = df.filter(F.col("log_date") < F.lit(end))
+    if "log_month" in df.columns and dict(df.dtypes).get("log_month") == "string":
+        out = out.filter(F.col("log_month") <= F.lit(f"{end.year:04d}-{end.month:02d}"))
+    return out

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from hourglass.functions import one_per_key, strip_ws
+from hourglass.functions import before_month, on_or_after_month, one_per_key, strip_ws
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.sources.landing import envelope, page_meta_count
 from hourglass.sources.lookup import LOOKUP_COLUMNS, trimmed_lookup_cells
@@ -60,8 +60,7 @@ def removed_entries(stored: DataFrame, incoming: DataFrame, projects: DataFrame,
     warning; then up to ``top`` projects by removed count, ties by the
     project id compared as text.
     """
-    in_win = (F.col("log_date") >= F.lit(start)) & (F.col("log_date") < F.lit(end))
-    s = stored.filter(in_win).select("timelog_id", "project_id")
+    s = before_month(on_or_after_month(stored, start), end).select("timelog_id", "project_id")
     inc = incoming.select(F.col("timelog_id").alias("i_id")).distinct()
     ids = s.select("timelog_id").distinct()
     removed_rows = s.join(inc, s["timelog_id"] == inc["i_id"], "left_anti")

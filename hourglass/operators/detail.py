@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import local_wall_time, month_start, week_start
+from hourglass.functions import local_wall_time, month_start, on_or_after_month, week_start
 from hourglass.operators.enrich import (
     activity_group_columns, lookup_dim, project_dim, tasks_for_entries, user_names,
 )
@@ -79,15 +79,18 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
 
 
 def client_entries(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, lookup: DataFrame,
-                   rules: Rules = DEFAULT_RULES, with_group: bool = False) -> DataFrame:
+                   rules: Rules = DEFAULT_RULES, with_group: bool = False, since=None) -> DataFrame:
     """The narrow slice of the detail that client reports read.
 
     Same rows and values as :func:`timelog_detail` for client, company, month,
     hours and revenue, without the people join (and, unless ``with_group``,
     without the task join), since Spark cannot drop a left join it does not
-    know to be unique.
+    know to be unique. ``since`` keeps entries from that date on, pruning
+    month partitions of a partitioned table.
     """
     p = project_dim(projects)
+    if since is not None:
+        timelogs = on_or_after_month(timelogs, since)
     tl = timelogs.select("timelog_id", "log_date", "user_id", "project_id", "task_id", "minutes",
                          "hours", "is_billable", "billable_rate")
     j = tl.join(p, tl["project_id"] == p["p_project_id"], "left")

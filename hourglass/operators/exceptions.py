@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import local_date
+from hourglass.functions import local_date, on_or_after_month
 from hourglass.operators.enrich import (
     project_dim, projects_with_owner, task_assignee_names, task_time_logged_flag, user_names,
 )
@@ -32,11 +32,13 @@ def _monitored_tasks(tasks: DataFrame, projects: DataFrame, users: DataFrame, ca
 
 def _with_flags(df: DataFrame, tasks: DataFrame, timelogs: DataFrame, users: DataFrame,
                 names: bool = True, logged: bool = True) -> DataFrame:
+    """Add ``has_time_logged`` and ``assignee_names`` for the tasks a report lists, not for every task."""
+    listed = df.select("task_id", "assignee_user_ids")
     if logged:
-        flag = task_time_logged_flag(tasks, timelogs).withColumnRenamed("task_id", "f_task_id")
+        flag = task_time_logged_flag(listed, timelogs).withColumnRenamed("task_id", "f_task_id").distinct()
         df = df.join(flag, df["task_id"] == flag["f_task_id"], "left").drop("f_task_id")
     if names:
-        an = task_assignee_names(tasks, users).withColumnRenamed("task_id", "a_task_id")
+        an = task_assignee_names(listed, users).withColumnRenamed("task_id", "a_task_id").distinct()
         df = df.join(an, df["task_id"] == an["a_task_id"], "left").drop("a_task_id")
     return df
 
@@ -158,7 +160,7 @@ def time_without_task(timelogs: DataFrame, projects: DataFrame, users: DataFrame
     today = local_date(as_of, rules.report_zone)
     current_q = dt.date(today.year, (today.month - 1) // 3 * 3 + 1, 1)
     start = prior_quarter_start(today)
-    e = timelogs.filter(F.col("task_id").isNull() & (F.col("log_date") >= F.lit(start)))
+    e = on_or_after_month(timelogs, start).filter(F.col("task_id").isNull())
     p = project_dim(projects)
     u = user_names(users, "w")
     j = e.join(p, e["project_id"] == p["p_project_id"], "left").join(u, e["user_id"] == u["w_id"], "left")

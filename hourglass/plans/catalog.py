@@ -66,7 +66,9 @@ class Inputs:
         return detail.client_entries(w.timelogs, w.projects, w.tasks, self.lookup, self.rules, with_group)
 
     def client_month(self) -> DataFrame:
-        return clients.client_month(self.client_entries(), self.wh.projects, self.as_of, self.rules)
+        entries = detail.client_entries(self.wh.timelogs, self.wh.projects, self.wh.tasks, self.lookup, self.rules,
+                                        since=self.rules.history_floor)
+        return clients.client_month(entries, self.wh.projects, self.as_of, self.rules)
 
 
 def timelog_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,8 +176,9 @@ def user_daily_billable_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def _grid(i: Inputs) -> DataFrame:
     w = i.wh
+    first, _ = reports.grid_weeks(i.as_of, i.rules)
     return reports.weekly_grid_detail(reports.user_minimums(w.users, w.user_targets),
-                                      reports.user_daily_billable_hours(w.timelogs), i.as_of, i.rules)
+                                      reports.user_daily_billable_hours(w.timelogs, since=first), i.as_of, i.rules)
 
 
 def user_weekly_billable_grid(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,23 @@ class Extract:
         return f.filter(~F.col("is_deleted"))
 
 
+def pre_replace_audits(spark: SparkSession, warehouse: str, stored: DataFrame, incoming: DataFrame,
+                       pages: DataFrame, start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES) -> dict:
+    """Run the removed-entry and tag reconciliation audits of a window before it is replaced.
+
+    Their small results are written under the warehouse, in a folder per
+    window start month, and the removed-entry summary is returned.
+    """
+    label = f"{start.year:04d}-{start.month:02d}"
+    projects = spark.read.parquet(table_path(warehouse, "projects"))
+    removed = audits.removed_entries(stored, incoming, projects, start, end, rules)
+    removed.write.mode("overwrite").parquet(f"{table_path(warehouse, 'audit_removed_entries')}/window_start={label}")
+    audits.oosoob_tag_reconciliation(incoming, pages, start, end).write.mode("overwrite").parquet(
+        f"{table_path(warehouse, 'audit_oosoob_reconciliation')}/window_start={label}")
+    got = spark.read.parquet(f"{table_path(warehouse, 'audit_removed_entries')}/window_start={label}")
+    return got.filter("rank = 0").first().asDict()
+
+
 def _run(stage: str, fn) -> tuple:
     try:
         rows = fn()
@@ -154,9 +171,7 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
         incoming = ex.timelogs()
         stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
         if stored is not None:
-            audits.removed_entries(stored, incoming, spark.read.parquet(table_path(warehouse, "projects")),
-                                   start, end, rules).collect()
-            audits.oosoob_tag_reconciliation(incoming, pages, start, end).collect()
+            pre_replace_audits(spark, warehouse, stored, incoming, pages, start, end, rules)
         return _written(replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, start, end))
 
     out.append(_run("timelogs", load_timelogs) if "timelogs" in stages else ("timelogs", "skipped", None, "not run"))
@@ -210,10 +225,7 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
         stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
         removed = 0
         if stored is not None:
-            projects = spark.read.parquet(table_path(warehouse, "projects"))
-            summary = audits.removed_entries(stored, incoming, projects, m, end, rules).filter("rank = 0").first()
-            removed = summary["removed"]
-            audits.oosoob_tag_reconciliation(incoming, pages, m, end).collect()
+            removed = pre_replace_audits(spark, warehouse, stored, incoming, pages, m, end, rules)["removed"]
         st = replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, m, end).first()
         status = "ok" if st["status"] in ("written", "noop") else "refused"
         out.append((f"{m.year:04d}-{m.month:02d}", status, st["rows_deleted"], st["rows_inserted"] if status == "ok" else 0,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 from pyspark.errors import AnalysisException
 
+from hourglass.functions import before_month, on_or_after_month
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import new_run_dir
 from hourglass.sources.lookup import LOOKUP_COLUMNS, typed_lookup
@@ -117,7 +118,7 @@ def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, sta
         F.countDistinct(F.when(in_win, F.col("timelog_id"))).alias("incoming_distinct_ids"),
     ).first()
     stored = read_if_exists(spark, target)
-    rows_deleted = stored.filter(in_win).count() if stored is not None else 0
+    rows_deleted = before_month(on_or_after_month(stored, start), end).count() if stored is not None else 0
     base = (rows_deleted, counts["rows_inserted"], counts["rows_outside_window"], counts["incoming_rows"],
             counts["incoming_distinct_ids"])
     if counts["rows_inserted"] == 0:
