@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import re
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import audits, clients, detail, exceptions, normalize, reports
-from hourglass.plans.sinks import load_lookup, read_if_exists, replace_table, replace_window, months_between
+from hourglass.plans.sinks import load_lookup, months_between, read_if_exists, replace_table, replace_window, stage
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.sources import landing
 from hourglass.sources.lookup import report_lookup
@@ -89,14 +90,17 @@ class Extract:
 
 
 def pre_replace_audits(spark: SparkSession, warehouse: str, stored: DataFrame, incoming: DataFrame,
-                       pages: DataFrame, start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES) -> dict:
+                       pages: DataFrame, start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES,
+                       projects: DataFrame | None = None) -> dict:
     """Run the removed-entry and tag reconciliation audits of a window before it is replaced.
 
-    Their small results are written under the warehouse, in a folder per
-    window start month, and the removed-entry summary is returned.
+    ``projects`` gives archive status (default: the stored projects). Their
+    small results are written under the warehouse, in a folder per window
+    start month, and the removed-entry summary is returned.
     """
     label = f"{start.year:04d}-{start.month:02d}"
-    projects = spark.read.parquet(table_path(warehouse, "projects"))
+    if projects is None:
+        projects = spark.read.parquet(table_path(warehouse, "projects"))
     removed = audits.removed_entries(stored, incoming, projects, start, end, rules)
     removed.write.mode("overwrite").parquet(f"{table_path(warehouse, 'audit_removed_entries')}/window_start={label}")
     audits.oosoob_tag_reconciliation(incoming, pages, start, end).write.mode("overwrite").parquet(
@@ -105,12 +109,18 @@ def pre_replace_audits(spark: SparkSession, warehouse: str, stored: DataFrame, i
     return got.filter("rank = 0").first().asDict()
 
 
-def _run(stage: str, fn) -> tuple:
+def _message(e: Exception) -> str:
+    text = str(e).splitlines()[0] if str(e) else ""
+    return f"{type(e).__name__}: {text[:500]}"
+
+
+def _run(stage_name: str, fn) -> tuple:
+    """Run one stage; a failure is recorded as the stage's status and the run goes on."""
     try:
         rows = fn()
-        return (stage, "ok", int(rows), None)
+        return (stage_name, "ok", int(rows), None)
     except Exception as e:
-        return (stage, "failed", None, f"{type(e).__name__}: {str(e).splitlines()[0][:500]}")
+        return (stage_name, "failed", None, _message(e))
 
 
 class Refused(RuntimeError):
@@ -136,59 +146,81 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
     new projects. The run succeeds only when all four load stages are ok.
     Every stage replaces whole tables or whole months from the same extract
     and clock, so rerunning after a stop part-way converges to the tables of
-    one complete run. ``stages`` limits a run to some stages (in order).
-    Returns one row per stage run: stage, status, rows_written, message.
+    one complete run. ``stages`` limits a run to some stages.
+
+    The extract's projects are normalised and staged once, first; then the
+    three independent loads (projects then tasks, users, the time-entry
+    window) are submitted as concurrent Spark jobs from driver threads, and
+    the audit runs once all have finished. Returns one row per stage: stage,
+    status, rows_written, message.
     """
     ex = Extract(pages, as_of, rules)
-    out = []
-    projects = ex.projects().select(*normalize.PROJECT_COLUMNS)
-
-    def load_projects():
-        return _written(replace_table(spark, projects, warehouse, "projects", allow_shrink, rules))
-
-    out.append(_run("projects", load_projects) if "projects" in stages else ("projects", "skipped", None, "not run"))
-
-    def load_tasks():
-        scope = normalize.task_scope(projects, rules)
-        normalize.require_scope(scope)
-        kept, _ = normalize.scope_and_dedupe_tasks(ex.tasks(), scope)
-        return _written(replace_table(spark, kept.select(*normalize.TASK_COLUMNS), warehouse, "tasks", allow_shrink, rules))
-
-    if "tasks" not in stages:
-        out.append(("tasks", "skipped", None, "not run"))
-    elif out[0][1] == "ok" or "projects" not in stages:
-        out.append(_run("tasks", load_tasks))
-    else:
-        out.append(("tasks", "skipped", None, "projects failed"))
-    if "users" in stages:
-        out.append(_run("users", lambda: _written(replace_table(
-            spark, ex.users().select(*normalize.USER_COLUMNS), warehouse, "users", allow_shrink, rules))))
-    else:
-        out.append(("users", "skipped", None, "not run"))
     start, end = sync_window(as_of, rules)
+    result: dict[str, tuple] = {}
+    projects = None
+    if "projects" in stages or "tasks" in stages:
+        try:
+            projects = stage(spark, ex.projects().select(*normalize.PROJECT_COLUMNS), "projects")[1]
+        except Exception as e:
+            result["projects"] = ("projects", "failed", None, _message(e))
+
+    def load_projects_and_tasks():
+        if "projects" in stages and "projects" not in result:
+            result["projects"] = _run("projects", lambda: _written(
+                replace_table(spark, projects, warehouse, "projects", allow_shrink, rules, staged=True)))
+        if "tasks" not in stages:
+            return
+        if "projects" in stages and result["projects"][1] != "ok":
+            result["tasks"] = ("tasks", "skipped", None, "projects failed")
+            return
+
+        def load_tasks():
+            scope = normalize.task_scope(projects, rules)
+            normalize.require_scope(scope)
+            kept, _ = normalize.scope_and_dedupe_tasks(ex.tasks(), scope)
+            return _written(replace_table(spark, kept.select(*normalize.TASK_COLUMNS), warehouse, "tasks",
+                                          allow_shrink, rules))
+
+        result["tasks"] = _run("tasks", load_tasks) if projects is not None else (
+            "tasks", "skipped", None, "projects failed")
+
+    def load_users():
+        result["users"] = _run("users", lambda: _written(replace_table(
+            spark, ex.users().select(*normalize.USER_COLUMNS), warehouse, "users", allow_shrink, rules)))
 
     def load_timelogs():
-        incoming = ex.timelogs()
-        stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
-        if stored is not None:
-            pre_replace_audits(spark, warehouse, stored, incoming, pages, start, end, rules)
-        return _written(replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, start, end))
+        def go():
+            incoming = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs")[1]
+            stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
+            if stored is not None:
+                pre_replace_audits(spark, warehouse, stored, incoming, pages, start, end, rules, projects)
+            return _written(replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, start, end,
+                                           staged=True))
+
+        result["timelogs"] = _run("timelogs", go)
 
-    out.append(_run("timelogs", load_timelogs) if "timelogs" in stages else ("timelogs", "skipped", None, "not run"))
+    work = [load_projects_and_tasks]
+    if "users" in stages:
+        work.append(load_users)
+    if "timelogs" in stages:
+        work.append(load_timelogs)
+    with ThreadPoolExecutor(max_workers=len(work)) as pool:
+        for f in [pool.submit(w) for w in work]:
+            f.result()
 
     def audit():
         tl = spark.read.parquet(table_path(warehouse, "timelogs"))
         u = spark.read.parquet(table_path(warehouse, "users"))
         p = spark.read.parquet(table_path(warehouse, "projects"))
         t = spark.read.parquet(table_path(warehouse, "tasks"))
-        a = audits.unresolved_users(tl, u)
-        a.write.mode("overwrite").parquet(table_path(warehouse, "audit_unresolved_users"))
-        c = audits.join_coverage(tl, p, t)
-        c.write.mode("overwrite").parquet(table_path(warehouse, "audit_join_coverage"))
+        audits.unresolved_users(tl, u).write.mode("overwrite").parquet(table_path(warehouse, "audit_unresolved_users"))
+        audits.join_coverage(tl, p, t).write.mode("overwrite").parquet(table_path(warehouse, "audit_join_coverage"))
         return (spark.read.parquet(table_path(warehouse, "audit_unresolved_users")).count()
                 + spark.read.parquet(table_path(warehouse, "audit_join_coverage")).count())
 
-    out.append(_run("audit", audit) if "audit" in stages else ("audit", "skipped", None, "not run"))
+    if "audit" in stages:
+        result["audit"] = _run("audit", audit)
+    out = [result.get(s_, (s_, "skipped", None, "not run")) for s_ in SYNC_STAGES]
     return spark.createDataFrame(out, STAGE_SCHEMA)
 
 
@@ -216,7 +248,7 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
     """
     wanted = parse_months(months)
     ex = Extract(pages, as_of, rules)
-    incoming_all = ex.timelogs()
+    incoming_all = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs")[1]
     out = []
     for m in wanted:
         end = _add_months(m, 1)
@@ -226,7 +258,7 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
         removed = 0
         if stored is not None:
             removed = pre_replace_audits(spark, warehouse, stored, incoming, pages, m, end, rules)["removed"]
-        st = replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, m, end).first()
+        st = replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, m, end, staged=True).first()
         status = "ok" if st["status"] in ("written", "noop") else "refused"
         out.append((f"{m.year:04d}-{m.month:02d}", status, st["rows_deleted"], st["rows_inserted"] if status == "ok" else 0,
                     removed))
@@ -258,14 +290,16 @@ PUBLISH_SCHEMA = "report string, status string, row_count bigint"
 
 
 def publish_reports(spark: SparkSession, warehouse: str, lookup_cells: DataFrame, targets: DataFrame,
-                    as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+                    as_of: dt.datetime, rules: Rules = DEFAULT_RULES, workers: int = 4) -> DataFrame:
     """Validate and load the lookup, then publish the seventeen reports in dependency order.
 
     Each report is written under ``{warehouse}/reports/{name}.parquet`` and
     exposed as a temporary view of that name; reports that depend on others
     read the published Parquet, so their plans start from materialised,
-    column-pruned input. One failure does not stop independent reports; a
-    report whose input failed is skipped. An invalid lookup publishes nothing.
+    column-pruned input. Reports whose inputs are published run as
+    concurrent Spark jobs (``workers`` at a time), in waves. One failure does
+    not stop independent reports; a report whose input failed is skipped. An
+    invalid lookup publishes nothing.
     """
     violations, loaded = load_lookup(spark, lookup_cells, warehouse, "activity_lookup", rules)
     if loaded is None:
@@ -301,24 +335,32 @@ def publish_reports(spark: SparkSession, warehouse: str, lookup_cells: DataFrame
         "data_freshness": lambda: reports.data_freshness(pj, tk, us, tl, as_of, rules),
     }
     status: dict[str, str] = {}
-    out = []
-    for name in REPORT_NAMES:
-        deps = REPORT_INPUTS.get(name, ())
-        if any(status.get(d) != "ok" for d in deps):
-            status[name] = "skipped"
-            out.append((name, "skipped", None))
-            continue
+    counts: dict[str, int | None] = {}
+
+    def publish(name: str) -> None:
         try:
             path = f"{warehouse}/reports/{name}.parquet"
             builders[name]().write.mode("overwrite").parquet(path)
             df = spark.read.parquet(path)
+            counts[name] = df.count()
             df.createOrReplaceTempView(name)
             status[name] = "ok"
-            out.append((name, "ok", df.count()))
         except Exception:
             status[name] = "failed"
-            out.append((name, "failed", None))
+            counts[name] = None
             traceback.print_exc()
+
+    pending = list(REPORT_NAMES)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        while pending:
+            ready = [n for n in pending if all(d in status for d in REPORT_INPUTS.get(n, ()))]
+            for n in ready:
+                if any(status[d] != "ok" for d in REPORT_INPUTS.get(n, ())):
+                    status[n], counts[n] = "skipped", None
+            wave = [n for n in ready if n not in status]
+            list(pool.map(publish, wave))
+            pending = [n for n in pending if n not in status]
+    out = [(n, status[n], counts[n]) for n in REPORT_NAMES]
     return spark.createDataFrame(out, PUBLISH_SCHEMA)
 
 

@@ -55,23 +55,26 @@ REPLACE_SCHEMA = "status string, existing_rows bigint, new_rows bigint, reason s
 
 
 def replace_table(spark: SparkSession, df: DataFrame, warehouse: str, table: str, allow_shrink: bool = False,
-                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+                  rules: Rules = DEFAULT_RULES, staged: bool = False) -> DataFrame:
     """Fully replace a dimension table behind the empty and shrink guards.
 
     Refuses 0 new rows always; refuses fewer than half the stored rows unless
     ``allow_shrink`` (exactly half passes). A missing or empty target skips
-    the ratio test. Returns one status row.
+    the ratio test. ``staged`` says ``df`` already reads a staged copy of
+    this run. Returns one status row.
     """
     target = table_path(warehouse, table)
-    _, staged = stage(spark, df, table)
-    new_rows = staged.count()
+    if not staged:
+        _, df = stage(spark, df, table)
+    staged_df = df
+    new_rows = staged_df.count()
     existing = read_if_exists(spark, target)
     existing_rows = existing.count() if existing is not None else None
     if new_rows == 0:
         return _status_row(spark, REPLACE_SCHEMA, ("refused", existing_rows, new_rows, "empty"))
     if existing_rows and not allow_shrink and new_rows < rules.shrink_ratio * existing_rows:
         return _status_row(spark, REPLACE_SCHEMA, ("refused", existing_rows, new_rows, "shrink"))
-    staged.write.mode("overwrite").parquet(target)
+    staged_df.write.mode("overwrite").parquet(target)
     return _status_row(spark, REPLACE_SCHEMA, ("written", existing_rows, new_rows, None))
 
 
@@ -97,20 +100,25 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, start: dt.date, end: dt.date,
-                   table: str = "timelogs") -> DataFrame:
+                   table: str = "timelogs", staged: bool = False) -> DataFrame:
     """Replace stored entries with ``start <= log_date < end`` by the incoming entries of that window.
 
     Incoming rows outside the window are counted, not written. Empty incoming
     over a populated window is refused; over an empty window it is a no-op.
     Only the window's month partitions are rewritten; a window month with no
     incoming rows is rewritten empty. Whole months only: ``start`` and
-    ``end`` must be first days of months.
+    ``end`` must be first days of months. ``staged`` says ``incoming``
+    already reads a staged copy of this run.
     """
     if start.day != 1 or end.day != 1 or end <= start:
         raise ValueError("a reload window runs from the first of one month to the first of a later month")
     target = table_path(warehouse, table)
     in_win = (F.col("log_date") >= F.lit(start)) & (F.col("log_date") < F.lit(end))
-    stage_path, staged = stage(spark, with_month(incoming.drop(MONTH_COLUMN)), table)
+    if staged:
+        staged_in = with_month(incoming.drop(MONTH_COLUMN))
+    else:
+        _, staged_in = stage(spark, with_month(incoming.drop(MONTH_COLUMN)), table)
+    staged = staged_in
     counts = staged.agg(
         F.count(F.lit(1)).alias("incoming_rows"),
         F.count_if(in_win).alias("rows_inserted"),
