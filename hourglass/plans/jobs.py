@@ -40,15 +40,31 @@ def sync_window(as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> tuple[dt.da
 
 
 class Extract:
-    """Normalised views of one landed batch."""
+    """Normalised views of one landed batch.
 
-    def __init__(self, pages: DataFrame, as_of: dt.datetime, rules: Rules = DEFAULT_RULES):
+    With ``staged`` set, each entity's pages are parsed once into a staged
+    Parquet copy of their items (and the task pages' sideload entries), which
+    every later use reads: a sync reads each page body once, and a lost
+    executor recomputes from the staged copy instead of the landing pages.
+    """
+
+    def __init__(self, pages: DataFrame, as_of: dt.datetime, rules: Rules = DEFAULT_RULES, staged: bool = False):
         self.pages = pages
         self.as_of = as_of
         self.rules = rules
+        self.staged = staged
+        self._items: dict[tuple, DataFrame] = {}
 
     def items(self, entity: str, extract: str | None = "full") -> DataFrame:
-        return landing.read_landed_items(self.pages, entity, extract)
+        key = (entity, extract)
+        if key not in self._items:
+            items = landing.read_landed_items(self.pages, entity, extract)
+            if self.staged:
+                spark = self.pages.sparkSession
+                flat = stage(spark, items.drop("v"), f"items-{entity}")[1]
+                items = flat.select("*", F.try_parse_json(F.col("item")).alias("v"))
+            self._items[key] = items
+        return self._items[key]
 
     def projects(self) -> DataFrame:
         return normalize.normalize_projects(self.items("projects"), self.items("projectcategories"),
@@ -58,6 +74,19 @@ class Extract:
         return normalize.field_options(self.items("customfields"), self.rules.activity_field_name)
 
     def sideload_entries(self, kind: str) -> DataFrame:
+        key = ("sideload", kind)
+        if key in self._items:
+            return self._items[key]
+        entries = self._sideload_entries(kind)
+        if self.staged:
+            spark = self.pages.sparkSession
+            flat = stage(spark, entries.select("batch_id", "page", "file_path", F.to_json("v").alias("x")),
+                         f"sideload-{kind}")[1]
+            entries = flat.select("batch_id", "page", "file_path", F.try_parse_json("x").alias("v"))
+        self._items[key] = entries
+        return entries
+
+    def _sideload_entries(self, kind: str) -> DataFrame:
         pages = self.pages.filter((F.col("entity") == "tasks") & (F.col("extract") == "full"))
         inc = pages.select("batch_id", "page", "file_path",
                            F.from_json(landing.envelope(F.col("body"))["included"], "map<string,string>")[kind].alias("b"))
@@ -71,7 +100,8 @@ class Extract:
 
     def activity(self) -> DataFrame:
         pages = self.pages.filter((F.col("entity") == "tasks") & (F.col("extract") == "full"))
-        blocks = landing.sideload_presence(pages, "customfieldTasks").select("file_path", "has_block")
+        blocks = landing.sideload_presence(pages.select("file_path", "batch_id", "page", "body"), "customfieldTasks")
+        blocks = blocks.select("file_path", "has_block")
         return normalize.attach_task_activity(self.items("tasks"), self.sideload_entries("customfieldTasks"), blocks,
                                               self.items("customfields"), self.options(), self.rules.activity_field_name)
 
@@ -154,7 +184,7 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
     the audit runs once all have finished. Returns one row per stage: stage,
     status, rows_written, message.
     """
-    ex = Extract(pages, as_of, rules)
+    ex = Extract(pages, as_of, rules, staged=True)
     start, end = sync_window(as_of, rules)
     result: dict[str, tuple] = {}
     projects = None
@@ -247,7 +277,7 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
     audited once at the end.
     """
     wanted = parse_months(months)
-    ex = Extract(pages, as_of, rules)
+    ex = Extract(pages, as_of, rules, staged=True)
     incoming_all = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs")[1]
     out = []
     for m in wanted:
