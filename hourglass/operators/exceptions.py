@@ -23,31 +23,31 @@ def live() -> F.Column:
     return F.col("is_deleted").isNull() | ~F.col("is_deleted")
 
 
-def _monitored_tasks(tasks: DataFrame, projects: DataFrame, users: DataFrame, categories, extra=None) -> DataFrame:
-    """Live tasks joined (inner) to their one-row project in the given categories, with owner names."""
-    p = projects_with_owner(projects, users).filter(F.col("p_category_name").isin(*categories))
-    t = tasks.filter(live()) if extra is None else tasks.filter(live() & extra)
-    return t.join(p, t["project_id"] == p["p_project_id"], "inner")
-
+def _monitored_tasks(tasks: DataFrame, projects: DataFrame, users: DataFrame, categories, extra=None,
+                     timelogs: DataFrame | None = None, names: bool = False) -> DataFrame:
+    """Live tasks passing ``extra``, joined (inner) to their one-row project in ``categories``.
 
-def _with_flags(df: DataFrame, tasks: DataFrame, timelogs: DataFrame, users: DataFrame,
-                names: bool = True, logged: bool = True) -> DataFrame:
-    """Add ``has_time_logged`` and ``assignee_names`` for the tasks a report lists, not for every task."""
-    listed = df.select("task_id", "assignee_user_ids")
-    if logged:
-        flag = task_time_logged_flag(listed, timelogs).withColumnRenamed("task_id", "f_task_id").distinct()
-        df = df.join(flag, df["task_id"] == flag["f_task_id"], "left").drop("f_task_id")
+    Flags are computed on the filtered tasks before the project join, so the
+    project and owner lookups are planned once: ``timelogs`` adds
+    ``has_time_logged`` and ``names`` adds ``assignee_names``.
+    """
+    t = tasks.filter(live()) if extra is None else tasks.filter(live() & extra)
+    if timelogs is not None:
+        flag = task_time_logged_flag(t.select("task_id"), timelogs).withColumnRenamed("task_id", "f_task_id").distinct()
+        t = t.join(flag, t["task_id"] == flag["f_task_id"], "left").drop("f_task_id")
     if names:
-        an = task_assignee_names(listed, users).withColumnRenamed("task_id", "a_task_id").distinct()
-        df = df.join(an, df["task_id"] == an["a_task_id"], "left").drop("a_task_id")
-    return df
+        an = task_assignee_names(t.select("task_id", "assignee_user_ids"), users).withColumnRenamed(
+            "task_id", "a_task_id").distinct()
+        t = t.join(an, t["task_id"] == an["a_task_id"], "left").drop("a_task_id")
+    p = projects_with_owner(projects, users).filter(F.col("p_category_name").isin(*categories))
+    return t.join(p, t["project_id"] == p["p_project_id"], "inner")
 
 
 def missing_activity_with_time(tasks: DataFrame, projects: DataFrame, users: DataFrame,
                                timelogs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live monitored tasks with no activity that nonetheless have time logged."""
-    t = _monitored_tasks(tasks, projects, users, rules.monitored_categories, F.col("activity").isNull())
-    t = _with_flags(t, tasks, timelogs, users).filter(F.col("has_time_logged"))
+    t = _monitored_tasks(tasks, projects, users, rules.monitored_categories, F.col("activity").isNull(),
+                         timelogs, names=True).filter(F.col("has_time_logged"))
     return t.select(
         "task_id", F.col("name").alias("task_name"), F.col("p_project_id").alias("project_id"),
         F.col("p_project_name").alias("project_name"), F.col("p_category_name").alias("category_name"),
@@ -61,8 +61,7 @@ def missing_activity_no_time(tasks: DataFrame, projects: DataFrame, users: DataF
     """Per project and tasklist, open live monitored tasks with no activity and no time, if enough."""
     open_task = F.col("status").isNull() | (F.col("status") != "completed")
     t = _monitored_tasks(tasks, projects, users, rules.monitored_categories,
-                         F.col("activity").isNull() & open_task)
-    t = _with_flags(t, tasks, timelogs, users, names=False).filter(~F.col("has_time_logged"))
+                         F.col("activity").isNull() & open_task, timelogs).filter(~F.col("has_time_logged"))
     g = t.groupBy("p_project_id", "tasklist_id").agg(
         F.first("p_project_name").alias("project_name"), F.first("p_category_name").alias("category_name"),
         F.first("p_client_name").alias("client_name"), F.first("p_owner_name").alias("owner_name"),
@@ -78,10 +77,10 @@ def missing_estimate(tasks: DataFrame, projects: DataFrame, users: DataFrame,
                      timelogs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live monitored tasks without an estimate, except exempt tasklists of the exempt category."""
     no_estimate = F.col("estimate_minutes").isNull() | (F.col("estimate_minutes") == 0)
-    t = _monitored_tasks(tasks, projects, users, rules.monitored_categories, no_estimate)
+    t = _monitored_tasks(tasks, projects, users, rules.monitored_categories, no_estimate, timelogs, names=True)
     exempt = ((F.col("p_category_name") == rules.estimate_exempt_category)
               & F.coalesce(F.col("tasklist_name").isin(*rules.estimate_exempt_tasklists), F.lit(False)))
-    t = _with_flags(t.filter(~exempt), tasks, timelogs, users)
+    t = t.filter(~exempt)
     return t.select(
         "task_id", F.col("name").alias("task_name"), F.col("p_project_id").alias("project_id"),
         F.col("p_project_name").alias("project_name"), F.col("p_category_name").alias("category_name"),
@@ -94,8 +93,7 @@ def recurring_compliance(tasks: DataFrame, projects: DataFrame, users: DataFrame
                          timelogs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live top-level tasks in the recurring-required category that do not recur."""
     t = _monitored_tasks(tasks, projects, users, (rules.recurring_category,),
-                         F.col("parent_task_id").isNull() & F.col("sequence_id").isNull())
-    t = _with_flags(t, tasks, timelogs, users)
+                         F.col("parent_task_id").isNull() & F.col("sequence_id").isNull(), timelogs, names=True)
     return t.select(
         "task_id", F.col("name").alias("task_name"), "status", F.col("p_project_id").alias("project_id"),
         F.col("p_project_name").alias("project_name"), F.col("p_client_name").alias("client_name"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hourglass.operators import audits, clients, detail, enrich, exceptions, history, normalize, reports
 from hourglass.sources import landing
 from hourglass.rules import DEFAULT_RULES, Rules
+from hourglass.session import require_utc
 from hourglass.sources.lookup import report_lookup
 from hourglass.sources.warehouse import Warehouse, landing_clock, open_warehouse, read_table
 
@@ -38,6 +39,7 @@ class Inputs:
     """The stored tables of one folder, the cleaned lookup and the report clock."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+        require_utc(spark)
         self.spark = spark
         self.folder = folder
         self.rules = rules
@@ -297,12 +299,14 @@ def reload_window(as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> tuple[dt.
 
 def read_landed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every item of every landed page, across entities, in arrival order columns."""
+    require_utc(spark)
     return landing.read_landed_items(read_table(spark, folder, "raw_pages"), None, None).select(
         "file_path", "batch_id", "page", "position", "item")
 
 
 def merge_sideloads(spark: SparkSession, folder: str) -> DataFrame:
     """Task custom-field values and project company sideloads of the full extract, merged by key."""
+    require_utc(spark)
     pages = read_table(spark, folder, "raw_pages").filter(F.col("extract") == "full")
     tasks = landing.merge_sideloads(pages.filter(F.col("entity") == "tasks"), "customfieldTasks")
     comps = landing.merge_sideloads(pages.filter(F.col("entity") == "projects"), "companies")
@@ -376,6 +380,7 @@ def explain_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_extract_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    require_utc(spark)
     pages = read_table(spark, folder, "raw_pages")
     return audits.audit_extract(landing.read_landed_items(pages, None, None), pages)
 

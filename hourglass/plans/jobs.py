@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hourglass.operators import audits, clients, detail, exceptions, normalize, reports
 from hourglass.plans.sinks import load_lookup, months_between, read_if_exists, replace_table, replace_window, stage
 from hourglass.rules import DEFAULT_RULES, Rules
+from hourglass.session import require_utc
 from hourglass.sources import landing
 from hourglass.sources.lookup import report_lookup
 from hourglass.sources.warehouse import table_path
@@ -184,6 +185,7 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
     the audit runs once all have finished. Returns one row per stage: stage,
     status, rows_written, message.
     """
+    require_utc(spark)
     ex = Extract(pages, as_of, rules, staged=True)
     start, end = sync_window(as_of, rules)
     result: dict[str, tuple] = {}
@@ -277,6 +279,7 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
     audited once at the end.
     """
     wanted = parse_months(months)
+    require_utc(spark)
     ex = Extract(pages, as_of, rules, staged=True)
     incoming_all = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs")[1]
     out = []
@@ -331,6 +334,7 @@ def publish_reports(spark: SparkSession, warehouse: str, lookup_cells: DataFrame
     not stop independent reports; a report whose input failed is skipped. An
     invalid lookup publishes nothing.
     """
+    require_utc(spark)
     violations, loaded = load_lookup(spark, lookup_cells, warehouse, "activity_lookup", rules)
     if loaded is None:
         return spark.createDataFrame([(n, "failed", None) for n in REPORT_NAMES], PUBLISH_SCHEMA)

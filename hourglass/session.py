@@ -30,6 +30,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Run the session's SQL clock in UTC, which the jobs' date and time semantics assume.
+
+    Dates of entries are text prefixes and stored instants are UTC; local
+    times are derived with explicit zone conversions from a UTC session.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging and job output.
 

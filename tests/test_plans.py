@@ -35,3 +35,21 @@ def test_dimension_scan_is_pruned(spark, data_dir):
     blocks = plan.split("\n\n")
     projects_scan = [b for b in blocks if "Scan parquet" in b and "projects.parquet" in b]
     assert projects_scan and all("description" not in b.split("ReadSchema:")[1] for b in projects_scan)
+
+
+def test_month_partitions_are_pruned(spark, tmp_path):
+    import datetime as dt
+
+    from hourglass.operators import audits
+    from hourglass.plans import sinks
+    from tests.builders import PROJECTS, TIMELOGS, entry, project, rows
+
+    path = str(tmp_path / "timelogs.parquet")
+    data = [entry(timelog_id=i, log_date=dt.date(2026, m, 3)) for i, m in enumerate(range(1, 13))]
+    sinks.with_month(rows(spark, TIMELOGS, data)).write.partitionBy("log_month").parquet(path)
+    stored = spark.read.parquet(path)
+    df = audits.removed_entries(stored, stored.limit(0), rows(spark, PROJECTS, [project()]),
+                                dt.date(2026, 10, 1), dt.date(2026, 12, 1))
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(log_month" in plan and "(log_month#" in plan
+    assert df.filter("rank = 0").first().stored_total == 2
