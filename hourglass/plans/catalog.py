@@ -457,7 +457,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     from hourglass.session import new_run_dir
 
     run = new_run_dir(spark, name)
-    return f"{run}/changes", f"{run}/checkpoint"
+    return run, f"{run}/checkpoint"
 
 
 def stream_landed_timelogs(spark: SparkSession, folder: str) -> DataFrame:

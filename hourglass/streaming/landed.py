@@ -9,7 +9,9 @@ same files: the sink is idempotent and the checkpoint makes progress durable.
 
 The current table is the change log reduced to the last arrival per id
 (landed_at, then page, then position) with tombstones removed. A page
-delivered twice adds identical versions, which change nothing.
+delivered twice adds identical versions, which change nothing. Compaction
+folds the log into snapshots of last arrivals, so a read takes the latest
+snapshot plus only the epochs after it instead of the whole history.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from hourglass.operators import normalize
@@ -36,12 +39,59 @@ def page_versions(pages: DataFrame, as_of: dt.datetime | None = None, rules: Rul
     return f.select(*LATEST_COLUMNS, "is_deleted", "landed_at", "page", "position", "file_path")
 
 
+VERSION_COLUMNS = (*LATEST_COLUMNS, "is_deleted", "landed_at", "page", "position", "file_path")
+
+
+def last_arrivals(versions: DataFrame) -> DataFrame:
+    """The last arrival per id (landed_at, page, position, file), tombstones included."""
+    order = F.struct("landed_at", "page", "position", "file_path")
+    vals = F.struct(*VERSION_COLUMNS)
+    return versions.groupBy("timelog_id").agg(F.max_by(vals, order).alias("x")).select("x.*")
+
+
 def latest_versions(change_log: DataFrame) -> DataFrame:
     """The last arrival per id, tombstones removed."""
-    order = F.struct("landed_at", "page", "position", "file_path")
-    vals = F.struct(*LATEST_COLUMNS, "is_deleted")
-    last = change_log.groupBy("timelog_id").agg(F.max_by(vals, order).alias("x"))
-    return last.select("x.*").filter(~F.col("is_deleted")).select(*LATEST_COLUMNS)
+    return last_arrivals(change_log).filter(~F.col("is_deleted")).select(*LATEST_COLUMNS)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
+
+
+def current_versions(spark: SparkSession, sink: str) -> DataFrame:
+    """All versions still needed: the latest snapshot plus the change-log epochs after it."""
+    changes = _read_or_none(spark, f"{sink}/changes")
+    snaps = _read_or_none(spark, f"{sink}/snapshots")
+    if snaps is None:
+        return changes.select(*VERSION_COLUMNS)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    base = snaps.filter(F.col("upto") == upto).select(*VERSION_COLUMNS)
+    if changes is None:
+        return base
+    return base.unionByName(changes.filter(F.col("epoch") > upto).select(*VERSION_COLUMNS))
+
+
+def compact(spark: SparkSession, sink: str) -> int | None:
+    """Fold the change log up to its latest epoch into a new snapshot of last arrivals.
+
+    Tombstones stay in the snapshot, so an older copy of a deleted entry
+    arriving later cannot bring it back. Each snapshot is a new folder named
+    by the last epoch it covers; rerunning a compaction that already ran
+    writes nothing. Returns that epoch (None when the log is empty).
+    """
+    changes = _read_or_none(spark, f"{sink}/changes")
+    if changes is None:
+        return None
+    upto = changes.agg(F.max("epoch")).first()[0]
+    if upto is None or _read_or_none(spark, f"{sink}/snapshots/upto={upto}") is not None:
+        return upto
+    last_arrivals(current_versions(spark, sink)).write.mode("overwrite").parquet(f"{sink}/snapshots/upto={upto}")
+    return upto
 
 
 def stream_source(path: str) -> str:
@@ -69,9 +119,9 @@ def run_landed_timelogs(spark: SparkSession, source: str, sink: str, checkpoint:
                         rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Process everything available in ``source`` and return the current latest-version table."""
     schema = spark.read.parquet(source).schema
-    q = start_landed_timelogs(spark, source, schema, sink, checkpoint, rules)
+    q = start_landed_timelogs(spark, source, schema, f"{sink}/changes", checkpoint, rules)
     q.awaitTermination()
-    return latest_versions(spark.read.parquet(sink))
+    return latest_versions(current_versions(spark, sink))
 
 
 def user_daily_hours(latest: DataFrame) -> DataFrame:
