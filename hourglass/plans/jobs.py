@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hourglass.operators import audits, clients, detail, exceptions, normalize, reports
 from hourglass.plans.sinks import load_lookup, months_between, read_if_exists, replace_table, replace_window, stage
 from hourglass.rules import DEFAULT_RULES, Rules
-from hourglass.session import require_utc
+from hourglass.session import remove_own_folders, require_utc
 from hourglass.sources import landing
 from hourglass.sources.lookup import report_lookup
 from hourglass.sources.warehouse import table_path
@@ -49,11 +49,13 @@ class Extract:
     executor recomputes from the staged copy instead of the landing pages.
     """
 
-    def __init__(self, pages: DataFrame, as_of: dt.datetime, rules: Rules = DEFAULT_RULES, staged: bool = False):
+    def __init__(self, pages: DataFrame, as_of: dt.datetime, rules: Rules = DEFAULT_RULES, staged: bool = False,
+                 made: list[str] | None = None):
         self.pages = pages
         self.as_of = as_of
         self.rules = rules
         self.staged = staged
+        self.made = made
         self._items: dict[tuple, DataFrame] = {}
 
     def items(self, entity: str, extract: str | None = "full") -> DataFrame:
@@ -62,7 +64,7 @@ class Extract:
             items = landing.read_landed_items(self.pages, entity, extract)
             if self.staged:
                 spark = self.pages.sparkSession
-                flat = stage(spark, items.drop("v"), f"items-{entity}")[1]
+                flat = stage(spark, items.drop("v"), f"items-{entity}", made=self.made)[1]
                 items = flat.select("*", F.try_parse_json(F.col("item")).alias("v"))
             self._items[key] = items
         return self._items[key]
@@ -82,7 +84,7 @@ class Extract:
         if self.staged:
             spark = self.pages.sparkSession
             flat = stage(spark, entries.select("batch_id", "page", "file_path", F.to_json("v").alias("x")),
-                         f"sideload-{kind}")[1]
+                         f"sideload-{kind}", made=self.made)[1]
             entries = flat.select("batch_id", "page", "file_path", F.try_parse_json("x").alias("v"))
         self._items[key] = entries
         return entries
@@ -186,13 +188,14 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
     status, rows_written, message.
     """
     require_utc(spark)
-    ex = Extract(pages, as_of, rules, staged=True)
+    made: list[str] = []
+    ex = Extract(pages, as_of, rules, staged=True, made=made)
     start, end = sync_window(as_of, rules)
     result: dict[str, tuple] = {}
     projects = None
     if "projects" in stages or "tasks" in stages:
         try:
-            projects = stage(spark, ex.projects().select(*normalize.PROJECT_COLUMNS), "projects")[1]
+            projects = stage(spark, ex.projects().select(*normalize.PROJECT_COLUMNS), "projects", made=made)[1]
         except Exception as e:
             result["projects"] = ("projects", "failed", None, _message(e))
 
@@ -211,18 +214,19 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
             normalize.require_scope(scope)
             kept, _ = normalize.scope_and_dedupe_tasks(ex.tasks(), scope)
             return _written(replace_table(spark, kept.select(*normalize.TASK_COLUMNS), warehouse, "tasks",
-                                          allow_shrink, rules))
+                                          allow_shrink, rules, made=made))
 
         result["tasks"] = _run("tasks", load_tasks) if projects is not None else (
             "tasks", "skipped", None, "projects failed")
 
     def load_users():
         result["users"] = _run("users", lambda: _written(replace_table(
-            spark, ex.users().select(*normalize.USER_COLUMNS), warehouse, "users", allow_shrink, rules)))
+            spark, ex.users().select(*normalize.USER_COLUMNS), warehouse, "users", allow_shrink, rules, made=made)))
 
     def load_timelogs():
         def go():
-            incoming = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs")[1]
+            incoming = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs",
+                             made=made)[1]
             stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
             if stored is not None:
                 pre_replace_audits(spark, warehouse, stored, incoming, pages, start, end, rules, projects)
@@ -252,6 +256,7 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
 
     if "audit" in stages:
         result["audit"] = _run("audit", audit)
+    remove_own_folders(spark, made)
     out = [result.get(s_, (s_, "skipped", None, "not run")) for s_ in SYNC_STAGES]
     return spark.createDataFrame(out, STAGE_SCHEMA)
 
@@ -280,8 +285,10 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
     """
     wanted = parse_months(months)
     require_utc(spark)
-    ex = Extract(pages, as_of, rules, staged=True)
-    incoming_all = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs")[1]
+    made: list[str] = []
+    ex = Extract(pages, as_of, rules, staged=True, made=made)
+    incoming_all = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs",
+                         made=made)[1]
     out = []
     for m in wanted:
         end = _add_months(m, 1)
@@ -299,6 +306,7 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
     audits.join_coverage(tl, spark.read.parquet(table_path(warehouse, "projects")),
                          spark.read.parquet(table_path(warehouse, "tasks"))).write.mode("overwrite").parquet(
         table_path(warehouse, "audit_join_coverage"))
+    remove_own_folders(spark, made)
     return spark.createDataFrame(out, BACKFILL_SCHEMA)
 
 

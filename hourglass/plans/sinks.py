@@ -37,9 +37,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def stage(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> tuple[str, DataFrame]:
-    """Write ``df`` once under a new run folder and return the folder and a reader over it."""
+def stage(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
+          made: list[str] | None = None) -> tuple[str, DataFrame]:
+    """Write ``df`` once under a new run folder and return the folder and a reader over it.
+
+    The folder is appended to ``made`` so that the caller can remove it once
+    the run no longer reads it.
+    """
     path = new_run_dir(spark, f"stage-{name}")
+    if made is not None:
+        made.append(path)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -55,7 +62,7 @@ REPLACE_SCHEMA = "status string, existing_rows bigint, new_rows bigint, reason s
 
 
 def replace_table(spark: SparkSession, df: DataFrame, warehouse: str, table: str, allow_shrink: bool = False,
-                  rules: Rules = DEFAULT_RULES, staged: bool = False) -> DataFrame:
+                  rules: Rules = DEFAULT_RULES, staged: bool = False, made: list[str] | None = None) -> DataFrame:
     """Fully replace a dimension table behind the empty and shrink guards.
 
     Refuses 0 new rows always; refuses fewer than half the stored rows unless
@@ -65,7 +72,7 @@ def replace_table(spark: SparkSession, df: DataFrame, warehouse: str, table: str
     """
     target = table_path(warehouse, table)
     if not staged:
-        _, df = stage(spark, df, table)
+        _, df = stage(spark, df, table, made=made)
     staged_df = df
     new_rows = staged_df.count()
     existing = read_if_exists(spark, target)
@@ -100,7 +107,7 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, start: dt.date, end: dt.date,
-                   table: str = "timelogs", staged: bool = False) -> DataFrame:
+                   table: str = "timelogs", staged: bool = False, made: list[str] | None = None) -> DataFrame:
     """Replace stored entries with ``start <= log_date < end`` by the incoming entries of that window.
 
     Incoming rows outside the window are counted, not written. Empty incoming
@@ -117,7 +124,7 @@ def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, sta
     if staged:
         staged_in = with_month(incoming.drop(MONTH_COLUMN))
     else:
-        _, staged_in = stage(spark, with_month(incoming.drop(MONTH_COLUMN)), table)
+        _, staged_in = stage(spark, with_month(incoming.drop(MONTH_COLUMN)), table, made=made)
     staged = staged_in
     counts = staged.agg(
         F.count(F.lit(1)).alias("incoming_rows"),

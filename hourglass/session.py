@@ -67,3 +67,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this run created itself (its staging copies), through Hadoop's file system API.
+
+    Only paths made by :func:`new_run_dir` in the same run are passed here;
+    nothing that came from an argument, a setting or the data is removed.
+    """
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    for path in paths:
+        p = sc._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
