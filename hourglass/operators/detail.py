@@ -78,34 +78,41 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
     )
 
 
-def client_entries(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, lookup: DataFrame,
-                   rules: Rules = DEFAULT_RULES, with_group: bool = False, since=None) -> DataFrame:
-    """The narrow slice of the detail that client reports read.
-
-    Same rows and values as :func:`timelog_detail` for client, company, month,
-    hours and revenue, without the people join (and, unless ``with_group``,
-    without the task join), since Spark cannot drop a left join it does not
-    know to be unique. ``since`` keeps entries from that date on, pruning
-    month partitions of a partitioned table.
+def entry_facts(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, lookup: DataFrame,
+                rules: Rules = DEFAULT_RULES, keys: tuple[str, ...] = ("log_month",), since=None) -> DataFrame:
+    """Entries summed on (project, task, ``keys``) first, then given client, company and activity group.
+
+    The aggregate runs before any dimension join and combines map-side, so
+    only one row per project, task and key reaches the joins, whatever the
+    size of the dimensions. ``keys`` are entry columns (``log_month`` is
+    derived from ``log_date``). Columns: client_name, company_id, task_id,
+    activity, activity_group, the keys, ``m`` (minutes), ``rev`` (revenue,
+    NULL when no entry is billable and rated) and ``n`` (entries). ``since``
+    keeps entries from that date on, pruning month partitions when present.
+    The values summed are those of :func:`timelog_detail`.
     """
-    p = project_dim(projects)
     if since is not None:
         timelogs = on_or_after_month(timelogs, since)
-    tl = timelogs.select("timelog_id", "log_date", "user_id", "project_id", "task_id", "minutes",
-                         "hours", "is_billable", "billable_rate")
-    j = tl.join(p, tl["project_id"] == p["p_project_id"], "left")
-    cols = [
-        "timelog_id", "log_date", month_start(F.col("log_date")).alias("log_month"), "user_id",
-        "task_id", F.col("p_company_id").alias("company_id"), F.col("p_client_name").alias("client_name"),
-        "minutes", "is_billable", hours_exact(F.col("minutes")).alias("hours_exact"),
-        billable_amount(F.col("minutes"), F.col("is_billable"), F.col("billable_rate")).alias("billable_amount"),
-    ]
-    if with_group:
-        lk = lookup_dim(lookup)
-        t = tasks.select(F.col("task_id").alias("t_task_id"), F.col("activity").alias("t_activity"))
-        t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
-        j = j.join(t, tl["task_id"] == t["t_task_id"], "left")
-        cols += [F.col("t_activity").alias("activity"),
-                 *activity_group_columns("task_id", "t_activity", "p_company_id", rules)[:2]]
-    return j.select(*cols)
+    tl = timelogs.withColumn("log_month", month_start(F.col("log_date"))) if "log_month" in keys else timelogs
+    pre = tl.groupBy("project_id", "task_id", *keys).agg(
+        F.sum("minutes").alias("m"),
+        F.sum(billable_amount(F.col("minutes"), F.col("is_billable"), F.col("billable_rate"))).alias("rev"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    p = project_dim(projects)
+    lk = lookup_dim(lookup)
+    t = tasks.select(F.col("task_id").alias("t_task_id"), F.col("activity").alias("t_activity"))
+    t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
+    j = (pre.join(p, pre["project_id"] == p["p_project_id"], "left")
+         .join(t, pre["task_id"] == t["t_task_id"], "left"))
+    group, ag_sort = activity_group_columns("task_id", "t_activity", "p_company_id", rules)[:2]
+    return j.select(
+        F.col("p_client_name").alias("client_name"), F.col("p_company_id").alias("company_id"), "task_id",
+        F.col("t_activity").alias("activity"), group, ag_sort, *keys, "m", "rev", "n",
+    )
+
 
+def facts_from_detail(detail: DataFrame, keys: tuple[str, ...] = ("log_month",)) -> DataFrame:
+    """The same summed facts as :func:`entry_facts`, from an already built (or published) detail."""
+    return detail.groupBy("client_name", "company_id", "task_id", "activity", "activity_group", *keys).agg(
+        F.sum("minutes").alias("m"), F.sum("billable_amount").alias("rev"), F.count(F.lit(1)).alias("n"))

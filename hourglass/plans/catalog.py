@@ -63,14 +63,13 @@ class Inputs:
         w = self.wh
         return detail.timelog_detail(w.timelogs, w.projects, w.tasks, w.users, self.lookup, self.rules)
 
-    def client_entries(self, with_group: bool = False) -> DataFrame:
+    def facts(self, keys: tuple[str, ...] = ("log_month",), since=None) -> DataFrame:
         w = self.wh
-        return detail.client_entries(w.timelogs, w.projects, w.tasks, self.lookup, self.rules, with_group)
+        return detail.entry_facts(w.timelogs, w.projects, w.tasks, self.lookup, self.rules, keys, since)
 
     def client_month(self) -> DataFrame:
-        entries = detail.client_entries(self.wh.timelogs, self.wh.projects, self.wh.tasks, self.lookup, self.rules,
-                                        since=self.rules.history_floor)
-        return clients.client_month(entries, self.wh.projects, self.as_of, self.rules)
+        return clients.client_month(self.facts(since=self.rules.history_floor), self.wh.projects, self.as_of,
+                                    self.rules)
 
 
 def timelog_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +92,7 @@ def budget_attainment(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_activity_analysis(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return clients.client_activity_analysis(i.client_entries(with_group=True), i.client_month(),
+    return clients.client_activity_analysis(i.facts(since=i.rules.history_floor), i.client_month(),
                                             i.lookup, i.as_of, i.rules)
 
 
@@ -195,7 +194,7 @@ def revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_daily_time_split(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return reports.user_daily_time_split(i.client_entries(with_group=True), i.wh.users, i.wh.user_targets, i.rules)
+    return reports.user_daily_time_split(i.facts(reports.TIME_SPLIT_KEYS), i.wh.users, i.wh.user_targets, i.rules)
 
 
 def client_billable_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -370,10 +370,11 @@ def publish_reports(spark: SparkSession, warehouse: str, lookup_cells: DataFrame
         "exception_time_without_task": lambda: exceptions.time_without_task_from_detail(pub("timelog_detail"), as_of, rules),
         "task_review": lambda: reports.task_review(tk, pj, tl, as_of, rules),
         "project_detail": lambda: reports.project_detail(pj, tk, us, tl, as_of, rules),
-        "client_month": lambda: clients.client_month(pub("timelog_detail"), pj, as_of, rules),
+        "client_month": lambda: clients.client_month(detail.facts_from_detail(pub("timelog_detail")), pj, as_of, rules),
         "client_activity_analysis": lambda: clients.client_activity_analysis(
-            pub("timelog_detail"), pub("client_month"), lookup, as_of, rules),
-        "user_daily_time_split": lambda: reports.user_daily_time_split(pub("timelog_detail"), us, targets, rules),
+            detail.facts_from_detail(pub("timelog_detail")), pub("client_month"), lookup, as_of, rules),
+        "user_daily_time_split": lambda: reports.user_daily_time_split(
+            detail.facts_from_detail(pub("timelog_detail"), reports.TIME_SPLIT_KEYS), us, targets, rules),
         "data_freshness": lambda: reports.data_freshness(pj, tk, us, tl, as_of, rules),
     }
     status: dict[str, str] = {}

@@ -1,7 +1,7 @@
 import datetime as dt
 
 from hourglass.operators import audits, history
-from tests.builders import LOOKUP, LOOKUP_CELLS, PROJECTS, TASKS, TIMELOGS, T0, entry, project, rows, task
+from tests.builders import LOOKUP, LOOKUP_CELLS, PROJECTS, TASKS, TIMELOGS, entry, project, rows, task
 
 
 def test_fill_rates_counts_and_exact_minimum(spark):

@@ -144,8 +144,8 @@ def test_client_month_budget_clamp_and_actuals_drive(spark):
                                entry(timelog_id=3, project_id=1, log_date=dt.date(2025, 12, 10))])
     tasks = rows(spark, TASKS, [task()])
     lookup = report_lookup(rows(spark, LOOKUP_CELLS, LOOKUP))
-    entries = detail.client_entries(e, projects, tasks, lookup)
-    got = {r.log_month: (r.budget, r.revenue, r.entries) for r in clients.client_month(entries, projects, AS_OF).collect()}
+    facts = detail.entry_facts(e, projects, tasks, lookup)
+    got = {r.log_month: (r.budget, r.revenue, r.entries) for r in clients.client_month(facts, projects, AS_OF).collect()}
     assert got == {dt.date(2026, 1, 1): (1300.0, 100.0, 1), dt.date(2026, 4, 1): (300.0, 100.0, 1)}
 
 
@@ -172,9 +172,15 @@ def test_client_activity_threshold_and_averages(spark):
         entry(timelog_id=5, project_id=1, task_id=10, log_date=dt.date(2026, 10, 1), minutes=60, billable_rate=100.0),
     ])
     lookup = report_lookup(rows(spark, LOOKUP_CELLS, LOOKUP))
-    ent = detail.client_entries(e, projects, tasks, lookup, with_group=True)
+    ent = detail.entry_facts(e, projects, tasks, lookup)
     months = clients.client_month(ent, projects, as_of)
     a = {r.client_name: r.asDict() for r in clients.client_activity_analysis(ent, months, lookup, as_of).collect()}
+    users = rows(spark, USERS, [user()])
+    full = detail.timelog_detail(e, projects, tasks, users, lookup)
+    b = {r.client_name: r.asDict() for r in clients.client_activity_analysis(
+        detail.facts_from_detail(full), clients.client_month(detail.facts_from_detail(full), projects, as_of),
+        lookup, as_of).collect()}
+    assert a == b
     assert set(a) == {"Big", "Edge"}
     assert a["Big"]["avg_revenue"] == 3000.0 and a["Big"]["rev_accounting"] == 3000.0
     assert a["Edge"]["rev_missing"] == 2000.0
@@ -196,7 +202,7 @@ def test_time_split_classes_sum_to_total(spark):
                                 entry(timelog_id=4, project_id=2, is_billable=True),
                                 entry(timelog_id=5, project_id=3)])
     lookup = report_lookup(rows(spark, LOOKUP_CELLS, LOOKUP))
-    split = reports.user_daily_time_split(detail.client_entries(tl, projects, tasks, lookup, with_group=True),
+    split = reports.user_daily_time_split(detail.entry_facts(tl, projects, tasks, lookup, keys=reports.TIME_SPLIT_KEYS),
                                           users, targets).collect()
     tot = {k: sum(getattr(r, k) for r in split) for k in ("total_hours", "pto_hours", "no_client_hours",
                                                           "internal_hours", "client_billable_hours",
