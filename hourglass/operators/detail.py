@@ -79,37 +79,45 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
 
 
 def entry_facts(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, lookup: DataFrame,
-                rules: Rules = DEFAULT_RULES, keys: tuple[str, ...] = ("log_month",), since=None) -> DataFrame:
-    """Entries summed on (project, task, ``keys``) first, then given client, company and activity group.
-
-    The aggregate runs before any dimension join and combines map-side, so
-    only one row per project, task and key reaches the joins, whatever the
-    size of the dimensions. ``keys`` are entry columns (``log_month`` is
-    derived from ``log_date``). Columns: client_name, company_id, task_id,
-    activity, activity_group, the keys, ``m`` (minutes), ``rev`` (revenue,
-    NULL when no entry is billable and rated) and ``n`` (entries). ``since``
-    keeps entries from that date on, pruning month partitions when present.
-    The values summed are those of :func:`timelog_detail`.
+                rules: Rules = DEFAULT_RULES, keys: tuple[str, ...] = ("log_month",), since=None,
+                by_task: bool = True) -> DataFrame:
+    """Entries summed per client, task and ``keys``, with company, activity and activity group.
+
+    Columns: client_name, company_id, (with ``by_task``: task_id, activity,
+    activity_group, ag_sort,) the keys, ``m`` (minutes), ``rev`` (revenue,
+    NULL when no entry is billable and rated) and ``n`` (entries); the values
+    summed are those of :func:`timelog_detail`. ``keys`` are entry columns
+    (``log_month`` is derived from ``log_date``); ``since`` keeps entries from
+    that date on, pruning month partitions when present.
+
+    Without ``by_task`` the entries are summed per project and keys before
+    the project join: a low-cardinality key, so the map-side combine shrinks
+    the fact to a few rows per project whatever the size of the projects
+    table. With ``by_task`` the key is near one row per entry, so the entries
+    meet the dimensions first (broadcast when small, else one shuffle of the
+    entries) and are summed after.
     """
     if since is not None:
         timelogs = on_or_after_month(timelogs, since)
     tl = timelogs.withColumn("log_month", month_start(F.col("log_date"))) if "log_month" in keys else timelogs
-    pre = tl.groupBy("project_id", "task_id", *keys).agg(
-        F.sum("minutes").alias("m"),
-        F.sum(billable_amount(F.col("minutes"), F.col("is_billable"), F.col("billable_rate"))).alias("rev"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    amount = billable_amount(F.col("minutes"), F.col("is_billable"), F.col("billable_rate"))
+    sums = [F.sum("minutes").alias("m"), F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n")]
     p = project_dim(projects)
+    if not by_task:
+        pre = tl.select("project_id", *keys, "minutes", amount.alias("amount")).groupBy("project_id", *keys).agg(*sums)
+        j = pre.join(p, pre["project_id"] == p["p_project_id"], "left")
+        return j.groupBy(F.col("p_client_name").alias("client_name"), F.col("p_company_id").alias("company_id"),
+                         *keys).agg(F.sum("m").alias("m"), F.sum("rev").alias("rev"), F.sum("n").alias("n"))
     lk = lookup_dim(lookup)
     t = tasks.select(F.col("task_id").alias("t_task_id"), F.col("activity").alias("t_activity"))
     t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
-    j = (pre.join(p, pre["project_id"] == p["p_project_id"], "left")
-         .join(t, pre["task_id"] == t["t_task_id"], "left"))
+    e = tl.select("project_id", "task_id", *keys, "minutes", amount.alias("amount"))
+    j = (e.join(p, e["project_id"] == p["p_project_id"], "left")
+         .join(t, e["task_id"] == t["t_task_id"], "left"))
     group, ag_sort = activity_group_columns("task_id", "t_activity", "p_company_id", rules)[:2]
-    return j.select(
-        F.col("p_client_name").alias("client_name"), F.col("p_company_id").alias("company_id"), "task_id",
-        F.col("t_activity").alias("activity"), group, ag_sort, *keys, "m", "rev", "n",
-    )
+    j = j.select(F.col("p_client_name").alias("client_name"), F.col("p_company_id").alias("company_id"), "task_id",
+                 F.col("t_activity").alias("activity"), group, ag_sort, *keys, "minutes", "amount")
+    return j.groupBy("client_name", "company_id", "task_id", "activity", "activity_group", "ag_sort", *keys).agg(*sums)
 
 
 def facts_from_detail(detail: DataFrame, keys: tuple[str, ...] = ("log_month",)) -> DataFrame:

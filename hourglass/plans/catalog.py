@@ -63,13 +63,13 @@ class Inputs:
         w = self.wh
         return detail.timelog_detail(w.timelogs, w.projects, w.tasks, w.users, self.lookup, self.rules)
 
-    def facts(self, keys: tuple[str, ...] = ("log_month",), since=None) -> DataFrame:
+    def facts(self, keys: tuple[str, ...] = ("log_month",), since=None, by_task: bool = True) -> DataFrame:
         w = self.wh
-        return detail.entry_facts(w.timelogs, w.projects, w.tasks, self.lookup, self.rules, keys, since)
+        return detail.entry_facts(w.timelogs, w.projects, w.tasks, self.lookup, self.rules, keys, since, by_task)
 
     def client_month(self) -> DataFrame:
-        return clients.client_month(self.facts(since=self.rules.history_floor), self.wh.projects, self.as_of,
-                                    self.rules)
+        return clients.client_month(self.facts(since=self.rules.history_floor, by_task=False), self.wh.projects,
+                                    self.as_of, self.rules)
 
 
 def timelog_detail(spark: SparkSession, folder: str) -> DataFrame:

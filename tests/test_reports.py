@@ -144,8 +144,11 @@ def test_client_month_budget_clamp_and_actuals_drive(spark):
                                entry(timelog_id=3, project_id=1, log_date=dt.date(2025, 12, 10))])
     tasks = rows(spark, TASKS, [task()])
     lookup = report_lookup(rows(spark, LOOKUP_CELLS, LOOKUP))
-    facts = detail.entry_facts(e, projects, tasks, lookup)
+    facts = detail.entry_facts(e, projects, tasks, lookup, by_task=False)
     got = {r.log_month: (r.budget, r.revenue, r.entries) for r in clients.client_month(facts, projects, AS_OF).collect()}
+    same = {r.log_month: (r.budget, r.revenue, r.entries) for r in clients.client_month(
+        detail.entry_facts(e, projects, tasks, lookup), projects, AS_OF).collect()}
+    assert same == got
     assert got == {dt.date(2026, 1, 1): (1300.0, 100.0, 1), dt.date(2026, 4, 1): (300.0, 100.0, 1)}
 
 
