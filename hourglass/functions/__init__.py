@@ -12,6 +12,7 @@ from hourglass.functions.columns import (
     one_per_key,
     quarter_start,
     ratio,
+    salted_left_join,
     strip_ws,
     week_start,
     weekday_bucket,
@@ -19,6 +20,6 @@ from hourglass.functions.columns import (
 
 __all__ = [
     "before_month", "blank_to_null", "cents_to_dollars", "local_wall_time", "local_date", "month_start",
-    "nonzero", "on_or_after_month", "one_per_key", "quarter_start", "ratio", "strip_ws", "week_start",
+    "nonzero", "on_or_after_month", "one_per_key", "quarter_start", "ratio", "salted_left_join", "strip_ws", "week_start",
     "weekday_bucket",
 ]

@@ -113,3 +113,28 @@ def before_month(df: DataFrame, end: dt.date) -> DataFrame:
     if "log_month" in df.columns and dict(df.dtypes).get("log_month") == "string":
         out = out.filter(F.col("log_month") <= F.lit(f"{end.year:04d}-{end.month:02d}"))
     return out
+
+
+def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, hot_keys,
+                     salt_of: list[str], buckets: int = 32) -> DataFrame:
+    """``fact`` left join ``dim`` on one key, with known hot keys and NULL keys spread over ``buckets``.
+
+    A fact row whose key is hot (or NULL) gets a salt from a hash of its own
+    ``salt_of`` columns (deterministic, so a retried task salts the same way);
+    other rows get salt 0. Dimension rows of hot keys are repeated once per
+    salt, every other row once. Joining on (key, salt) sends a hot key's rows
+    to ``buckets`` partitions instead of one; NULL keys still match nothing.
+    The dimension must hold at most one row per key; the repeated rows are
+    only the few hot keys'.
+    """
+    hot = [F.lit(k) for k in hot_keys]
+    fact_hot = F.col(fact_key).isNull() | (F.col(fact_key).isin(*hot) if hot else F.lit(False))
+    salted = fact.withColumn(
+        "_salt", F.when(fact_hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_of]), F.lit(buckets))).otherwise(0))
+    dim_hot = F.col(dim_key).isin(*hot) if hot else F.lit(False)
+    spread = dim.withColumn(
+        "_dim_salt",
+        F.explode(F.when(dim_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
+    joined = salted.join(spread, (salted[fact_key] == spread[dim_key]) & (salted["_salt"] == spread["_dim_salt"]),
+                         "left")
+    return joined.drop("_salt", "_dim_salt")

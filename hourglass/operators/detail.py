@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import local_wall_time, month_start, on_or_after_month, week_start
+from hourglass.functions import local_wall_time, month_start, on_or_after_month, salted_left_join, week_start
 from hourglass.operators.enrich import (
     activity_group_columns, lookup_dim, project_dim, tasks_for_entries, user_names,
 )
@@ -36,8 +36,8 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
 
     All joins are left joins to one-row-per-key dimensions, so the grain is
     exactly that of ``timelogs``. Projects and users are broadcast when small;
-    tasks meet the entries in a shuffle join whose hot keys (the leave task,
-    entries without a task) adaptive execution splits. ``extra`` keeps further
+    tasks meet the entries in a join whose known hot keys (the leave task,
+    entries without a task) are salted over several partitions. ``extra`` keeps further
     entry columns (for example ``logged_by_user_id``) for callers that need them.
     """
     p = project_dim(projects)
@@ -48,8 +48,9 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
         "is_billable", "billable_rate", "created_at", "updated_at", *extra,
     )
     j = (tl.join(p, tl["project_id"] == p["p_project_id"], "left")
-         .join(u, tl["user_id"] == u["w_id"], "left")
-         .join(t, tl["task_id"] == t["t_task_id"], "left"))
+         .join(u, tl["user_id"] == u["w_id"], "left"))
+    j = salted_left_join(j, t, "task_id", "t_task_id", rules.hot_task_ids, ["timelog_id", "log_date"],
+                         rules.hot_key_buckets)
     return j.select(
         "timelog_id", "log_date",
         week_start(F.col("log_date")).alias("week_start"),
@@ -111,9 +112,10 @@ def entry_facts(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, look
     lk = lookup_dim(lookup)
     t = tasks.select(F.col("task_id").alias("t_task_id"), F.col("activity").alias("t_activity"))
     t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
-    e = tl.select("project_id", "task_id", *keys, "minutes", amount.alias("amount"))
-    j = (e.join(p, e["project_id"] == p["p_project_id"], "left")
-         .join(t, e["task_id"] == t["t_task_id"], "left"))
+    e = tl.select("timelog_id", "project_id", "task_id", *keys, "minutes", amount.alias("amount"))
+    j = e.join(p, e["project_id"] == p["p_project_id"], "left")
+    j = salted_left_join(j, t, "task_id", "t_task_id", rules.hot_task_ids, ["timelog_id", "minutes"],
+                         rules.hot_key_buckets)
     group, ag_sort = activity_group_columns("task_id", "t_activity", "p_company_id", rules)[:2]
     j = j.select(F.col("p_client_name").alias("client_name"), F.col("p_company_id").alias("company_id"), "task_id",
                  F.col("t_activity").alias("activity"), group, ag_sort, *keys, "minutes", "amount")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import one_per_key
+from hourglass.functions import one_per_key, salted_left_join
 from hourglass.rules import DEFAULT_RULES, Rules
 
 
@@ -147,8 +147,9 @@ def entry_activity_group(timelogs: DataFrame, tasks: DataFrame, projects: DataFr
     t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
     p = project_dim(projects).select("p_project_id", "p_company_id")
     tl = timelogs.select("timelog_id", "task_id", "project_id")
-    j = (tl.join(p, tl["project_id"] == p["p_project_id"], "left")
-         .join(t, tl["task_id"] == t["t_task_id"], "left"))
+    j = tl.join(p, tl["project_id"] == p["p_project_id"], "left")
+    j = salted_left_join(j, t, "task_id", "t_task_id", rules.hot_task_ids, ["timelog_id", "project_id"],
+                         rules.hot_key_buckets)
     return j.select(
         "timelog_id", F.col("t_activity").alias("activity"),
         *activity_group_columns("task_id", "t_activity", "p_company_id", rules),

@@ -53,3 +53,19 @@ def test_month_partitions_are_pruned(spark, tmp_path):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(log_month" in plan and "(log_month#" in plan
     assert df.filter("rank = 0").first().stored_total == 2
+
+
+def test_salted_join_matches_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from hourglass.functions import salted_left_join
+
+    # Made-up entries: key 1 is hot, some keys are NULL or have no dimension row.
+    fact = spark.range(2000).select(F.col("id").alias("fid"),
+                                    F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 7 == 0, None)
+                                    .otherwise(F.col("id") % 50).alias("k"))
+    dim = spark.range(45).select(F.col("id").alias("dk"), (F.col("id") * 10).alias("v"))
+    salted = salted_left_join(fact, dim, "k", "dk", [1], ["fid"], buckets=8)
+    plain = fact.join(dim, fact["k"] == dim["dk"], "left")
+    assert salted.count() == 2000
+    assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
