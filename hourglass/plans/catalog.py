@@ -230,58 +230,46 @@ class Landing:
     """Typed views of the landed pages of a folder, stamped with the report clock."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+        from hourglass.plans.jobs import Extract
+
         self.i = Inputs(spark, folder, rules)
         self.rules = rules
         self.pages = read_table(spark, folder, "raw_pages")
+        self._extract = None
+        self._extract_cls = Extract
+
+    @property
+    def extract(self):
+        if self._extract is None:
+            self._extract = self._extract_cls(self.pages, self.i.as_of, self.rules)
+        return self._extract
 
     def items(self, entity: str, extract: str | None = "full") -> DataFrame:
         return landing.read_landed_items(self.pages, entity, extract)
 
     def options(self) -> DataFrame:
-        return normalize.field_options(self.items("customfields"), self.rules.activity_field_name)
+        return self.extract.options()
 
     def projects(self) -> DataFrame:
-        return normalize.normalize_projects(self.items("projects"), self.items("projectcategories"),
-                                            self.items("companies"), self.items("budgets"), self.i.as_of, self.rules)
+        return self.extract.projects()
 
     def scope(self) -> DataFrame:
         return normalize.task_scope(self.projects(), self.rules)
 
     def activity(self) -> DataFrame:
-        task_pages = self.pages.filter((F.col("entity") == "tasks") & (F.col("extract") == "full"))
-        side = self._sideload_entries(task_pages, "customfieldTasks")
-        blocks = landing.sideload_presence(task_pages, "customfieldTasks").select("file_path", "has_block")
-        return normalize.attach_task_activity(self.items("tasks"), side, blocks, self.items("customfields"),
-                                              self.options(), self.rules.activity_field_name)
-
-    @staticmethod
-    def _sideload_entries(pages: DataFrame, kind: str) -> DataFrame:
-        """Every sideloaded entry with the page it came from (for last-arrival resolution)."""
-        inc = pages.select("batch_id", "page", "file_path",
-                           F.from_json(landing.envelope(F.col("body"))["included"], "map<string,string>")[kind].alias("block"))
-        inc = inc.filter(F.col("block").isNotNull())
-        obj = inc.filter(~landing.is_json_array(F.col("block"))).select(
-            "batch_id", "page", "file_path", F.map_values(F.from_json("block", "map<string,string>")).alias("vals"))
-        arr = inc.filter(landing.is_json_array(F.col("block"))).select(
-            "batch_id", "page", "file_path", landing.json_array_texts(F.col("block")).alias("vals"))
-        both = obj.unionByName(arr)
-        return both.select("batch_id", "page", "file_path", F.explode("vals").alias("value")).select(
-            "batch_id", "page", "file_path", F.try_parse_json("value").alias("v"))
+        return self.extract.activity()
 
     def tasks(self) -> DataFrame:
-        t = normalize.normalize_tasks(self.items("tasks"), self.i.as_of, self.rules).drop("activity")
-        act = self.activity().withColumnRenamed("task_id", "a_task_id")
-        return t.join(act, t["task_id"] == act["a_task_id"], "left").drop("a_task_id")
+        return self.extract.tasks()
 
     def timelogs(self) -> DataFrame:
         return normalize.normalize_timelogs(self.items("timelogs"), self.i.as_of, self.rules)
 
     def timelogs_with_batch(self) -> DataFrame:
-        f = normalize.timelog_fields(self.items("timelogs"), self.i.as_of, self.rules)
-        return f.filter(~F.col("is_deleted"))
+        return self.extract.timelogs()
 
     def users(self) -> DataFrame:
-        return normalize.normalize_users(self.items("people"), self.i.as_of)
+        return self.extract.users()
 
     def window(self) -> tuple[dt.date, dt.date]:
         return reload_window(self.i.as_of, self.rules)
@@ -289,11 +277,9 @@ class Landing:
 
 def reload_window(as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> tuple[dt.date, dt.date]:
     """First day of the previous month to first day of the next, in the sync zone (half-open)."""
-    from zoneinfo import ZoneInfo
+    from hourglass.plans.jobs import sync_window
 
-    t = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
-    d = t.astimezone(ZoneInfo(rules.sync_zone)).date()
-    return clients._add_months(d.replace(day=1), -1), clients._add_months(d.replace(day=1), 1)
+    return sync_window(as_of, rules)
 
 
 def read_landed_items(spark: SparkSession, folder: str) -> DataFrame:
