@@ -13,15 +13,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from hourglass.operators import audits, clients, detail, enrich, exceptions, history, normalize, reports
-from hourglass.sources import landing
+from hourglass.plans.jobs import Extract, sync_window
 from hourglass.rules import DEFAULT_RULES, Rules
-from hourglass.session import require_utc
+from hourglass.session import new_run_dir, require_utc
+from hourglass.sources import landing
 from hourglass.sources.lookup import report_lookup
-from hourglass.sources.warehouse import Warehouse, landing_clock, open_warehouse, read_table
+from hourglass.sources.warehouse import Warehouse, landing_clock, open_warehouse, read_table, table_path
+from hourglass.streaming import landed
 
 AS_OF_CONF = "hourglass.as_of"
 
@@ -230,18 +231,15 @@ class Landing:
     """Typed views of the landed pages of a folder, stamped with the report clock."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
-        from hourglass.plans.jobs import Extract
-
         self.i = Inputs(spark, folder, rules)
         self.rules = rules
         self.pages = read_table(spark, folder, "raw_pages")
-        self._extract = None
-        self._extract_cls = Extract
+        self._extract: Extract | None = None
 
     @property
-    def extract(self):
+    def extract(self) -> Extract:
         if self._extract is None:
-            self._extract = self._extract_cls(self.pages, self.i.as_of, self.rules)
+            self._extract = Extract(self.pages, self.i.as_of, self.rules)
         return self._extract
 
     def items(self, entity: str, extract: str | None = "full") -> DataFrame:
@@ -277,8 +275,6 @@ class Landing:
 
 def reload_window(as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> tuple[dt.date, dt.date]:
     """First day of the previous month to first day of the next, in the sync zone (half-open)."""
-    from hourglass.plans.jobs import sync_window
-
     return sync_window(as_of, rules)
 
 
@@ -439,32 +435,20 @@ def approx_contributors_per_project(spark: SparkSession, folder: str) -> DataFra
 # ---------------------------------------------------------------- streams
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    from hourglass.session import new_run_dir
-
     run = new_run_dir(spark, name)
     return run, f"{run}/checkpoint"
 
 
 def stream_landed_timelogs(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's landed pages into a fresh change log and return the latest versions."""
-    from hourglass.streaming import landed
-
     sink, ckpt = _stream_dirs(spark, "stream-timelogs")
-    return landed.run_landed_timelogs(spark, table_path_of(folder, "raw_pages"), sink, ckpt)
+    return landed.run_landed_timelogs(spark, table_path(folder, "raw_pages"), sink, ckpt)
 
 
 def stream_user_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
-    from hourglass.streaming import landed
-
     return landed.user_daily_hours(stream_landed_timelogs(spark, folder))
 
 
-def table_path_of(folder: str, name: str) -> str:
-    from hourglass.sources.warehouse import table_path
-
-    return table_path(folder, name)
-
-
 # ---------------------------------------------------------------- extract review
 
 def dry_run_extract_review(spark: SparkSession, folder: str) -> DataFrame:
