@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     A text of fewer than ``width`` words has its whole word sequence as its only shingle.
     """
     data, offsets = words.text_bytes(texts)
-    found = words.find_words(data, offsets, fold_case=True)
+    found = words.find_words(data, offsets, words.FOLDED_CODES)
     hashes, first = words.window_hashes(found.hash, found.text, width)
     text = found.text[first]
     counts = np.bincount(found.text, minlength=len(texts))

@@ -3,11 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourglass.llm.near_duplicates import near_duplicates as group_near_duplicates
+from hourglass.llm.quality_rules import apply_policy, quality_ledger, rule_mask
+from hourglass.llm.sharding import shard_documents
+from hourglass.llm.token_counts import token_counts as count_tokens
 from hourglass.sources.warehouse import read_table
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share at least 80 % of their two-word shingles."""
     return group_near_duplicates(read_table(spark, folder, "documents"), width=2)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents against the quality rules and apply the latest policy."""
+    ledger = quality_ledger(read_table(spark, folder, "documents"))
+    base = F.col("failures").bitwiseAND(F.lit(rule_mask(("few_words", "repeated_passages")))) != 0
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return apply_policy(ledger).select("doc_id", *measures, base.alias("base_failed"), "kept", "failures")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of all documents and flag those beyond a context of 4096."""
+    return count_tokens(read_table(spark, folder, "documents"), model="piece_bpe_32k.model", limit=4096)
+
+
+def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents to eight shards of near-equal bytes."""
+    placed = shard_documents(read_table(spark, folder, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

@@ -18,9 +18,12 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; intermediate arrays take about 60 times as much.
 BLOCK_BYTES = 1 << 20
+#: Texts handled at once, however short.
+BLOCK_TEXTS = 4096
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that separate words.
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -37,9 +40,10 @@ def mix64(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64))
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
+#: The number each byte stands for in a hash, as it is and with A-Z taken as a-z.
+BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64))
+FOLDED_CODES = BYTE_CODES.copy()
+FOLDED_CODES[65:91] = BYTE_CODES[97:123]
 
 
 class _Powers:
@@ -86,20 +90,24 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
+        last = min(last, first + BLOCK_TEXTS)
         yield first, texts.slice(first, last - first)
         first = last
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """64-bit hashes of byte spans of a buffer (polynomial, from running sums)."""
     up, down = _Powers.of(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_FOLDED_CODES if fold_case else _BYTE_CODES)[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
     return mix64((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, limit: int = BLOCK_BYTES) -> Words:
-    """Words of the texts that ``offsets`` delimit in ``data``.
+def find_words(
+    data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = BYTE_CODES, separators: np.ndarray = SPACES,
+    limit: int = BLOCK_BYTES,
+) -> Words:
+    """Words of the texts that ``offsets`` delimit in ``data``, hashed by ``codes``.
 
     A text longer than ``limit`` is handled in pieces cut at white space, so memory
     follows the number of words rather than the number of bytes.
@@ -108,13 +116,13 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, l
     while at < len(data):
         stop = min(len(data), at + 2 * limit)
         if stop < len(data):
-            gaps = np.flatnonzero(_IS_SPACE[data[at:stop]])
+            gaps = np.flatnonzero(separators[data[at:stop]])
             while not len(gaps) and stop < len(data):
                 stop = min(len(data), stop + limit)
-                gaps = np.flatnonzero(_IS_SPACE[data[at:stop]])
+                gaps = np.flatnonzero(separators[data[at:stop]])
             if len(gaps) and stop < len(data):
                 stop = at + int(gaps[-1]) + 1
-        parts.append(_words_between(data, offsets, at, stop, fold_case))
+        parts.append(_words_between(data, offsets, at, stop, codes, separators))
         at = stop
     if not parts:
         empty = np.zeros(0, dtype=np.int64)
@@ -122,17 +130,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, l
     return Words(*(np.concatenate(column) for column in zip(*parts, strict=True)))
 
 
-def _words_between(data: np.ndarray, offsets: np.ndarray, at: int, stop: int, fold_case: bool) -> Words:
+def _words_between(data: np.ndarray, offsets: np.ndarray, at: int, stop: int, codes: np.ndarray, separators: np.ndarray) -> Words:
     piece = data[at:stop]
     inside = np.zeros(len(piece) + 2, dtype=bool)
-    inside[1:-1] = ~_IS_SPACE[piece]
+    inside[1:-1] = ~separators[piece]
     # A text's first byte starts a word even where the text before it ends in one.
     edges = offsets[np.searchsorted(offsets, at, side="right") : np.searchsorted(offsets, stop, side="left")] - at
     starts, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     starts[edges] = inside[1:-1][edges]
     ends[edges - 1] = inside[1:-1][edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    hashes = span_hashes(piece, start, end, fold_case)
+    hashes = span_hashes(piece, start, end, codes)
     return Words(np.searchsorted(offsets, start + at, side="right") - 1, start + at, end + at, hashes)
 
 
