@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.llm.decontamination import benchmark_matches
 from hourglass.llm.near_duplicates import near_duplicates as group_near_duplicates
 from hourglass.llm.quality_rules import apply_policy, quality_ledger, rule_mask
 from hourglass.llm.sharding import shard_documents
 from hourglass.llm.token_counts import token_counts as count_tokens
+from hourglass.llm.toxicity import score_toxicity, train_toxicity
 from hourglass.sources.warehouse import read_table
 
 
@@ -35,3 +37,16 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     placed = shard_documents(read_table(spark, folder, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the documents that hold benchmark items, exact or with other numbers and names."""
+    return benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents, learning from four fifths of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
