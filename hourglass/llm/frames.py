@@ -27,3 +27,8 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     frame comes back as it is and is joined by a shuffle.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is not listed in ``ids``; those without an id stay."""
+    return docs.join(small_side(cut(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)

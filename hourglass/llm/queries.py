@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hourglass.llm.decontamination import benchmark_matches
 from hourglass.llm.near_duplicates import near_duplicates as group_near_duplicates
 from hourglass.llm.quality_rules import apply_policy, quality_ledger, rule_mask
+from hourglass.llm.secret_scan import scan_secrets
+from hourglass.llm.segmentation import decode_tokens, sample_segmentations
 from hourglass.llm.sharding import shard_documents
 from hourglass.llm.token_counts import token_counts as count_tokens
 from hourglass.llm.toxicity import score_toxicity, train_toxicity
@@ -50,3 +52,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw two segmentations of every document and decode them again.
+
+    Gives each segmentation's length, scores and checksum, and whether its tokens restore the text.
+    """
+    drawn = sample_segmentations(read_table(spark, folder, "documents"))
+    drawn = drawn.withColumns({"n_tokens": F.size("ids"), "ids_hash": F.xxhash64("ids")})
+    return decode_tokens(drawn).withColumn("restored", F.crc32("text") == F.col("text_crc32")).drop("text", "text_crc32")
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the secrets in all documents; their values are given as checksums only."""
+    found = scan_secrets(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"),
+                        "occurrences", "probability")

@@ -46,20 +46,17 @@ FOLDED_CODES = BYTE_CODES.copy()
 FOLDED_CODES[65:91] = BYTE_CODES[97:123]
 
 
-class _Powers:
-    """Powers of the hash base and their inverses, grown to the longest block seen."""
+_powers = [np.ones(1, dtype=np.uint64)] * 2
 
-    up = np.ones(1, dtype=np.uint64)
-    down = np.ones(1, dtype=np.uint64)
 
-    @classmethod
-    def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            up = np.full(n, _BASE, dtype=np.uint64)
-            down = np.full(n, _BASE_INVERSE, dtype=np.uint64)
-            up[0] = down[0] = 1
-            cls.up, cls.down = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-        return cls.up[:n], cls.down[:n]
+def powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse, kept for the longest block seen."""
+    if len(_powers[0]) < n:
+        for k, base in enumerate((_BASE, _BASE_INVERSE)):
+            factors = np.full(n, base, dtype=np.uint64)
+            factors[0] = 1
+            _powers[k] = np.cumprod(factors, dtype=np.uint64)
+    return [p[:n] for p in _powers]
 
 
 class Words(NamedTuple):
@@ -97,7 +94,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """64-bit hashes of byte spans of a buffer (polynomial, from running sums)."""
-    up, down = _Powers.of(len(data) + 1)
+    up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
     return mix64((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
