@@ -71,7 +71,7 @@ def similarity_sketches(text: np.ndarray, hashes: np.ndarray, n: int, bins: int
             break
         value = words.mix64(hashes + np.uint64(turn * _STEP & 0xFFFFFFFFFFFFFFFF))
         place = (value % np.uint64(bins)).astype(np.int64) if turn < bins else turn - bins
-        np.minimum.at(flat, text * bins + place, value >> np.uint64(10) | np.uint64(turn << 54))
+        np.minimum.at(flat, text * bins + place, value >> np.uint64(12) | np.uint64(turn) << np.uint64(52))
         held = np.unique(text)
         unfilled = np.zeros(n, dtype=bool)
         unfilled[held] = (sketch[held] == _UNSET).any(axis=1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm.decontamination import benchmark_matches
+from hourglass.llm.language_id import identify_languages, train_languages
 from hourglass.llm.near_duplicates import near_duplicates as group_near_duplicates
 from hourglass.llm.quality_rules import apply_policy, quality_ledger, rule_mask
 from hourglass.llm.secret_scan import scan_secrets
@@ -69,3 +70,11 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     found = scan_secrets(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"),
                         "occurrences", "probability")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of all documents, learning from two thirds of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    named = identify_languages(docs, train_languages(docs.where(~held_out)))
+    return named.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "switches")

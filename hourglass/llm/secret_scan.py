@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hourglass.llm.frames import cut, small_side
 
 #: Characters of keys, and the least length of a candidate.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.\-])[A-Za-z0-9_+/=.\-]{16,}+"
+CANDIDATE = r"(?<![A-Za-z0-9_+/.\-])[A-Za-z0-9_+/.\-]{16,}+={0,2}"
 #: Characters of context kept on either side.
 CONTEXT = 48
 #: Occurrences from which a word of the corpus counts as known.
@@ -100,11 +100,11 @@ def label_findings(findings: DataFrame) -> DataFrame:
     """Label the clear cases: 1 for a secret, 0 for a harmless string; others are left out.
 
     Secrets have a well-known format, or are assigned to a name that announces a secret and mix
-    letters with digits. Harmless are strings without digits, paths, and what a word announces as harmless.
+    letters with digits. Harmless are strings of letters or of digits alone, paths, and what a word announces as harmless.
     """
     secret = F.col("value").rlike(f"^(?:{KEY_PREFIXES})") & (F.col("digits") > 0)
     secret |= (F.col("assigned") == 1) & (F.col("near_secret") == 1) & (F.col("digits") > 0.05)
-    harmless = (F.col("digits") == 0) | (F.col("in_path") == 1) | (F.col("near_harmless") == 1)
+    harmless = (F.col("digits") == 0) | ~F.col("value").rlike("[A-Za-z]") | (F.col("in_path") == 1) | (F.col("near_harmless") == 1)
     label = F.when(secret, 1.0).when(harmless, 0.0)
     return findings.withColumn("label", label).where("label IS NOT NULL")
 

@@ -152,7 +152,10 @@ def _learn_lexicon(labelled: DataFrame) -> list[tuple[int, float]]:
                 label = toxic[first + pairs[:, 0].astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(pairs[:, 1].view(np.int64))], names=["label", "word"])
 
+    listed = {int(h): INSULT_ODDS for h in _listed(INSULTS).view(np.int64)}
     totals = labelled.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
+    if not (totals[0] and totals[1]):
+        return list(listed.items())
     seen = labelled.select("label", "text").mapInArrow(distinct, "label double, word bigint")
     counts = seen.groupBy("word").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
     odds = F.log((F.col("t") + 0.5) / (totals[0] + 1.0)) - F.log((F.col("c") + 0.5) / (totals[1] + 1.0))
@@ -161,7 +164,6 @@ def _learn_lexicon(labelled: DataFrame) -> list[tuple[int, float]]:
     counts = counts.withColumn("odds", odds).withColumn("deviation", (F.col("t") - expected) / F.sqrt(expected * (1 - share)))
     counts = counts.where((F.col("t") >= LEXICON_TEXTS) & (F.col("deviation") >= LEXICON_DEVIATIONS))
     chosen = counts.orderBy(F.desc("deviation"), "word").limit(LEXICON_WORDS).collect()
-    listed = {int(h): INSULT_ODDS for h in _listed(INSULTS).view(np.int64)}
     return list((listed | {r["word"]: r["odds"] for r in chosen}).items())
 
 
