@@ -148,12 +148,14 @@ def fit_field(texts: pa.Array, languages: list[str], seed: int = 7) -> LanguageM
 
 
 def train_languages(docs: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit a model on rows with ``text`` and ``lang``, at most ``texts`` of them, chosen by a hash of the text.
+    """Fit a model on rows with ``text`` and ``lang``, at most ``texts`` different ones, chosen by their hash.
 
     Rows with a null in either are ignored.
     """
-    known = docs.select("text", "lang").dropna()
-    rows = known.orderBy(F.xxhash64("text"), "lang").limit(texts).collect()
+    known = docs.select("text", "lang").dropna().withColumn("h", F.xxhash64("text", "lang"))
+    # The hashes alone decide which texts come to the driver.
+    last = known.select("h").distinct().orderBy("h").limit(texts).agg(F.max("h")).first()[0]
+    rows = known.where(F.col("h") <= last).dropDuplicates(["h"]).orderBy("h").collect() if last is not None else []
     return fit_field(pa.array([r["text"] for r in rows], pa.string()), [r["lang"] for r in rows])
 
 
