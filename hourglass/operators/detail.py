@@ -85,7 +85,7 @@ def entry_facts(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, look
     """Entries summed per client, task and ``keys``, with company, activity and activity group.
 
     Columns: client_name, company_id, (with ``by_task``: task_id, activity,
-    activity_group, ag_sort,) the keys, ``m`` (minutes), ``rev`` (revenue,
+    activity_group, ag_sort,) the keys, ``m`` (minutes), ``billable_m`` (those billable), ``rev`` (revenue,
     NULL when no entry is billable and rated) and ``n`` (entries); the values
     summed are those of :func:`timelog_detail`. ``keys`` are entry columns
     (``log_month`` is derived from ``log_date``); ``since`` keeps entries from
@@ -102,27 +102,30 @@ def entry_facts(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, look
         timelogs = on_or_after_month(timelogs, since)
     tl = timelogs.withColumn("log_month", month_start(F.col("log_date"))) if "log_month" in keys else timelogs
     amount = billable_amount(F.col("minutes"), F.col("is_billable"), F.col("billable_rate"))
-    sums = [F.sum("minutes").alias("m"), F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n")]
+    billable = F.when(F.col("is_billable"), F.col("minutes")).alias("billable")
+    sums = [F.sum("minutes").alias("m"), F.sum("billable").alias("billable_m"), F.sum("amount").alias("rev"),
+            F.count(F.lit(1)).alias("n")]
     p = project_dim(projects)
     if not by_task:
-        pre = tl.select("project_id", *keys, "minutes", amount.alias("amount")).groupBy("project_id", *keys).agg(*sums)
+        pre = tl.select("project_id", *keys, "minutes", billable, amount.alias("amount")).groupBy("project_id", *keys).agg(*sums)
         j = pre.join(p, pre["project_id"] == p["p_project_id"], "left")
         return j.groupBy(F.col("p_client_name").alias("client_name"), F.col("p_company_id").alias("company_id"),
-                         *keys).agg(F.sum("m").alias("m"), F.sum("rev").alias("rev"), F.sum("n").alias("n"))
+                         *keys).agg(*(F.sum(c).alias(c) for c in ("m", "billable_m", "rev", "n")))
     lk = lookup_dim(lookup)
     t = tasks.select(F.col("task_id").alias("t_task_id"), F.col("activity").alias("t_activity"))
     t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
-    e = tl.select("timelog_id", "project_id", "task_id", *keys, "minutes", amount.alias("amount"))
+    e = tl.select("timelog_id", "project_id", "task_id", *keys, "minutes", billable, amount.alias("amount"))
     j = e.join(p, e["project_id"] == p["p_project_id"], "left")
     j = salted_left_join(j, t, "task_id", "t_task_id", rules.hot_task_ids, ["timelog_id", "minutes"],
                          rules.hot_key_buckets)
     group, ag_sort = activity_group_columns("task_id", "t_activity", "p_company_id", rules)[:2]
     j = j.select(F.col("p_client_name").alias("client_name"), F.col("p_company_id").alias("company_id"), "task_id",
-                 F.col("t_activity").alias("activity"), group, ag_sort, *keys, "minutes", "amount")
+                 F.col("t_activity").alias("activity"), group, ag_sort, *keys, "minutes", "billable", "amount")
     return j.groupBy("client_name", "company_id", "task_id", "activity", "activity_group", "ag_sort", *keys).agg(*sums)
 
 
 def facts_from_detail(detail: DataFrame, keys: tuple[str, ...] = ("log_month",)) -> DataFrame:
     """The same summed facts as :func:`entry_facts`, from an already built (or published) detail."""
     return detail.groupBy("client_name", "company_id", "task_id", "activity", "activity_group", *keys).agg(
-        F.sum("minutes").alias("m"), F.sum("billable_amount").alias("rev"), F.count(F.lit(1)).alias("n"))
+        F.sum("minutes").alias("m"), F.sum(F.when(F.col("is_billable"), F.col("minutes"))).alias("billable_m"),
+        F.sum("billable_amount").alias("rev"), F.count(F.lit(1)).alias("n"))

@@ -67,9 +67,11 @@ def names_by_id(items: DataFrame, prefix: str) -> DataFrame:
                       F.col("name").alias(f"{prefix}_name"))
 
 
-def current_budget(budget_items: DataFrame) -> DataFrame:
+def current_budget(budget_items: DataFrame, per_batch: bool = False) -> DataFrame:
     """One current budget per project: ACTIVE first, then the latest start text, then first arrival.
 
+    With ``per_batch`` each landed batch has its own choice, for loads that join within a batch.
+
     Items with no project reference drop out. Amounts are cents converted to
     dollars; a TIME budget keeps its type but has NULL amounts.
     """
@@ -79,7 +81,7 @@ def current_budget(budget_items: DataFrame) -> DataFrame:
         g("$.startDate").alias("start_date_text"),
         cents("$.capacity").alias("cap"), cents("$.capacityUsed").alias("used"), *ARRIVAL,
     ).filter(F.col("project_id").isNotNull())
-    w = Window.partitionBy("batch_id", "project_id").orderBy(
+    w = Window.partitionBy(*["batch_id"] * per_batch, "project_id").orderBy(
         F.coalesce(F.col("status") == "ACTIVE", F.lit(False)).desc(),
         F.coalesce(F.col("start_date_text"), F.lit("")).desc(),
         *[F.col(c).asc() for c in ARRIVAL],
@@ -128,7 +130,7 @@ def normalize_projects(project_items: DataFrame, category_items: DataFrame, comp
     )
     cats = names_by_id(category_items, "c")
     cos = names_by_id(company_items, "k")
-    bud = current_budget(budget_items)
+    bud = current_budget(budget_items, per_batch=True)
     bud = bud.select(*[F.col(c).alias(f"b_{c}") for c in bud.columns])
     j = (p.join(cats, (p["category_id"] == cats["c_id"]) & (p["batch_id"] == cats["c_batch_id"]), "left")
          .join(cos, (p["company_id"] == cos["k_id"]) & (p["batch_id"] == cos["k_batch_id"]), "left")
@@ -346,7 +348,10 @@ def archive_date(archived_at: Column) -> Column:
 
 
 def task_scope(projects: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Which projects' tasks load: archived on or after the cutoff, or never archived and active."""
+    """Which projects' tasks load: archived on or after the cutoff, or never archived and active.
+
+    Of several copies of a project the last arrival decides, or the latest update where arrival is not known.
+    """
     d = archive_date(F.col("archived_at"))
     status = F.lower(strip_ws(F.col("status")))
     active = F.coalesce(status.isin(*rules.active_statuses), F.lit(False))
@@ -354,9 +359,10 @@ def task_scope(projects: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     bucket = (F.when(d.isNotNull() & (d >= cutoff), "archived_after_cutoff")
               .when(d.isNotNull(), "archived_before_cutoff")
               .when(active, "never_archived_active").otherwise("never_archived_other"))
-    p = projects.select("project_id", bucket.alias("bucket"), status.alias("status_norm"))
-    p = p.withColumn("in_scope", F.col("bucket").isin("archived_after_cutoff", "never_archived_active"))
-    return p.groupBy("project_id").agg(F.min("bucket").alias("bucket"), F.max("in_scope").alias("in_scope"))
+    order = [F.col(c) for c in (*ARRIVAL, "updated_at") if c in projects.columns]
+    p = projects.select("project_id", bucket.alias("bucket"), F.struct(*order, bucket).alias("order"))
+    p = p.groupBy("project_id").agg(F.max_by("bucket", "order").alias("bucket"))
+    return p.withColumn("in_scope", F.col("bucket").isin("archived_after_cutoff", "never_archived_active"))
 
 
 def task_scope_counts(projects: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

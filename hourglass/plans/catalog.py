@@ -11,11 +11,14 @@ next sync finds it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.operators import audits, clients, detail, enrich, exceptions, history, normalize, reports
+from hourglass.operators import (
+    audits, clients, detail, effort, enrich, exceptions, history, load_checks, normalize, reports,
+)
 from hourglass.plans.jobs import Extract, sync_window
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import new_run_dir, require_utc
@@ -93,7 +96,8 @@ def budget_attainment(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_activity_analysis(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return clients.client_activity_analysis(i.facts(since=i.rules.history_floor), i.client_month(),
+    start, _ = clients.analysis_window(i.as_of, i.rules)
+    return clients.client_activity_analysis(i.facts(since=start), i.client_month(),
                                             i.lookup, i.as_of, i.rules)
 
 
@@ -101,6 +105,25 @@ def group_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     return clients.group_revenue_share(client_activity_analysis(spark, folder))
 
 
+# ---------------------------------------------------------------- where time went
+
+def entry_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return effort.entry_audit_trail(w.timelogs, w.projects, w.tasks, w.users)
+
+
+def out_of_scope_work(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    w = i.wh
+    return effort.out_of_scope_work(detail.timelog_detail(
+        w.timelogs, w.projects, w.tasks, w.users, i.lookup, i.rules, extra=("is_oosoob",)))
+
+
+def close_effort_spread(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return effort.close_effort_spread(i.detail(), i.wh.tasks)
+
+
 # ---------------------------------------------------------------- shared joins
 
 def task_assignee_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,6 +372,32 @@ def scope_and_dedupe_tasks(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("task_id", "project_id", "activity", "is_deleted", "updated_at")
 
 
+def _batches(spark: SparkSession, folder: str) -> list[Extract]:
+    """The landed extracts of a folder, each by itself; there are few, one per landing not yet loaded."""
+    pages, clock = read_table(spark, folder, "raw_pages"), report_clock(spark, folder)
+    ids = [r[0] for r in pages.select("batch_id").distinct().orderBy("batch_id").collect()]
+    return [Extract(pages.filter(F.col("batch_id") == b), clock) for b in ids]
+
+
+def task_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every task item of each landed extract: written, or why not."""
+    require_utc(spark)
+    found = []
+    for extract in _batches(spark, folder):
+        scope = normalize.task_scope(extract.projects())
+        normalize.require_scope(scope)
+        found.append(load_checks.task_load_summary(extract.tasks(), scope))
+    return reduce(DataFrame.unionByName, found)
+
+
+def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the columns that must carry a value do, in what a load of the landed pages would write."""
+    lt = Landing(spark, folder)
+    kept, _ = normalize.scope_and_dedupe_tasks(lt.tasks(), lt.scope())
+    return load_checks.required_columns_check(
+        {"projects": lt.projects(), "tasks": kept, "users": lt.users(), "timelogs": lt.timelogs()})
+
+
 def explain_scope(spark: SparkSession, folder: str) -> DataFrame:
     lt = Landing(spark, folder)
     deleted = (F.coalesce(normalize.g("$.status") == "deleted", F.lit(False))

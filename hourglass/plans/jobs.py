@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import audits, clients, detail, exceptions, normalize, reports
+from hourglass.operators.load_checks import required_columns_check, task_load_summary
 from hourglass.plans.sinks import load_lookup, months_between, read_if_exists, replace_table, replace_window, stage
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import remove_own_folders, require_utc
@@ -127,6 +128,9 @@ def pre_replace_audits(spark: SparkSession, warehouse: str, stored: DataFrame, i
                        projects: DataFrame | None = None) -> dict:
     """Run the removed-entry and tag reconciliation audits of a window before it is replaced.
 
+    ``incoming`` is the whole extract, so that an entry moved to another date does not count as
+    removed. The source counts tagged entries over its own reload window only; for any other
+    window its count is left out and the reconciliation says 'unknown'.
     ``projects`` gives archive status (default: the stored projects). Their
     small results are written under the warehouse, in a folder per window
     start month, and the removed-entry summary is returned.
@@ -143,8 +147,7 @@ def pre_replace_audits(spark: SparkSession, warehouse: str, stored: DataFrame, i
 
 
 def _message(e: Exception) -> str:
-    text = str(e).splitlines()[0] if str(e) else ""
-    return f"{type(e).__name__}: {text[:500]}"
+    return f"{type(e).__name__}: {e}"
 
 
 def _run(stage_name: str, fn) -> tuple:
@@ -212,7 +215,9 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
         def load_tasks():
             scope = normalize.task_scope(projects, rules)
             normalize.require_scope(scope)
-            kept, _ = normalize.scope_and_dedupe_tasks(ex.tasks(), scope)
+            tasks = stage(spark, ex.tasks(), "task-items", made=made)[1]
+            task_load_summary(tasks, scope).write.mode("overwrite").parquet(table_path(warehouse, "audit_task_load"))
+            kept, _ = normalize.scope_and_dedupe_tasks(tasks, scope)
             return _written(replace_table(spark, kept.select(*normalize.TASK_COLUMNS), warehouse, "tasks",
                                           allow_shrink, rules, made=made))
 
@@ -229,11 +234,16 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
                              made=made)[1]
             stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
             if stored is not None:
-                pre_replace_audits(spark, warehouse, stored, incoming, pages, start, end, rules, projects)
+                try:
+                    pre_replace_audits(spark, warehouse, stored, incoming, pages, start, end, rules, projects)
+                except Exception as e:  # an audit only reports; the load goes on without it
+                    notes.append(f"audits before the reload not known: {_message(e)}")
             return _written(replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, start, end,
                                            staged=True))
 
-        result["timelogs"] = _run("timelogs", go)
+        notes: list[str] = []
+        row = _run("timelogs", go)
+        result["timelogs"] = (*row[:3], "; ".join([*notes, *([row[3]] if row[3] else [])]) or None)
 
     work = [load_projects_and_tasks]
     if "users" in stages:
@@ -254,8 +264,16 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
         return (spark.read.parquet(table_path(warehouse, "audit_unresolved_users")).count()
                 + spark.read.parquet(table_path(warehouse, "audit_join_coverage")).count())
 
+    def about_to_write() -> dict[str, DataFrame]:
+        return {"projects": ex.projects(), "tasks": ex.tasks(), "users": ex.users(), "timelogs": ex.timelogs()}
+
     if "audit" in stages:
         result["audit"] = _run("audit", audit)
+        try:
+            required_columns_check(about_to_write()).write.mode("overwrite").parquet(
+                table_path(warehouse, "audit_required_columns"))
+        except Exception as e:  # findings warn and never stop a load
+            result["audit"] = (*result["audit"][:3], f"required columns not checked: {_message(e)}")
     remove_own_folders(spark, made)
     out = [result.get(s_, (s_, "skipped", None, "not run")) for s_ in SYNC_STAGES]
     return spark.createDataFrame(out, STAGE_SCHEMA)
@@ -289,6 +307,7 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
     ex = Extract(pages, as_of, rules, staged=True, made=made)
     incoming_all = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs",
                          made=made)[1]
+    uncounted = pages.filter(F.col("extract") != "oosoob")
     out = []
     for m in wanted:
         end = _add_months(m, 1)
@@ -297,7 +316,8 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
         stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
         removed = 0
         if stored is not None:
-            removed = pre_replace_audits(spark, warehouse, stored, incoming, pages, m, end, rules)["removed"]
+            covered = pages if (m, end) == sync_window(as_of, rules) else uncounted
+            removed = pre_replace_audits(spark, warehouse, stored, incoming_all, covered, m, end, rules)["removed"]
         st = replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, m, end, staged=True).first()
         status = "ok" if st["status"] in ("written", "noop") else "refused"
         out.append((f"{m.year:04d}-{m.month:02d}", status, st["rows_deleted"], st["rows_inserted"] if status == "ok" else 0,

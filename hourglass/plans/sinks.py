@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 
 from hourglass.functions import before_month, on_or_after_month
 from hourglass.rules import DEFAULT_RULES, Rules
-from hourglass.session import new_run_dir
+from hourglass.session import new_run_dir, remove_own_folders
 from hourglass.sources.lookup import LOOKUP_COLUMNS, typed_lookup
 from hourglass.sources.warehouse import table_path
 
@@ -106,6 +106,17 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, F.date_format(F.col("log_date"), "yyyy-MM"))
 
 
+def partition_by_month(spark: SparkSession, stored: DataFrame, target: str, table: str,
+                       made: list[str] | None = None) -> None:
+    """Store a flat table partitioned by month, with all its rows.
+
+    Month folders inside a flat table would hide its other files from every reader, so this
+    comes before the first reload of a window.
+    """
+    _, copy = stage(spark, with_month(stored), table, (MONTH_COLUMN,), made)
+    copy.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH_COLUMN).parquet(target)
+
+
 def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, start: dt.date, end: dt.date,
                    table: str = "timelogs", staged: bool = False, made: list[str] | None = None) -> DataFrame:
     """Replace stored entries with ``start <= log_date < end`` by the incoming entries of that window.
@@ -113,7 +124,8 @@ def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, sta
     Incoming rows outside the window are counted, not written. Empty incoming
     over a populated window is refused; over an empty window it is a no-op.
     Only the window's month partitions are rewritten; a window month with no
-    incoming rows is rewritten empty. Whole months only: ``start`` and
+    incoming rows is rewritten empty. A table stored without months is
+    partitioned first, which keeps all its rows. Whole months only: ``start`` and
     ``end`` must be first days of months. ``staged`` says ``incoming``
     already reads a staged copy of this run.
     """
@@ -139,15 +151,14 @@ def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, sta
     if counts["rows_inserted"] == 0:
         status = "refused" if rows_deleted > 0 else "noop"
         return _status_row(spark, WINDOW_SCHEMA, (status, *base))
+    if stored is not None and MONTH_COLUMN not in stored.columns:
+        partition_by_month(spark, stored, target, table, made)
     inside = staged.filter(in_win)
-    schema = inside.drop(MONTH_COLUMN).schema
-    for m in months_between(start, end):
-        label = month_label(m)
-        rows = inside.filter(F.col(MONTH_COLUMN) == label).drop(MONTH_COLUMN)
-        part = f"{target}/{MONTH_COLUMN}={label}"
-        if rows.isEmpty():
-            rows = spark.createDataFrame([], schema)
-        rows.write.mode("overwrite").parquet(part)
+    filled = {r[0] for r in inside.select(MONTH_COLUMN).distinct().collect()}
+    inside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(target)
+    nothing = spark.createDataFrame([], inside.drop(MONTH_COLUMN).schema)
+    for label in {month_label(m) for m in months_between(start, end)} - filled:
+        nothing.write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={label}")
     return _status_row(spark, WINDOW_SCHEMA, ("written", *base))
 
 
@@ -155,7 +166,8 @@ def evolve_schema(spark: SparkSession, warehouse: str, table: str, target_schema
                   required: tuple[str, ...] = ()) -> tuple[str, DataFrame]:
     """Bring a stored table up to ``target_schema`` by appending missing columns.
 
-    Missing columns read NULL, or an empty array for array columns. A new
+    Missing columns read NULL, or an empty array for array columns. A table
+    partitioned by month stays so. A new
     column listed in ``required``, a changed type or a dropped column is
     refused and leaves the table unchanged. A missing table is created empty.
     Returns the status ('created', 'evolved', 'unchanged' or 'refused: ...')
@@ -166,7 +178,8 @@ def evolve_schema(spark: SparkSession, warehouse: str, table: str, target_schema
     if stored is None:
         spark.createDataFrame([], target_schema).write.mode("errorifexists").parquet(path)
         return "created", spark.read.parquet(path)
-    have = {f.name: f.dataType for f in stored.schema.fields}
+    months = MONTH_COLUMN in stored.columns and MONTH_COLUMN not in target_schema.names
+    have = {f.name: f.dataType for f in stored.schema.fields if not (months and f.name == MONTH_COLUMN)}
     want = {f.name: f.dataType for f in target_schema.fields}
     dropped = [n for n in have if n not in want]
     changed = [n for n in have if n in want and have[n] != want[n]]
@@ -187,9 +200,12 @@ def evolve_schema(spark: SparkSession, warehouse: str, table: str, target_schema
             cols.append(F.array().cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    _, staged = stage(spark, stored.select(*cols), table)
-    staged.write.mode("overwrite").parquet(path)
-    return "evolved", spark.read.parquet(path)
+    by = (MONTH_COLUMN,) if months else ()
+    made: list[str] = []
+    _, staged = stage(spark, stored.select(*cols, *by), table, by, made)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
+    remove_own_folders(spark, made)
+    return "evolved", spark.read.parquet(path).select(*target_schema.names)
 
 
 def load_lookup(spark: SparkSession, cells: DataFrame, warehouse: str, table: str = "activity_lookup",

@@ -18,8 +18,13 @@ ARRIVAL = ("batch_id", "page", "file_path", "position")
 
 
 def envelope(body: Column) -> Column:
-    """The page body as member name → raw JSON text; NULL when the body is not valid JSON."""
-    return F.from_json(body, "map<string,string>")
+    """The page body as member name → raw JSON text; NULL when the body is not one valid JSON object.
+
+    A JSON reader stops at the end of the first value, so the body is also read as the only
+    element of an array, which fails when anything follows it.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})) == 1
+    return F.when(alone, F.from_json(body, "map<string,string>"))
 
 
 def json_array_texts(text: Column) -> Column:
@@ -31,19 +36,6 @@ def is_json_array(text: Column) -> Column:
     return F.substring(F.ltrim(text), 1, 1) == "["
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread pages over the session's cores when the scan yields fewer partitions.
-
-    A landing folder of many files already splits into many tasks; a few
-    large files can arrive as one partition, which would parse every page
-    in one task. The shuffle moves page bodies only, never the warehouse.
-    """
-    n = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < n:
-        return pages.repartition(n)
-    return pages
-
-
 def read_landed_items(raw_pages: DataFrame, entity: str | None, extract: str | None = "full") -> DataFrame:
     """One row per element of the entity's item array per page, repeats across pages kept.
 
@@ -58,7 +50,6 @@ def read_landed_items(raw_pages: DataFrame, entity: str | None, extract: str | N
         pages = pages.filter(F.col("entity") == entity)
     if extract is not None:
         pages = pages.filter(F.col("extract") == extract)
-    pages = spread_pages(pages)
     members = pages.select("file_path", "batch_id", "entity", "extract", "page", "landed_at",
                            F.explode(envelope(F.col("body"))).alias("member", "text"))
     arrays = members.filter(F.lower(F.col("member")) == F.lower(F.col("entity")))

@@ -16,7 +16,7 @@ def test_over_budget_by_month_equals_one_month_attainment(spark, data_dir):
     months = catalog.Inputs(spark, folder).client_month()
     from hourglass.operators import clients
 
-    for (client, month), (revenue, budget, attainment) in list(by_month.items())[:5]:
+    for (client, month), (revenue, budget, attainment) in by_month.items():
         one = clients.budget_attainment(months.filter(months.client_name == client), month, month).first()
         assert (one.revenue, one.budget, one.attainment) == (revenue, budget, attainment)
 
