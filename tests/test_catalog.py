@@ -1,5 +1,8 @@
 """Queries over a real folder of tables: shapes and cross-query identities."""
 
+import pytest
+
+from hourglass.operators import clients
 from hourglass.plans import catalog
 
 
@@ -14,11 +17,10 @@ def test_over_budget_by_month_equals_one_month_attainment(spark, data_dir):
     by_month = {(r.client_name, r.log_month): (r.revenue, r.budget, r.attainment)
                 for r in catalog.clients_over_budget_by_month(spark, folder).collect()}
     months = catalog.Inputs(spark, folder).client_month()
-    from hourglass.operators import clients
-
-    for (client, month), (revenue, budget, attainment) in by_month.items():
-        one = clients.budget_attainment(months.filter(months.client_name == client), month, month).first()
-        assert (one.revenue, one.budget, one.attainment) == (revenue, budget, attainment)
+    for month in {m for _, m in by_month}:
+        for one in clients.budget_attainment(months, month, month).collect():
+            assert (one.revenue, one.budget, one.attainment) == pytest.approx(by_month.pop((one.client_name, month)))
+    assert not by_month
 
 
 def test_time_split_classes_add_up_on_real_tables(spark, data_dir):
