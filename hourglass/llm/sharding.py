@@ -23,11 +23,10 @@ RANGES, RANGE_ROWS, SAMPLES = 512, 1_000_000, 16
 ORDER = ("text_hash", "doc_id", "tie")
 
 
-def _sample(rows: DataFrame, n: int, seed: int) -> list[Row]:
-    """``n`` keys drawn in proportion to size, without replacement, in order."""
-    chance = (F.pmod(F.xxhash64(*ORDER, F.lit(seed)), F.lit(1 << 52)) + 1) / F.lit(float(1 << 52))
-    drawn = rows.orderBy(-F.log(chance) / F.col("size"), *ORDER).limit(n).select(*ORDER, "size")
-    return sorted(drawn.collect(), key=lambda r: tuple(r[:3]))
+def _sample(rows: DataFrame, n: int, total: int, seed: int) -> list[Row]:
+    """About ``n`` keys in order, each row drawn with a chance in proportion to its size among ``total`` bytes."""
+    chance = F.pmod(F.xxhash64(*ORDER, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return sorted(rows.where(chance * F.lit(float(total)) < F.lit(float(n)) * F.col("size")).select(*ORDER).collect())
 
 
 def _range_of(splitters: list[tuple[int, int, int]]) -> Column:
@@ -72,7 +71,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = RANGES) -> D
     n, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     ranges = max(ranges, n // RANGE_ROWS)
 
-    splitters, seed = _quantiles(_sample(rows, SAMPLES * ranges, 0), ranges), 0
+    splitters, seed = _quantiles(_sample(rows, SAMPLES * ranges, total, 0), ranges), 0
     while True:
         cuts = sorted(splitters)
         ranged = rows.withColumn("range", _range_of(cuts))
@@ -81,7 +80,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = RANGES) -> D
         if not overfull:
             break
         seed += 1
-        again = _sample(ranged.where(F.col("range").isin(list(overfull))), SAMPLES * ranges, seed)
+        crowded = ranged.where(F.col("range").isin(list(overfull)))
+        again = _sample(crowded, SAMPLES * ranges, sum(overfull.values()), seed)
         for k, size in overfull.items():
             low, high = cuts[k - 1] if k else None, cuts[k] if k < len(cuts) else None
             inside = [r for r in again if (low is None or tuple(r[:3]) > low) and (high is None or tuple(r[:3]) < high)]
