@@ -173,7 +173,7 @@ def test_token_counts_of_odd_rows(spark):
 
 
 def test_sampled_segmentations_are_distinct_and_follow_their_probabilities():
-    vocab, model, n = segmentation.vocabulary(MODEL), tokenizers.load(MODEL), 8000
+    lattice, model, n = segmentation.Lattices(segmentation.vocabulary(MODEL)), tokenizers.load(MODEL), 8000
 
     def ways(rest):
         if not rest:
@@ -183,13 +183,13 @@ def test_sampled_segmentations_are_distinct_and_follow_their_probabilities():
                 yield from ((piece, *more) for more in ways(rest[k:]))
 
     every = list(ways("▁the▁on"))
-    weight = np.exp([sum(vocab.scores[i] for i in way) for way in every])
+    weight = np.exp([sum(lattice.vocab.scores[i] for i in way) for way in every])
     chance = dict(zip(every, weight / weight.sum(), strict=True))
     keys = words.mix64(np.arange(n, dtype=np.uint64))
-    lattice, found, threshold = segmentation.sample_block(vocab, ["the on"] * n, keys, 3)
+    found, threshold = segmentation.sample_block(lattice, ["the on"] * n, keys, 3)
     drawn = []
     for s in found:
-        ids, text = segmentation.piece_ids(vocab, lattice, s.choices)
+        ids, text = segmentation.piece_ids(lattice, s.choices)
         drawn.append([tuple(part.tolist()) for part in np.split(ids, np.searchsorted(text, np.arange(1, n)))])
         assert all(abs(math.log(chance[way]) - log) < 1e-4 for way, log in zip(drawn[-1], s.log_prob, strict=True))
     assert all(len(set(ways)) == 3 for ways in zip(*drawn, strict=True))
@@ -200,6 +200,19 @@ def test_sampled_segmentations_are_distinct_and_follow_their_probabilities():
         assert abs(first[way] / n - chance[way]) < 0.02 and abs(second[way] / n - after) < 0.02
 
 
+def test_segmentations_do_not_depend_on_the_blocks_before(monkeypatch):
+    monkeypatch.setattr(segmentation, "KEPT_NODES", 400)
+    rng = random.Random(8)
+    blocks = [[sentence(rng, rng.randint(1, 40)) for _ in range(5)] + ["", "日本 internationalisation"] for _ in range(12)]
+    used, keys = segmentation.Lattices(segmentation.vocabulary(MODEL)), words.mix64(np.arange(7, dtype=np.uint64))
+    for texts in blocks:
+        fresh = segmentation.Lattices(used.vocab)
+        for a, b in zip(*(segmentation.sample_block(x, texts, keys, 2)[0] for x in (used, fresh)), strict=True):
+            assert np.array_equal(segmentation.piece_ids(used, a.choices)[0], segmentation.piece_ids(fresh, b.choices)[0])
+            assert np.array_equal(a.log_prob, b.log_prob)
+    assert 0 < used.kept <= 400
+
+
 def test_segmentations_decode_to_the_text_and_do_not_depend_on_partitions(spark):
     texts = ["plain words here", "x\ny é 日本 😀  z", "", None, "a", "tab\tand  spaces  ", sentence(random.Random(2), 300)]
     drawn = segmentation.sample_segmentations(frame(spark, texts).repartition(5), samples=3)
