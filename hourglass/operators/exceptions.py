@@ -8,6 +8,7 @@ project is not stored drop out.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,8 +130,8 @@ def billable_time_internal_projects(timelogs: DataFrame, projects: DataFrame, ta
 
 
 def long_time_entries(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame,
-                      users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Entries over the long-entry threshold in stored hours, except on the leave task."""
+                      users: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple = ()) -> DataFrame:
+    """Entries over the long-entry threshold in stored hours, except on the leave task; ``extra`` adds columns."""
     e = timelogs.filter((F.col("hours") > rules.long_entry_hours)
                         & (F.col("task_id").isNull() | ~F.col("task_id").isin(*rules.leave_task_ids)))
     j = _entries_with_context(e, projects, tasks, users)
@@ -138,7 +139,7 @@ def long_time_entries(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame
         "timelog_id", "log_date", "user_id", F.col("w_full_name").alias("user_full_name"),
         F.col("p_project_id").alias("project_id"), F.col("p_project_name").alias("project_name"),
         F.col("p_category_name").alias("category_name"), F.col("p_client_name").alias("client_name"),
-        "task_id", F.col("t_task_name").alias("task_name"), "minutes", "hours",
+        "task_id", F.col("t_task_name").alias("task_name"), "minutes", "hours", *extra,
     )
 
 
@@ -149,11 +150,11 @@ def prior_quarter_start(today: dt.date) -> dt.date:
 
 
 def time_without_task(timelogs: DataFrame, projects: DataFrame, users: DataFrame,
-                      as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+                      as_of: dt.datetime, rules: Rules = DEFAULT_RULES, extra: tuple = ()) -> DataFrame:
     """Entries with no task from the start of the prior quarter on, labelled by quarter.
 
     No upper bound: future-dated entries are listed too. The same rows and
-    values as the detail restricted to entries without a task.
+    values as the detail restricted to entries without a task. ``extra`` adds columns.
     """
     today = local_date(as_of, rules.report_zone)
     current_q = dt.date(today.year, (today.month - 1) // 3 * 3 + 1, 1)
@@ -170,13 +171,47 @@ def time_without_task(timelogs: DataFrame, projects: DataFrame, users: DataFrame
         F.concat(F.year("log_date").cast("string"), F.lit("-Q"), F.quarter("log_date").cast("string"))
         .alias("quarter_label"),
         F.when(F.col("log_date") >= F.lit(current_q), "Current QTD").otherwise("Prior quarter").alias("period"),
+        *extra,
     )
 
 
+def exception_worklist(tasks: DataFrame, projects: DataFrame, users: DataFrame, timelogs: DataFrame,
+                       as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The findings of all seven reports counted per rule and project, with the project's client and owner.
+
+    Projects go by the id on the task or entry, stored or not; findings without one form one group.
+    ``hours`` is the time of the found entries, NULL for rules about tasks.
+    """
+    as_stored = (F.col("project_id").alias("stored_project_id"),)
+    by_task, one = (tasks, projects, users, timelogs), F.lit(1).cast("bigint")
+    about_tasks = {
+        "missing_activity_with_time": (missing_activity_with_time(*by_task, rules), one),
+        "missing_activity_no_time": (missing_activity_no_time(*by_task, rules), F.col("task_count")),
+        "missing_estimate": (missing_estimate(*by_task, rules), one),
+        "recurring_compliance": (recurring_compliance(*by_task, rules), one),
+    }
+    about_entries = {
+        "billable_time_internal": billable_time_internal_projects(timelogs, projects, tasks, users, rules).withColumn(
+            "stored_project_id", F.col("project_id")),
+        "long_time_entries": long_time_entries(timelogs, projects, tasks, users, rules, as_stored),
+        "time_without_task": time_without_task(timelogs, projects, users, as_of, rules, as_stored),
+    }
+    found = [report.select(F.lit(rule).alias("rule"), "project_id", count.alias("n"), F.lit(None).cast("bigint").alias("minutes"))
+             for rule, (report, count) in about_tasks.items()]
+    found += [report.select(F.lit(rule).alias("rule"), F.col("stored_project_id").alias("project_id"), one.alias("n"), "minutes")
+              for rule, report in about_entries.items()]
+    totals = reduce(DataFrame.unionByName, found).groupBy("rule", "project_id").agg(
+        F.sum("n").alias("findings"), (F.sum("minutes") / 60.0).alias("hours"))
+    p = projects_with_owner(projects, users)
+    return totals.join(p, totals["project_id"] == p["p_project_id"], "left").select(
+        "rule", "project_id", F.col("p_project_name").alias("project_name"), F.col("p_client_name").alias("client_name"),
+        F.col("p_owner_name").alias("owner_name"), "findings", "hours")
+
+
 __all__ = [
     "missing_activity_with_time", "missing_activity_no_time", "missing_estimate",
     "recurring_compliance", "billable_time_internal_projects", "long_time_entries",
-    "time_without_task", "prior_quarter_start",
+    "time_without_task", "prior_quarter_start", "exception_worklist",
 ]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import (
-    audits, clients, detail, effort, enrich, exceptions, history, load_checks, normalize, reports,
+    audits, clients, detail, effort, enrich, exceptions, history, load_checks, normalize, reports, task_tree,
 )
 from hourglass.plans.jobs import Extract, sync_window
 from hourglass.rules import DEFAULT_RULES, Rules
@@ -188,6 +188,12 @@ def exception_time_without_task(spark: SparkSession, folder: str) -> DataFrame:
     return exceptions.time_without_task(i.wh.timelogs, i.wh.projects, i.wh.users, i.as_of, i.rules)
 
 
+def exception_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    w = i.wh
+    return exceptions.exception_worklist(w.tasks, w.projects, w.users, w.timelogs, i.as_of, i.rules)
+
+
 # ---------------------------------------------------------------- people, tasks, projects
 
 def user_minimums(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,6 +237,11 @@ def task_review(spark: SparkSession, folder: str) -> DataFrame:
     return reports.task_review(i.wh.tasks, i.wh.projects, i.wh.timelogs, i.as_of, i.rules)
 
 
+def task_tree_totals(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return task_tree.task_tree_totals(w.tasks, w.timelogs)
+
+
 def project_detail(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     w = i.wh

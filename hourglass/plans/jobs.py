@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import audits, clients, detail, exceptions, normalize, reports
 from hourglass.operators.load_checks import required_columns_check, task_load_summary
-from hourglass.plans.sinks import load_lookup, months_between, read_if_exists, replace_table, replace_window, stage
+from hourglass.plans.sinks import Refused, load_lookup, months_between, read_if_exists, replace_table, replace_window, stage
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import remove_own_folders, require_utc
 from hourglass.sources import landing
@@ -159,10 +159,6 @@ def _run(stage_name: str, fn) -> tuple:
         return (stage_name, "failed", None, _message(e))
 
 
-class Refused(RuntimeError):
-    pass
-
-
 def _written(status: DataFrame) -> int:
     r = status.first()
     if r["status"] not in ("written", "noop"):

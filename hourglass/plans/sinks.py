@@ -26,6 +26,11 @@ from hourglass.sources.lookup import LOOKUP_COLUMNS, typed_lookup
 from hourglass.sources.warehouse import table_path
 
 MONTH_COLUMN = "log_month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a month
+
+
+class Refused(RuntimeError):
+    """A guard kept a write from happening."""
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -117,6 +122,15 @@ def partition_by_month(spark: SparkSession, stored: DataFrame, target: str, tabl
     copy.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH_COLUMN).parquet(target)
 
 
+def overwrite_months(spark: SparkSession, rows: DataFrame, target: str, months: list[str | None]) -> None:
+    """Replace the listed months of a table by ``rows``, which lie in them; a month without rows is left empty."""
+    filled = {r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()}
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(target)
+    nothing = spark.createDataFrame([], rows.drop(MONTH_COLUMN).schema)
+    for label in set(months) - filled:
+        nothing.write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={label or NO_MONTH}")
+
+
 def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, start: dt.date, end: dt.date,
                    table: str = "timelogs", staged: bool = False, made: list[str] | None = None) -> DataFrame:
     """Replace stored entries with ``start <= log_date < end`` by the incoming entries of that window.
@@ -154,11 +168,7 @@ def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, sta
     if stored is not None and MONTH_COLUMN not in stored.columns:
         partition_by_month(spark, stored, target, table, made)
     inside = staged.filter(in_win)
-    filled = {r[0] for r in inside.select(MONTH_COLUMN).distinct().collect()}
-    inside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(target)
-    nothing = spark.createDataFrame([], inside.drop(MONTH_COLUMN).schema)
-    for label in {month_label(m) for m in months_between(start, end)} - filled:
-        nothing.write.mode("overwrite").parquet(f"{target}/{MONTH_COLUMN}={label}")
+    overwrite_months(spark, inside, target, [month_label(m) for m in months_between(start, end)])
     return _status_row(spark, WINDOW_SCHEMA, ("written", *base))
 
 
