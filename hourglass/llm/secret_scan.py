@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.frames import cut, small_side
 
-#: Characters of keys, and the least length of a candidate.
-CANDIDATE = r"(?<![A-Za-z0-9_+/.\-])[A-Za-z0-9_+/.\-]{16,}+={0,2}"
 #: Characters of context kept on either side.
 CONTEXT = 48
+# Groups for the text right before and after a place, whatever stands there.
+_BEFORE, _AFTER = rf"(?<=([\s\S]{{{CONTEXT}}}|^[\s\S]{{0,{CONTEXT - 1}}}))", rf"(?=([\s\S]{{0,{CONTEXT}}}))"
+#: Characters of keys, and the least length of a candidate.
+CANDIDATE = rf"(?<![A-Za-z0-9_+/.\-])(?=[A-Za-z0-9_+/.\-]{{16}}){_BEFORE}([A-Za-z0-9_+/.\-]++={{0,2}}){_AFTER}"
 #: Occurrences from which a word of the corpus counts as known.
 KNOWN_WORD = 5
 #: Most labelled findings that a forest is trained on.
@@ -39,16 +41,16 @@ FEATURES = (
 )
 
 
+def _matches(pattern: str) -> Column:
+    """All matches in ``text`` of a pattern whose groups are the text before, the value and the text after."""
+    groups = [F.regexp_extract_all("text", F.lit(pattern), F.lit(k)).alias(name) for k, name in enumerate(("before", "value", "after"), 1)]
+    return F.arrays_zip(*groups)
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """All candidates: ``doc_id``, ``value`` and the text right ``before`` and ``after`` it."""
+    """All candidates: ``doc_id``, ``value`` and the text right ``before`` and ``after`` it, other candidates included."""
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(CANDIDATE))
-    between = F.split("text", CANDIDATE, -1)
-    sides = F.transform(between, lambda s: F.struct(F.right(s, F.lit(CONTEXT)).alias("b"), F.left(s, F.lit(CONTEXT)).alias("a")))
-    values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
-    rows = docs.select("doc_id", F.explode(F.arrays_zip(values.alias("value"), sides.alias("side"),
-                                                        F.slice(sides, 2, F.size(sides)).alias("next"))).alias("c"))
-    rows = rows.where("c.value IS NOT NULL")
-    return rows.select("doc_id", "c.value", F.col("c.side.b").alias("before"), F.coalesce("c.next.a", F.lit("")).alias("after"))
+    return docs.select("doc_id", F.inline(_matches(CANDIDATE))).select("doc_id", "value", "before", "after")
 
 
 def _word_parts(value: Column) -> Column:

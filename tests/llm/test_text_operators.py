@@ -282,7 +282,18 @@ def test_secrets_are_found_and_redacted_and_harmless_strings_stay(spark):
 def test_candidates_keep_their_own_neighbourhood(spark):
     a, b = "A" * 10 + "1" * 10, "B" * 10 + "2" * 10
     rows = secret_scan.find_candidates(frame(spark, [f"{a} mid {b} end", "none", None])).collect()
-    assert {(r.value, r.before, r.after) for r in rows} == {(a, "", " mid "), (b, " mid ", " end")}
+    assert {(r.value, r.before, r.after) for r in rows} == {(a, "", f" mid {b} end"), (b, f"{a} mid ", " end")}
+    far = secret_scan.find_candidates(frame(spark, [f"{'é ' * 40}{a}{' ü' * 40}"])).collect()
+    assert [(r.value, r.before, r.after) for r in far] == [(a, "é " * 24, " ü" * 24)]
+
+
+def test_keys_assigned_to_long_names_are_labelled_as_secrets(spark):
+    rng = random.Random(12)
+    keys = [made_up_key(rng) for _ in range(2)]
+    docs = frame(spark, [f"AWS_SECRET_ACCESS_KEY={keys[0]}", f'{{"database_password": "{keys[1]}"}}'])
+    described = secret_scan.describe_candidates(docs, secret_scan.find_candidates(docs))
+    labels = {r.value: r.label for r in secret_scan.label_findings(described).collect()}
+    assert labels == {keys[0]: 1.0, keys[1]: 1.0, "AWS_SECRET_ACCESS_KEY=": 0.0, "database_password": 0.0}
 
 
 # Toxicity. The abusive words are made-up markers or mild insults, for the tests only.
