@@ -5,7 +5,8 @@ toxic documents go, one document of each group of near duplicates stays, documen
 benchmark items go, secrets are replaced by a mark, and what is left is encoded.
 
 All stages take rows with ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, keep any
-further columns, and pass on rows with null ids or null texts.
+further columns, and pass on rows with null texts. They decide about each row by itself: rows with
+null ids are treated like all others, and rows that share an id do not share their fate.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm.decontamination import benchmark_matches
-from hourglass.llm.frames import without
+from hourglass.llm.frames import cut, small_side, with_given_ids, with_row_ids, without
 from hourglass.llm.near_duplicates import near_duplicates
 from hourglass.llm.secret_scan import redact_secrets, scan_secrets
 from hourglass.llm.segmentation import sample_segmentations
@@ -26,22 +27,32 @@ from hourglass.sources.warehouse import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on the folder's labels, does not reject."""
     model = train_toxicity(docs, read_table(spark, folder, "labels"))
-    return without(docs, score_toxicity(docs, model).where("predicted = 1"))
+    rows = with_row_ids(docs)
+    return with_given_ids(without(rows, score_toxicity(rows, model).where("predicted = 1")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    return without(docs, near_duplicates(docs, width=5, percent=80).where("NOT kept"))
+    rows = with_row_ids(docs)
+    groups = near_duplicates(rows, width=5, percent=80).select("doc_id", "component_id")
+    groups = cut(groups.join(rows.select("doc_id", "given_id_"), "doc_id"))
+    # Rows without an id stay only if no row of their group has one.
+    order = F.struct(F.col("given_id_").isNull(), "given_id_", "doc_id")
+    first = groups.groupBy("component_id").agg(F.min(order)["doc_id"].alias("first"), F.count("*").alias("n"))
+    first = small_side(cut(first.where("n > 1").drop("n")))
+    return with_given_ids(without(rows, groups.join(first, "component_id").where("doc_id != first")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the folder's benchmark."""
-    return without(docs, benchmark_matches(docs, read_table(spark, folder, "benchmark")))
+    rows = with_row_ids(docs)
+    return with_given_ids(without(rows, benchmark_matches(rows, read_table(spark, folder, "benchmark"))))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
-    clean = redact_secrets(docs, scan_secrets(docs))
+    rows = with_row_ids(docs)
+    clean = with_given_ids(redact_secrets(rows, scan_secrets(rows)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -29,6 +29,19 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """A stored copy of documents whose ``doc_id`` is unique and never null; the given one is in ``given_id_``.
+
+    Decisions about single rows can be matched by it. :func:`with_given_ids` brings the given ids back.
+    """
+    row_id = F.monotonically_increasing_id()
+    return cut(docs.select("*", F.col("doc_id").alias("given_id_")).withColumn("doc_id", row_id))
+
+
+def with_given_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("doc_id", F.col("given_id_")).drop("given_id_")
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose ``doc_id`` is not listed in ``ids``; those without an id stay."""
     return docs.join(small_side(cut(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)

@@ -40,3 +40,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(texts) == {i for i, _ in rows} - gone
     assert key not in texts[1003] and "<secret>" in texts[1003]
     assert all(texts[i] == t for i, t in enumerate(plain))
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_themselves(spark, tmp_path):
+    rng = random.Random(14)
+    item, twice, clean = sentence(rng, 30), sentence(rng, 50), sentence(rng, 50)
+    keys = [made_up_key(rng) for _ in range(30)]
+    rows = [(None, f"{sentence(rng, 20)} {item}"), (7, item), (7, clean), (8, twice), (8, twice), (None, twice)]
+    rows += [(None, f'{sentence(rng, 20)} password: "{key}"') for key in keys]
+    rows += [(None, f"{sentence(rng, 20)} commit {made_up_key(rng)}") for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCS)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated, corpus_pipeline.hide_secrets):
+        docs = stage(spark, docs, str(tmp_path))
+    left = docs.collect()
+    assert docs.columns == [field.split()[0] for field in DOCS.split(", ")]
+    assert sorted((r.doc_id, r.text) for r in left if r.doc_id) == [(7, clean), (8, twice)]
+    assert len(left) == 62 and not any(key in r.text for r in left for key in keys)
