@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-Every long run of characters that keys are made of is a candidate. The forest judges it by
+Every long run of characters that keys are made of is a candidate, and so is whatever is assigned
+to a name that announces a secret, such as a short password. The forest judges a candidate by
 its length, its changes between kinds of characters, how much of it the corpus's own words
 cover, whether it belongs to a path, and the words around it. It learns from labelled
 findings; :func:`label_findings` provides labels for the clear cases where nobody has
@@ -36,6 +37,19 @@ HARMLESS_WORDS = "commit|sha|sha1|sha256|md5|checksum|hash|digest|uuid|guid|revi
 # Prefixes of well-known key formats.
 KEY_PREFIXES = "AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xoxb-|xoxp-|sk_live_|rk_live_|sk-|AIza|eyJ|SG."
 
+# A name with one of the secret words in it, in snake case or camel case.
+_CAPITALISED = "|".join(word.capitalize() for word in SECRET_WORDS.split("|"))
+SECRET_NAME = rf"(?:(?<![A-Za-z])(?i:{SECRET_WORDS})|(?=[A-Z])(?<=[a-z])(?:{_CAPITALISED}))(?![a-z])[\w\-]{{0,40}}"
+# What stands between a name and its value: closing quotes or brackets, a type, and the sign of assignment.
+_ASSIGNS = r"[\"'`\]]{0,2}[ \t]*(?::[ \t]*[\w.\[\]]+[ \t]*(?==))?(?::=|=>|:|={1,3})[ \t]*"
+# A value in quotes, which may hold escaped ones, or else all up to white space but for closing punctuation.
+_QUOTED = "|".join(rf"(?<={q})(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,50}}(?={q})" for q in "\"'`")
+_VALUE = rf"{_QUOTED}|[^\s\"'`](?:\S*[^\s,;)\]}}\"'`])?"
+#: Values of any length and any characters that are assigned to such a name.
+ASSIGNED = rf"{SECRET_NAME}{_ASSIGNS}[\"'`]?{_BEFORE}({_VALUE}){_AFTER}"
+#: Values shorter than this are redacted only where they are not part of a longer word.
+SHORT_VALUE = 16
+
 FEATURES = (
     "length", "changes", "digits", "capitals", "known", "in_path", "assigned", "quoted", "near_secret", "near_harmless",
 )
@@ -49,8 +63,10 @@ def _matches(pattern: str) -> Column:
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """All candidates: ``doc_id``, ``value`` and the text right ``before`` and ``after`` it, other candidates included."""
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(CANDIDATE))
-    return docs.select("doc_id", F.inline(_matches(CANDIDATE))).select("doc_id", "value", "before", "after")
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(f"{CANDIDATE}|{ASSIGNED}"))
+    # An assigned value that is a long run as a whole is found as such already.
+    others = F.filter(_matches(ASSIGNED), lambda m: ~m["value"].rlike(f"^(?:{CANDIDATE})$"))
+    return docs.select("doc_id", F.inline(F.concat(_matches(CANDIDATE), others))).select("doc_id", "value", "before", "after")
 
 
 def _word_parts(value: Column) -> Column:
@@ -83,7 +99,7 @@ def describe_candidates(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         "in_path": value.rlike(r"/[a-z0-9_.\-]+/|^/|\.[a-z]{2,4}$") | before.rlike(r"(://|[@\\/])$"),
         "assigned": before.rlike(r"[:=]\s*[\"'`]?$"),
         "quoted": before.rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]"),
-        "near_secret": F.regexp_like(before, word(SECRET_WORDS)),
+        "near_secret": F.regexp_like(before, word(SECRET_WORDS)) | F.col("before").rlike(f"{SECRET_NAME}{_ASSIGNS}[\"'`]?$"),
         "near_harmless": F.regexp_like(before, word(HARMLESS_WORDS)),
     }
     described = candidates.join(small_side(cut(covered)), "value", "left").select(
@@ -101,12 +117,16 @@ def describe_candidates(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 def label_findings(findings: DataFrame) -> DataFrame:
     """Label the clear cases: 1 for a secret, 0 for a harmless string; others are left out.
 
-    Secrets have a well-known format, or are assigned to a name that announces a secret and mix
-    letters with digits. Harmless are strings of letters or of digits alone, paths, and what a word announces as harmless.
+    Secrets have a well-known format, or are assigned to a name that announces a secret and hold
+    digits, more than a short number. Harmless are other strings of letters or of digits alone, paths,
+    strings of less than four characters, and what a word announces as harmless.
     """
+    length, plain = F.length("value"), ~F.col("value").rlike(r"[^\w+/.\-=\s]")
     secret = F.col("value").rlike(f"^(?:{KEY_PREFIXES})") & (F.col("digits") > 0)
     secret |= (F.col("assigned") == 1) & (F.col("near_secret") == 1) & (F.col("digits") > 0.05)
-    harmless = (F.col("digits") == 0) | ~F.col("value").rlike("[A-Za-z]") | (F.col("in_path") == 1) | (F.col("near_harmless") == 1)
+    secret &= (length >= 4) & ~F.col("value").rlike("^[0-9.,:%-]{1,7}$")
+    harmless = ((F.col("digits") == 0) & plain) | (length < 4) | ~F.col("value").rlike("[A-Za-z]")
+    harmless |= (F.col("in_path") == 1) | (F.col("near_harmless") == 1)
     label = F.when(secret, 1.0).when(harmless, 0.0)
     return findings.withColumn("label", label).where("label IS NOT NULL")
 
@@ -161,7 +181,11 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, mark: str = "<secret>")
     values = secrets.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
     # Longer values go first, so that a secret within another one does not break it.
     longest = F.reverse(F.array_sort(F.transform("_secrets", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-    clean = F.aggregate(longest, F.col("text"), lambda text, s: F.replace(text, s["v"], F.lit(mark)))
+    # A short value is quoted as a pattern; the mark's own backslashes and dollar signs stay as they are.
+    quoted = lambda v: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    literal = F.lit(mark.replace("\\", r"\\").replace("$", r"\$"))
+    clean = F.aggregate(longest, F.col("text"), lambda text, s: F.when(
+        s["n"] < SHORT_VALUE, F.regexp_replace(text, quoted(s["v"]), literal)).otherwise(F.replace(text, s["v"], F.lit(mark))))
     joined = docs.join(small_side(cut(values)), "doc_id", "left")
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)
     return joined.withColumn("text", text).select(*docs.columns)

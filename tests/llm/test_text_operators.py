@@ -296,6 +296,21 @@ def test_keys_assigned_to_long_names_are_labelled_as_secrets(spark):
     assert labels == {keys[0]: 1.0, keys[1]: 1.0, "AWS_SECRET_ACCESS_KEY=": 0.0, "database_password": 0.0}
 
 
+def test_short_and_punctuated_passwords_are_found_and_redacted(spark):
+    rng = random.Random(13)
+    passwords = ["Tr0ub4dor&3x", "k9$fQ2!mZ7@pL4#xR8", "pa55"]
+    texts = [f'password = "{passwords[0]}" ', f"db_password: {passwords[1]}\n", f"dbPwd={passwords[2]}; pa55word stays "]
+    passwords += ["".join(rng.choice("abcdXYZ0189#$&!") for _ in range(n % 12 + 2)) + "a1" for n in range(48)]
+    texts += [f'{sentence(rng, 4)} pwd="{p}" {sentence(rng, 4)}' for p in passwords[3:]]
+    texts += [f"{sentence(rng, 8)} commit {made_up_key(rng)}" for _ in range(30)]
+    texts += [f"the key: {n} {sentence(rng, 8)}" for n in range(30)]
+    docs = frame(spark, texts)
+    found = secret_scan.scan_secrets(docs)
+    assert {(r.doc_id, r.value) for r in found.collect()} == set(enumerate(passwords))
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, found).collect()}
+    assert [clean[i] for i in range(3)] == ['password = "<secret>" ', "db_password: <secret>\n", "dbPwd=<secret>; pa55word stays "]
+
+
 # Toxicity. The abusive words are made-up markers or mild insults, for the tests only.
 
 
