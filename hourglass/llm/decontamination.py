@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, units that follow a number, and names
 of a sentence become typed placeholders. Windows of template words are hashed and joined
 between documents and benchmark. Where a template matches, the slots are compared: a copy
 has the same fillers, and a re-parameterised question replaces each filler by one other,
-the same each time. Matches whose fillers contradict each other are coincidences.
+the same each time. Windows whose fillers contradict each other are coincidences, unless the
+item's own filler is among them: then a value of a copy was changed in one place only.
 """
 
 from __future__ import annotations
@@ -123,8 +124,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``covered`` (the share of
     the item's template windows found), ``exact`` (whether all slots hold the item's own fillers) and
-    ``place`` (the first matching word). An item matches from a coverage of ``coverage`` on, if every filler
-    of the item corresponds to a single filler of the document.
+    ``place`` (the first matching word). An item matches from a coverage of ``coverage`` on. Windows do not
+    count if they hold a filler of the item for which the document has several others and never its own.
 
     Items with fewer than ``width`` words are not searched for, since any text may hold them. Null texts
     match nothing and rows with a null id are ignored. Repeated rows count once.
@@ -137,14 +138,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
 
     # Windows at one distance between document and item belong to the same copy.
     copy = ["doc_id", "item_id", "shift"]
-    totals = matched.groupBy(*copy).agg(
-        F.countDistinct("item_place").alias("held"), F.max("windows").alias("windows"), F.min("place").alias("place"),
+    slots = matched.select(*copy, F.explode(F.arrays_zip("item_fillers", "doc_fillers")).alias("s"))
+    several = (F.min("s.doc_fillers") != F.max("s.doc_fillers")) & ~F.bool_or(F.col("s.doc_fillers") == F.col("s.item_fillers"))
+    slots = slots.groupBy(*copy, F.col("s.item_fillers").alias("filler")).agg(several.alias("torn")).where("torn")
+    torn = slots.groupBy(*copy).agg(F.collect_set("filler").alias("torn"))
+    fits = F.col("torn").isNull() | ~F.arrays_overlap("item_fillers", "torn")
+    totals = matched.join(torn, copy, "left").withColumn("fits", fits).groupBy(*copy).agg(
+        F.countDistinct(F.when(F.col("fits"), F.col("item_place"))).alias("held"), F.max("windows").alias("windows"),
+        F.min(F.when(F.col("fits"), F.col("place"))).alias("place"),
         F.min((F.col("item_fillers") == F.col("doc_fillers")).cast("int")).alias("exact"),
     )
-    slots = matched.select(*copy, F.explode(F.arrays_zip("item_fillers", "doc_fillers")).alias("s"))
-    slots = slots.groupBy(*copy, "s.item_fillers").agg((F.min("s.doc_fillers") != F.max("s.doc_fillers")).alias("torn"))
-    torn = slots.where("torn").select(*copy).distinct()
-    totals = totals.join(torn, copy, "left_anti").groupBy("doc_id", "item_id").agg(
+    totals = totals.where("held > 0").groupBy("doc_id", "item_id").agg(
         F.least(F.lit(1.0), F.sum("held") / F.max("windows")).alias("covered"),
         (F.min("exact") == 1).alias("exact"), F.min("place").alias("place"),
     )

@@ -258,6 +258,14 @@ def test_benchmark_items_are_found_with_other_numbers_and_names_if_they_fit(spar
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(0, 7, True), (1, 7, False)}
 
 
+def test_copies_with_one_changed_value_are_found(spark):
+    short = "a box holds 3 pens and {} books so how many things does it hold"
+    apart = "{} pens lie here " + " ".join(VOCABULARY) + " and {} books lie there"
+    benchmark = spark.createDataFrame([(1, short.format(3)), (2, apart.format(3, 3))], "item_id bigint, text string")
+    found = decontamination.benchmark_matches(frame(spark, [short.format(4), apart.format(5, 7)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(0, 1, False), (1, 2, False)}
+
+
 # Secrets. All keys below are made up for the tests.
 
 
