@@ -50,12 +50,33 @@ def _hashes(listed: str) -> np.ndarray:
     return np.unique(words.find_words(data, offsets, words.FOLDED_CODES, _SEPARATOR).hash)
 
 
-def templates(texts: pa.Array) -> tuple[words.Words, np.ndarray]:
-    """Words of texts and their template codes: a small number for a slot, else the word's hash."""
+def _split_unspaced(data: np.ndarray, found: words.Words) -> words.Words:
+    """Make each character of a script without spaces (Chinese, Japanese, Thai and its neighbours) a word of its own."""
+    lead = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    second, third = (data[np.minimum(lead + k, len(data) - 1)] for k in (1, 2))
+    thai = (data[lead] == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    burmese_khmer = (data[lead] == 0xE1) & (((second >= 0x80) & (second <= 0x82)) | (second == 0x9E) | (second == 0x9F))
+    # Chinese and Japanese begin at U+3000, whose first characters are punctuation.
+    chinese = (data[lead] >= 0xE3) & ~((data[lead] == 0xE3) & (second == 0x80) & (third < 0x85))
+    alone = lead[thai | burmese_khmer | chinese]
+    if not len(alone):
+        return found
+    start, end = np.union1d(found.start, np.r_[alone, alone + 3]), np.union1d(found.end, np.r_[alone, alone + 3])
+    owner = np.searchsorted(found.start, start, side="right") - 1
+    start = start[(owner >= 0) & (start < found.end[owner])]
+    owner = np.searchsorted(found.end, end, side="left")
+    end = end[(owner < len(found.end)) & (end > found.start[np.minimum(owner, len(found.end) - 1)])]
+    text = found.text[np.searchsorted(found.start, start, side="right") - 1]
+    return words.Words(text, start, end, words.span_hashes(data, start, end, words.FOLDED_CODES))
+
+
+def templates(texts: pa.Array) -> tuple[words.Words, np.ndarray, np.ndarray]:
+    """Words of texts, their template codes (a small number for a slot, else the word's hash), and which could be names."""
     data, offsets = words.text_bytes(texts)
     found = words.find_words(data, offsets, words.FOLDED_CODES, _SEPARATOR)
     if not len(found.hash):
-        return found, found.hash
+        return found, found.hash, np.zeros(0, dtype=bool)
+    found = _split_unspaced(data, found)
     number = _DIGIT[data[found.start]] | np.isin(found.hash, _hashes(NUMBERS))
     after_number = np.r_[False, number[:-1] & (found.text[1:] == found.text[:-1])]
     unit = after_number & ~number & np.isin(found.hash, _hashes(UNITS))
@@ -64,44 +85,61 @@ def templates(texts: pa.Array) -> tuple[words.Words, np.ndarray]:
     opening = np.r_[True, (stops[found.start[1:]] > stops[found.end[:-1]]) | (found.text[1:] != found.text[:-1])]
     capital = _CAPITAL[data[found.start]]
     accented = (data[found.start] == 0xC3) & (data[np.minimum(found.start + 1, len(data) - 1)] < 0x9F)
-    name = (capital | accented) & ~opening & ~number & ~unit
-    return found, np.select([number, unit, name], [NUMBER, UNIT, NAME], found.hash)
+    name = (capital | accented) & ~number & ~unit
+    return found, np.select([number, unit, name & ~opening], [NUMBER, UNIT, NAME], found.hash), name
 
 
-WINDOWS = "id bigint, place bigint, template bigint, fillers array<bigint>, windows bigint"
+WINDOWS = "id bigint, place bigint, template bigint, fillers array<bigint>, windows bigint, width int"
 
 
 def template_windows(
-    rows: DataFrame, key: str, width: int = WINDOW, passing: np.ndarray | None = None
+    rows: DataFrame, key: str, width: int = WINDOW, passing: np.ndarray | None = None, short: list[int] | None = None
 ) -> DataFrame:
-    """Windows of template words: ``id``, ``place``, ``template`` hash, slot ``fillers`` and the text's ``windows``.
+    """Windows of template words: ``id``, ``place``, ``template`` hash, slot ``fillers``, the text's ``windows`` and their ``width``.
 
-    A text with fewer than ``width`` words has none. With ``passing``, a bit array, only windows
-    whose hash bit is set are returned.
+    Without ``short``, the texts are items to search for. One with fewer than ``width`` words is a single
+    window without slots, and an item's first word also gives a window in which it is a name, as it would
+    be within a sentence. With ``short``, windows without slots of these widths are added for all places.
+    With ``passing``, a bit array, only windows whose hash bit is set are returned.
     """
     bits = FILTER_BITS
 
+    def kinds(found: words.Words, codes: np.ndarray, name: np.ndarray, size: np.ndarray) -> Iterator[tuple]:
+        """Codes, window hashes, places and width of each kind of window."""
+        yield codes, *words.window_hashes(codes, found.text, width), width
+        if short is None and len(codes):
+            first = np.r_[True, found.text[1:] != found.text[:-1]]
+            named = np.where(first & name, NAME, codes)
+            hashes, place = words.window_hashes(named, found.text, width)
+            changed = named[place] != codes[place]
+            yield named, hashes[changed], place[changed], width
+        for k in range(1, width) if short is None else short:
+            hashes, place = words.window_hashes(found.hash, found.text, k)
+            kept = size[found.text[place]] == k if short is None else slice(None)
+            yield found.hash, hashes[kept], place[kept], k
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in words.blocks(batch.column(1)):
-                found, codes = templates(texts)
-                hashes, place = words.window_hashes(codes, found.text, width)
-                count = np.bincount(found.text[place], minlength=len(texts))
-                if passing is not None:
-                    bit = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-                    held = passing[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
-                    hashes, place = hashes[held], place[held]
-                inside = place[:, None] + np.arange(width)
-                slot = codes[inside] <= NAME
-                offsets = np.r_[0, np.cumsum(slot.sum(axis=1))].astype(np.int32)
-                fillers = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.hash[inside][slot].view(np.int64)))
-                text = found.text[place]
-                start = place - np.searchsorted(found.text, text)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + text)), pa.array(start), pa.array(hashes.view(np.int64)),
-                     fillers, pa.array(count[text])],
-                    names=["id", "place", "template", "fillers", "windows"],
-                )
+                found, codes, name = templates(texts)
+                size = np.bincount(found.text, minlength=len(texts))
+                count = np.maximum(size - width + 1, 1)
+                for codes, hashes, place, wide in kinds(found, codes, name, size):
+                    if passing is not None:
+                        bit = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+                        held = passing[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+                        hashes, place = hashes[held], place[held]
+                    inside = place[:, None] + np.arange(wide)
+                    slot = codes[inside] <= NAME
+                    offsets = np.r_[0, np.cumsum(slot.sum(axis=1))].astype(np.int32)
+                    fillers = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.hash[inside][slot].view(np.int64)))
+                    text = found.text[place]
+                    start = place - np.searchsorted(found.text, text)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(first + text)), pa.array(start), pa.array(hashes.view(np.int64)),
+                         fillers, pa.array(count[text]), pa.array(np.full(len(text), wide, dtype=np.int32))],
+                        names=["id", "place", "template", "fillers", "windows", "width"],
+                    )
 
     rows = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint"), F.col("text").cast("string"))
     return rows.mapInArrow(build, WINDOWS)
@@ -127,13 +165,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     ``place`` (the first matching word). An item matches from a coverage of ``coverage`` on. Windows do not
     count if they hold a filler of the item for which the document has several others and never its own.
 
-    Items with fewer than ``width`` words are not searched for, since any text may hold them. Null texts
-    match nothing and rows with a null id are ignored. Repeated rows count once.
+    Items with fewer than ``width`` words match only word by word. In scripts without spaces each character
+    is a word. Null texts match nothing and rows with a null id are ignored. Repeated rows count once.
     """
     items = cut(template_windows(benchmark, "item_id", width).distinct())
-    found = template_windows(docs, "doc_id", width, _window_filter(items))
-    items = items.toDF("item_id", "item_place", "template", "item_fillers", "windows")
-    matched = found.drop("windows").toDF("doc_id", "place", "template", "doc_fillers").join(items, "template")
+    short = sorted(r["width"] for r in items.where(F.col("width") < width).select("width").distinct().collect())
+    found = template_windows(docs, "doc_id", width, _window_filter(items), short)
+    items = items.toDF("item_id", "item_place", "template", "item_fillers", "windows", "width")
+    found = found.drop("windows").toDF("doc_id", "place", "template", "doc_fillers", "width")
+    matched = found.join(items, ["template", "width"]).drop("width")
     matched = cut(matched.withColumn("shift", F.col("place") - F.col("item_place")).distinct())
 
     # Windows at one distance between document and item belong to the same copy.

@@ -266,6 +266,14 @@ def test_copies_with_one_changed_value_are_found(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(0, 1, False), (1, 2, False)}
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    items = ["What is 2 plus 2", "Where do seven old trains stop at night", "日本で一番高い山は何ですか"]
+    texts = ["so what is 2 plus 2 then", "so what is 2 plus 3 then", f"he asked {items[1]} and left", f"問題{items[2]}答え", "日本の山"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.benchmark_matches(frame(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(0, 0, True), (2, 1, True), (3, 2, True)}
+
+
 # Secrets. All keys below are made up for the tests.
 
 
