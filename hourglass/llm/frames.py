@@ -29,6 +29,16 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def even_share(counts: list[int], total: int) -> int:
+    """How many rows each group may give, at least one, so that all together give at most ``total``."""
+    for k, count in enumerate(sorted(counts)):
+        share = total // (len(counts) - k)
+        if count > share:
+            return max(1, share)
+        total -= count
+    return max(1, *counts)
+
+
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """A stored copy of documents whose ``doc_id`` is unique and never null; the given one is in ``given_id_``.
 

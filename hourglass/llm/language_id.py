@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm import words
+from hourglass.llm.frames import even_share
 
 #: Most labelled texts that a model is trained on, and the size of its hashed feature table.
 TRAINING_TEXTS, FEATURE_BITS = 3000, 18
@@ -150,12 +151,23 @@ def fit_field(texts: pa.Array, languages: list[str], seed: int = 7) -> LanguageM
 def train_languages(docs: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit a model on rows with ``text`` and ``lang``, at most ``texts`` different ones, chosen by their hash.
 
-    Rows with a null in either are ignored.
+    Each language gives equally many, or all it has, and at least one. Rows with a null in either are ignored.
     """
     known = docs.select("text", "lang").dropna().withColumn("h", F.xxhash64("text", "lang"))
-    # The hashes alone decide which texts come to the driver.
-    last = known.select("h").distinct().orderBy("h").limit(texts).agg(F.max("h")).first()[0]
-    rows = known.where(F.col("h") <= last).dropDuplicates(["h"]).orderBy("h").collect() if last is not None else []
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count_distinct("h").alias("n")).collect()}
+    if not counts:
+        return fit_field(pa.array([], pa.string()), [])
+    share = even_share(list(counts.values()), texts)
+    # The hashes alone decide which texts come to the driver: a few more than needed, of which the first stay.
+    bounds = [(lang, min(1.0, (share + 6 * share**0.5 + 12) / n)) for lang, n in counts.items()]
+    bounds = docs.sparkSession.createDataFrame(bounds, "lang string, bound double")
+    chance = F.pmod("h", F.lit(1 << 52)) / F.lit(float(1 << 52))
+    drawn = known.join(F.broadcast(bounds), "lang").where((F.col("bound") == 1) | (chance < F.col("bound")))
+    rows, taken = [], dict.fromkeys(counts, 0)
+    for r in sorted(drawn.dropDuplicates(["h"]).collect(), key=lambda r: (r["h"] % (1 << 52), r["h"])):
+        if taken[r["lang"]] < share:
+            taken[r["lang"]] += 1
+            rows.append(r)
     return fit_field(pa.array([r["text"] for r in rows], pa.string()), [r["lang"] for r in rows])
 
 

@@ -10,6 +10,7 @@ curve that turns their output into probabilities from others again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from hourglass.llm import words
-from hourglass.llm.frames import cut
+from hourglass.llm.frames import cut, even_share
 
 #: Most labelled documents that a model is trained on, and most words of its lexicon.
 TRAINING_ROWS, LEXICON_WORDS = 20_000, 300
@@ -171,14 +172,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     """Fit a model on documents labelled toxic (1) or not (0).
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are ignored. At most
-    ``rows`` labels are used, chosen by a hash of the id. Without both kinds of labels the
-    model has no trees and scores every text with the share of toxic labels, 0 if there are none.
+    ``rows`` labels are used, chosen by a hash of the id, equally many of either kind as far as there are;
+    the calibration weighs them by their true share. Without both kinds of labels the model has no trees and scores every text with the share of toxic labels, 0 if there are none.
     """
     chosen = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).dropna()
-    chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(8)), "doc_id", "label").limit(rows)
+    counts = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
+    share = even_share(list(counts.values()), rows) if counts else 0
+    drawn = [
+        chosen.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id", F.lit(8)), "doc_id").limit(share)
+        .withColumn("weight", F.lit(max(1.0, count / share)))
+        for kind, count in sorted(counts.items())
+    ]
+    chosen = reduce(DataFrame.union, drawn, chosen.withColumn("weight", F.lit(1.0)).limit(0))
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    known = cut(known.select("text", "label", F.pmod(F.xxhash64("doc_id", F.lit(88)), F.lit(10)).alias("part")))
-    n, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    known = cut(known.select("text", "label", "weight", F.pmod(F.xxhash64("doc_id", F.lit(88)), F.lit(10)).alias("part")))
+    n, toxic = (x or 0.0 for x in known.agg(F.sum("weight"), F.sum(F.col("label") * F.col("weight"))).first())
     if not 0 < toxic < n:
         return ToxicityModel([], None, None, toxic / max(n, 1))
 
@@ -189,7 +197,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         return ToxicityModel([], None, None, toxic / n)
     trees = GBTClassifier(maxIter=16, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=8).fit(fitting)
     judged = _margin(trees, examples.where("part >= 8"))
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="label").fit(judged.select("margin", "label"))
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", weightCol="weight").fit(judged.select("margin", "label", "weight"))
     examples.unpersist()
     return ToxicityModel(lexicon, trees, calibration, toxic / n)
 

@@ -339,6 +339,15 @@ def test_toxicity_learns_its_lexicon_and_separates_held_out_texts(spark):
     assert all(r.predicted == (r.doc_id % 4 == 0) and 0 <= r.score <= 1 for r in scores)
 
 
+def test_rare_toxic_labels_are_all_learned_from_and_keep_their_share(spark):
+    rng = random.Random(15)
+    texts = [sentence(rng, 30) + (" zorgle you blarfed zorgle" if i % 40 == 0 else "") for i in range(4000)]
+    docs, labels = frame(spark, texts), spark.createDataFrame([(i, int(i % 40 == 0)) for i in range(4000)], "doc_id bigint, toxic int")
+    model = toxicity.train_toxicity(docs, labels, rows=400)
+    assert model.base_rate == pytest.approx(1 / 40)
+    assert all(r.predicted == (r.doc_id % 40 == 0) for r in toxicity.score_toxicity(docs, model).collect())
+
+
 def test_toxicity_without_labels_gives_the_base_rate(spark):
     docs = frame(spark, ["some text", None])
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
@@ -378,6 +387,13 @@ def test_language_field_names_held_out_texts_and_words_of_mixed_ones(spark):
     assert (labels == np.repeat([1, 0], 30)).mean() > 0.9
 
 
+def test_rare_languages_are_learned_from_tables_of_any_size(spark):
+    rng = random.Random(16)
+    known = [(speak(rng, "en", 20), "en") for _ in range(2000)] + [(speak(rng, "de", 20), "de") for _ in range(3)]
+    model = language_id.train_languages(spark.createDataFrame(known, "text string, lang string"), texts=60)
+    assert model.languages == ["de", "en"]
+
+
 def test_forward_backward_equals_a_sum_over_all_labellings():
     rng = np.random.default_rng(3)
     scores, transitions = rng.normal(size=(6, 2)), rng.normal(size=(2, 2))
