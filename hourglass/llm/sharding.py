@@ -2,8 +2,8 @@
 
 Documents are ordered by a hash of their text, so equal texts lie next to each other. A
 sample drawn in proportion to size gives splitters that cut this order into many ranges of
-about equal bytes; ranges that turn out overfull, such as a text with very many copies, are
-divided again by document. Each range is then small enough to be ordered by one task, and the
+about equal bytes; ranges that turn out overfull in bytes or rows, such as a text with very many
+copies, are divided again by document. Each range is then small enough to be ordered by one task, and the
 ranges' exact totals place every document in the order of all documents, which is cut into
 shards of equal bytes.
 """
@@ -49,6 +49,38 @@ def _quantiles(sample: list[Row], n: int) -> set[tuple[int, int, int]]:
     return {tuple(sample[len(sample) * k // n][:3]) for k in range(1, n)} if sample else set()
 
 
+def _divide(rows: DataFrame, total: int, ranges: int, most: int = RANGE_ROWS) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
+    """Rows with the ``range`` that each lies in, and the bytes and rows of every range.
+
+    A range of several rows holds at most twice its share of bytes, and at most ``most`` rows.
+    """
+    splitters, seed = _quantiles(_sample(rows, SAMPLES * ranges, total, 0), ranges), 0
+    while True:
+        cuts = sorted(splitters)
+        ranged = rows.withColumn("range", _range_of(cuts))
+        held = {r[0]: r[1:] for r in ranged.groupBy("range").agg(F.sum("size"), F.count("*")).collect()}
+        overfull = {k: size for k, (size, count) in held.items() if size * ranges > 2 * total and count > 1}
+        # Ranges of too many small rows are divided by row.
+        long = {k: count for k, (_, count) in held.items() if count > most and k not in overfull}
+        if not overfull and not long:
+            break
+        seed += 1
+        again = []
+        for listed, size in ((overfull, F.col("size")), (long, F.lit(1))):
+            if listed:
+                crowded = ranged.where(F.col("range").isin(list(listed))).withColumn("size", size)
+                again += _sample(crowded, SAMPLES * ranges, sum(listed.values()), seed)
+        parts = {k: 1 + size * ranges // max(1, total) for k, size in overfull.items()}
+        parts |= {k: 1 + 2 * count // most for k, count in long.items()}
+        for k, n_parts in parts.items():
+            low, high = cuts[k - 1] if k else None, cuts[k] if k < len(cuts) else None
+            inside = [r for r in again if (low is None or tuple(r[:3]) > low) and (high is None or tuple(r[:3]) < high)]
+            splitters |= _quantiles(inside, max(2, n_parts))
+        if len(splitters) == len(cuts):
+            break
+    return ranged, held
+
+
 def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = RANGES) -> DataFrame:
     """Place every document in one of ``shards`` shards whose sizes in bytes are near equal.
 
@@ -71,23 +103,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, ranges: int = RANGES) -> D
     n, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     ranges = max(ranges, n // RANGE_ROWS)
 
-    splitters, seed = _quantiles(_sample(rows, SAMPLES * ranges, total, 0), ranges), 0
-    while True:
-        cuts = sorted(splitters)
-        ranged = rows.withColumn("range", _range_of(cuts))
-        held = {r[0]: r[1:] for r in ranged.groupBy("range").agg(F.sum("size"), F.count("*")).collect()}
-        overfull = {k: size for k, (size, count) in held.items() if size * ranges > 2 * total and count > 1}
-        if not overfull:
-            break
-        seed += 1
-        crowded = ranged.where(F.col("range").isin(list(overfull)))
-        again = _sample(crowded, SAMPLES * ranges, sum(overfull.values()), seed)
-        for k, size in overfull.items():
-            low, high = cuts[k - 1] if k else None, cuts[k] if k < len(cuts) else None
-            inside = [r for r in again if (low is None or tuple(r[:3]) > low) and (high is None or tuple(r[:3]) < high)]
-            splitters |= _quantiles(inside, max(2, 1 + size * ranges // max(1, total)))
-        if len(splitters) == len(cuts):
-            break
+    ranged, held = _divide(rows, total, ranges)
 
     before, passed = [], 0
     for k in sorted(held):

@@ -239,6 +239,12 @@ def test_shards_are_even_and_slots_have_no_gaps_despite_a_text_with_many_copies(
         assert slots == list(range(len(slots)))
 
 
+def test_ranges_of_many_empty_texts_are_divided_by_row(spark):
+    rows = spark.range(5000).selectExpr("if(id < 3000, 0, hash(id)) text_hash", "id doc_id", "id tie", "if(id < 3000, 1L, 5000L) size")
+    ranged, held = sharding._divide(rows, 3000 + 2000 * 5000, ranges=8, most=600)
+    assert max(count for _, count in held.values()) <= 600 and sum(count for _, count in held.values()) == ranged.count() == 5000
+
+
 # Decontamination
 
 QUESTION = "a train with {n} wagons leaves the old station at noon and {name} counts {n} seats in every wagon so how many are there"
