@@ -79,7 +79,7 @@ def assemble(ids: pa.Array, first: np.ndarray, roles: pa.Array, texts: pa.Array)
 
 def _conversation_starts(ids: pa.Array) -> np.ndarray:
     null, value = ids.is_null().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
-    return np.flatnonzero(np.r_[True, (value[1:] != value[:-1]) | (null[1:] != null[:-1])])
+    return np.flatnonzero(np.r_[True, (value[1:] != value[:-1]) | null[1:] | null[:-1]])
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     Returns ``conv_id``, ``formatted`` and the loss mask: byte spans of the assistants' texts
     in ``formatted``, from ``loss_start`` up to ``loss_end``. Turns are ordered by ``turn``,
     null first, and by role and text where that ties; repeated rows stay. A null role or text
-    counts as empty, and rows without a ``conv_id`` form one conversation with a null id.
+    counts as empty, and each row without a ``conv_id`` is a conversation of its own with a null id.
     Other columns are ignored.
     """
 
@@ -118,8 +118,10 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             k = stop
 
     turns = turns.select(F.col("conv_id").cast("bigint"), "turn", F.col("role").cast("string"), F.col("text").cast("string"))
-    turns = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return turns.select("conv_id", "role", "text").mapInArrow(build, FORMATTED)
+    whole_ones = turns.where("conv_id IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    # Single turns need no other rows and stay in the tasks that read them.
+    parts = (part.select("conv_id", "role", "text").mapInArrow(build, FORMATTED) for part in (whole_ones, turns.where("conv_id IS NULL")))
+    return next(parts).union(next(parts))
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:

@@ -437,6 +437,14 @@ def test_chats_survive_formatting_with_control_strings_nulls_and_many_batches(sp
         assert taught == [r[3] or "" for r in mine if r[2] == "assistant"]
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    turns = spark.createDataFrame([(None, 0, "user", "a")] * 3 + [(None, 1, "assistant", "b"), (1, 0, "user", "c")],
+                                  "conv_id bigint, turn bigint, role string, text string")
+    got = chat_format.format_conversations(turns).collect()
+    assert sorted(chat_format.read_turns(r.formatted) for r in got if r.conv_id is None) == [[("assistant", "b")]] + [[("user", "a")]] * 3
+    assert [chat_format.read_turns(r.formatted) for r in got if r.conv_id == 1] == [[("user", "c")]]
+
+
 # Rows that no table should hold, and tables without rows
 
 
