@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; intermediate arrays take about 60 times as much.
 BLOCK_BYTES = 1 << 20
@@ -92,6 +93,15 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.
         first = last
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The words of a string array as strings, and the number of each one's text; nulls have none."""
+    lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    text, found = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy()), lists.flatten().cast(pa.string())
+    # White space at either end of a text leaves an empty string there.
+    filled = pc.binary_length(found).to_numpy() > 0
+    return text[filled], found.filter(pa.array(filled))
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """64-bit hashes of byte spans of a buffer (polynomial, from running sums)."""
     up, down = powers(len(data) + 1)
