@@ -14,6 +14,7 @@ from hourglass.llm.segmentation import decode_tokens, sample_segmentations
 from hourglass.llm.sharding import shard_documents
 from hourglass.llm.token_counts import token_counts as count_tokens
 from hourglass.llm.toxicity import score_toxicity, train_toxicity
+from hourglass.llm.word_tokens import decode_texts, encode_texts, token_digests
 from hourglass.sources.warehouse import read_table
 
 
@@ -78,3 +79,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     named = identify_languages(docs, train_languages(docs.where(~held_out)))
     return named.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "switches")
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents by way of their distinct words and decode them again; gives counts and checksums."""
+    return token_digests(decode_texts(encode_texts(read_table(spark, folder, "documents"))))

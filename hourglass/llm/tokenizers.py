@@ -1,4 +1,4 @@
-"""Access to SentencePiece models from tasks: loaded once per Python worker."""
+"""Access to SentencePiece models and tokenizer files from tasks: loaded once per Python worker."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
+from tokenizers import Tokenizer
 
 SPACE = "▁"
 
@@ -45,3 +47,23 @@ def joined_pairs(name: str) -> frozenset[str]:
     model = load(name)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i))
     return frozenset(p[k : k + 2] for p in pieces for k in range(len(p) - 1))
+
+
+@lru_cache(maxsize=4)
+def load_words(name: str) -> Tokenizer:
+    """A tokenizer file's tokenizer; it leaves parallel work to Spark and neither cuts nor fills up texts."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(model_path(name))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+@lru_cache(maxsize=4)
+def word_pieces(name: str) -> pa.Array:
+    """The piece of every token id of a tokenizer file, added tokens included."""
+    pieces = load_words(name).get_vocab(with_added_tokens=True)
+    table = [None] * (max(pieces.values()) + 1)
+    for piece, i in pieces.items():
+        table[i] = piece
+    return pa.array(table, pa.string())
