@@ -3,11 +3,10 @@
 Merges never cross from one word to the next, so a text's tokens are its words' tokens in a row,
 and a word needs to be encoded only once however often the corpus repeats it:
 
-1. Texts are split into words, block by block. A block keeps a list of its distinct words and,
-   for every place in its texts, the number of the word that stands there.
-2. The lists are dealt out by a hash of the word, so that all blocks ask the same task for a word.
-   That task encodes each of its words once and answers every block.
-3. Answers and places meet again by block, and the places turn words' tokens into texts' tokens.
+1. Documents are dealt to blocks by a hash, and each block lists its distinct words.
+2. The lists are dealt to buckets by a hash of the word, so that all blocks ask the same task for a
+   word. That task encodes each of its words once and answers every block.
+3. Each block puts the words' tokens in the places where the words stand in its texts.
 
 Frequent words need no special care: a block asks for a word once, and there are few blocks.
 Decoding looks up each id in the tokenizer's vocabulary and joins the pieces.
@@ -21,27 +20,22 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm import tokenizers, words
-from hourglass.session import new_run_dir
 
-#: Bytes of text in a block, and bytes of text for which one task's worth of words is expected.
-BLOCK_BYTES, BYTES_PER_GROUP = 16 << 20, 32 << 20
+#: Bytes of text in a block, and bytes of text whose distinct words one bucket takes.
+BLOCK_BYTES, BUCKET_BYTES = 12 << 20, 32 << 20
 #: Tokens decoded at once.
 DECODE_TOKENS = 1 << 20
 
 # A mark after a letter never shares a token with it; taken apart, words with and without one are the same.
 _LETTER_THEN_MARK = r"([A-Za-z])([,.;:!?)])"
 
-_BLOCKS = "block bigint, bucket int, words string, doc_ids array<bigint>, sizes array<int>, turns array<int>, places binary"
-_ANSWERS = "block bigint, bucket int, sizes array<int>, ids array<int>"
-
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
-    return np.r_[0, np.cumsum(sizes)]
+    return np.r_[0, np.cumsum(sizes, dtype=np.int64)]
 
 
 def _gather(values: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -57,29 +51,29 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int64)
-
-
-def _split_block(doc_ids: pa.Array, texts: pa.Array, block: int, buckets: int) -> Iterator[tuple]:
-    """A block's row of places, and its distinct words in one row per bucket."""
-    text, found = words.split_words(pc.replace_substring_regex(texts.fill_null(""), _LETTER_THEN_MARK, r"\1 \2"))
-    found = found.dictionary_encode()
-    place, distinct = found.indices.to_numpy(), found.dictionary
-    # Frequent words get small numbers, which take little room.
-    count = np.bincount(place, minlength=len(distinct))
-    order = np.argsort(-count, kind="stable")
-    number = np.empty(len(order), dtype=np.int64)
-    number[order] = np.arange(len(order))
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int32)
+
+
+def _block_words(texts: pa.ChunkedArray, buckets: int) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Words of a block's texts: each text's count, each word's number, and the distinct words by number with their buckets.
+
+    Words are numbered by bucket and alphabet, so the numbers do not depend on the order of the texts.
+    """
+    sizes, places, distinct = [], [], pa.array([], pa.string())
+    for chunk in texts.chunks:
+        text, found = words.split_words(pc.replace_substring_regex(chunk.fill_null(""), _LETTER_THEN_MARK, r"\1 \2"))
+        found = found.dictionary_encode()
+        sizes.append(np.bincount(text, minlength=len(chunk)))
+        both = pa.chunked_array([distinct, found.dictionary]).combine_chunks().dictionary_encode()
+        places.append(both.indices.to_numpy()[len(distinct) :][found.indices.to_numpy()])
+        distinct = both.dictionary
     data, offsets = words.text_bytes(distinct)
-    bucket = (words.span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(buckets)).astype(np.int64)[order]
-    dealt = np.argsort(bucket, kind="stable")
-    turn = np.empty(len(order), dtype=np.int32)
-    turn[dealt] = np.arange(len(order))
-    sizes = np.bincount(text, minlength=len(texts)).astype(np.int32)
-    yield block, None, None, doc_ids.to_pylist(), sizes, turn, _pack(number[place])
-    distinct, bounds = distinct.take(pa.array(order[dealt])), np.searchsorted(bucket[dealt], np.arange(buckets + 1))
-    for k in np.flatnonzero(np.diff(bounds)):
-        yield block, int(k), "\n".join(distinct[bounds[k] : bounds[k + 1]].to_pylist()), None, None, None, None
+    bucket = (words.span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(buckets)).astype(np.int32)
+    order = pc.array_sort_indices(distinct).to_numpy()
+    order = order[np.argsort(bucket[order], kind="stable")]
+    number = np.empty(len(order), dtype=np.int32)
+    number[order] = np.arange(len(order))
+    return np.concatenate([*sizes, np.zeros(0, int)]), number[np.concatenate([*places, np.zeros(0, int)])], distinct.take(pa.array(order)), bucket[order]
 
 
 def encode_texts(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
@@ -94,47 +88,47 @@ def encode_texts(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + total // BYTES_PER_GROUP
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        types = pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()
-        for batch in batches:
-            for first, texts in words.blocks(batch.column(1), BLOCK_BYTES):
-                rows = _split_block(batch.column(0).slice(first, len(texts)), texts, block, buckets)
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _BLOCKS.split(", ")])
-                block += 1
-
-    def encode(table: pa.Table) -> pa.Table:
+    blocks, buckets = 1 + total // BLOCK_BYTES, 1 + total // BUCKET_BYTES
+    # Both readers of the blocks below share this one shuffle of the texts.
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "block")
+
+    def ask(table: pa.Table) -> pa.Table:
+        _, _, distinct, bucket = _block_words(table.column("text"), buckets)
+        bounds = np.searchsorted(bucket, np.arange(buckets + 1))
+        held = np.flatnonzero(np.diff(bounds))
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[bounds[held], len(bucket)].astype(np.int32)), distinct)
+        block = np.full(len(held), table.column("block")[0].as_py())
+        return pa.table([pa.array(block), pa.array(held.astype(np.int32)), pc.binary_join(lists, "\n")], names=["block", "bucket", "words"])
+
+    def answer(table: pa.Table) -> pa.Table:
         asked = pc.split_pattern(table.column("words").combine_chunks(), "\n")
         found = asked.flatten().dictionary_encode()
-        coded = tokenizers.load_words(tokenizer).encode_batch_fast(found.dictionary.to_pylist(), add_special_tokens=False)
-        coded = [c.ids for c in coded]
-        sizes = np.array([len(ids) for ids in coded], dtype=np.int32)
-        values = np.fromiter((i for ids in coded for i in ids), dtype=np.int32, count=int(sizes.sum()))
-        chosen = found.indices.to_numpy()
-        bounds = asked.offsets.to_numpy() - asked.offsets[0].as_py()
-        lists = (bounds, sizes[chosen]), (_offsets(sizes[chosen])[bounds], _gather(values, sizes, chosen))
-        lists = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(held)) for at, held in lists]
-        return pa.table([table.column("block"), table.column("bucket"), *lists], names=["block", "bucket", "sizes", "ids"])
-
-    def assemble(places: pa.Table, answers: pa.Table) -> pa.Table:
-        row = places.to_batches()[0]
-        doc_ids, sizes, turns = (row.column(c).flatten() for c in ("doc_ids", "sizes", "turns"))
-        sizes, turns = sizes.to_numpy(), turns.to_numpy()
-        answers = answers.sort_by("bucket")
-        values, length = (np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in answers.column(k).chunks)]) for k in ("ids", "sizes"))
-        word = turns[_unpack(row.column("places")[0].as_py(), int(sizes.sum()))]
-        ends = _offsets(length[word])[_offsets(sizes)].astype(np.int32)
-        return pa.table([doc_ids, pa.ListArray.from_arrays(pa.array(ends), pa.array(_gather(values, length, word)))], names=["doc_id", "ids"])
-
-    stored = new_run_dir(docs.sparkSession, "words")
-    docs.mapInArrow(split, _BLOCKS).write.parquet(stored)
-    blocks = docs.sparkSession.read.schema(_BLOCKS).parquet(stored)
-    answers = blocks.where("bucket IS NOT NULL").select("block", "bucket", "words").groupBy("bucket").applyInArrow(encode, _ANSWERS)
-    places = blocks.where("bucket IS NULL").select("block", "doc_ids", "sizes", "turns", "places")
-    return places.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id bigint, ids array<int>")
+        coded = [c.ids for c in tokenizers.load_words(tokenizer).encode_batch_fast(found.dictionary.to_pylist(), add_special_tokens=False)]
+        sizes = np.array([len(ids) for ids in coded], dtype=np.int64)
+        values = np.fromiter((i for ids in coded for i in ids), dtype=np.int64, count=int(sizes.sum()))
+        rows, at = [], 0
+        for n in asked.value_lengths().to_pylist():
+            chosen = found.indices[at : at + n].to_numpy()
+            rows.append((n, _pack(sizes[chosen]), _pack(_gather(values, sizes, chosen))))
+            at += n
+        counts, *packed = zip(*rows, strict=True)
+        return pa.table([table.column("block"), table.column("bucket"), pa.array(counts), *(pa.array(c, pa.binary()) for c in packed)],
+                        names=["block", "bucket", "n", "sizes", "ids"])
+
+    def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        counts, number, _, _ = _block_words(texts.column("text"), buckets)
+        sizes, ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for row in answers.sort_by("bucket").select(["n", "sizes", "ids"]).to_pylist():
+            sizes.append(_unpack(row["sizes"], row["n"]))
+            ids.append(_unpack(row["ids"], int(sizes[-1].sum())))
+        sizes = np.concatenate(sizes)
+        ends = _offsets(sizes[number])[_offsets(counts)].astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(_gather(np.concatenate(ids), sizes, number)))
+        return pa.table([texts.column("doc_id"), lists], names=["doc_id", "ids"])
+
+    asked = docs.groupBy("block").applyInArrow(ask, "block bigint, bucket int, words string")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "block bigint, bucket int, n bigint, sizes binary, ids binary")
+    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id bigint, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
