@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from hourglass.llm import tokenizers, words
 
 #: Bytes of text in a block, and bytes of text whose distinct words one bucket takes.
-BLOCK_BYTES, BUCKET_BYTES = 16 << 20, 32 << 20
-#: Bytes of text split at once, words encoded at once and tokens decoded at once.
-SPLIT_BYTES, ENCODE_WORDS, DECODE_TOKENS = 2 << 20, 1 << 14, 1 << 20
+BLOCK_BYTES, BUCKET_BYTES = 12 << 20, 8 << 20
+#: Bytes of text split at once, words encoded and placed at once, and tokens decoded at once.
+SPLIT_BYTES, ENCODE_WORDS, PLACE_WORDS, DECODE_TOKENS = 2 << 20, 1 << 13, 1 << 18, 1 << 19
 
 # A mark after a letter never shares a token with it; taken apart, words with and without one are the same.
 _LETTER_THEN_MARK = r"([A-Za-z])([,.;:!?)])"
@@ -45,8 +45,12 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
 
 def _gather(values: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Concatenate the chosen ones of consecutive lists with the given sizes."""
-    taken = sizes[chosen]
-    return values[np.repeat(_offsets(sizes)[chosen] - _offsets(taken)[:-1], taken) + np.arange(taken.sum())]
+    starts, parts = _offsets(sizes), [values[:0]]
+    for at in range(0, len(chosen), PLACE_WORDS):
+        part = chosen[at : at + PLACE_WORDS]
+        taken = sizes[part]
+        parts.append(values[np.repeat(starts[part] - _offsets(taken)[:-1], taken) + np.arange(taken.sum())])
+    return np.concatenate(parts)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -74,12 +78,12 @@ def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def _encode(tokenizer: str, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens of each word, and all tokens."""
-    sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    sizes, ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     for at in range(0, len(found), ENCODE_WORDS):
         coded = tokenizers.load_words(tokenizer).encode_batch_fast(found[at : at + ENCODE_WORDS].to_pylist(), add_special_tokens=False)
         coded = [c.ids for c in coded]
-        sizes.append(np.array([len(c) for c in coded]))
-        ids.append(np.fromiter((i for c in coded for i in c), dtype=np.int64, count=int(sizes[-1].sum())))
+        sizes.append(np.array([len(c) for c in coded], dtype=np.int32))
+        ids.append(np.fromiter((i for c in coded for i in c), dtype=np.int32, count=int(sizes[-1].sum())))
     return np.concatenate(sizes), np.concatenate(ids)
 
 
@@ -154,7 +158,7 @@ def encode_texts(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataF
         doc_ids, counts = row.column("doc_ids").flatten(), row.column("sizes").flatten().to_numpy()
         held = row.column("lists").flatten()
         found = {r["bucket"]: r for r in answers.select(["bucket", "n", "sizes", "ids"]).to_pylist()}
-        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        sizes, ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for k in range(len(held)):
             asked = held[k].as_py()
             if asked["bucket"] in found:
@@ -167,12 +171,13 @@ def encode_texts(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataF
         sizes, ids = np.concatenate(sizes), np.concatenate(ids)
         word = _unpack(row.column("turns")[0].as_py(), len(sizes))[_unpack(row.column("places")[0].as_py(), int(counts.sum()))]
         ends = pa.array(_offsets(sizes[word])[_offsets(counts)].astype(np.int32))
-        return pa.table([doc_ids, pa.ListArray.from_arrays(ends, pa.array(_gather(ids, sizes, word).astype(np.int32)))], names=["doc_id", "ids"])
+        return pa.table([doc_ids, pa.ListArray.from_arrays(ends, pa.array(_gather(ids, sizes, word)))], names=["doc_id", "ids"])
 
     # Both readers take whole rows, so that they share one shuffle of the blocks.
     blocks = docs.mapInArrow(split, _BLOCKS).repartition("block")
     asked = blocks.groupBy("block").applyInArrow(ask, "block bigint, bucket int, n int, size int, words binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+    # Encoding takes long for its few bytes, so small buckets are not put together.
+    answers = asked.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer, _ANSWERS)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id bigint, ids array<int>")
 
 
