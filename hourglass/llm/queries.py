@@ -14,7 +14,7 @@ from hourglass.llm.segmentation import decode_tokens, sample_segmentations
 from hourglass.llm.sharding import shard_documents
 from hourglass.llm.token_counts import token_counts as count_tokens
 from hourglass.llm.toxicity import score_toxicity, train_toxicity
-from hourglass.llm.word_tokens import decode_texts, encode_texts, token_digests
+from hourglass.llm.word_tokens import encode_texts, token_digests
 from hourglass.sources.warehouse import read_table
 
 
@@ -83,4 +83,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents by way of their distinct words and decode them again; gives counts and checksums."""
-    return token_digests(decode_texts(encode_texts(read_table(spark, folder, "documents"))))
+    return token_digests(encode_texts(read_table(spark, folder, "documents")))

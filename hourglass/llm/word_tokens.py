@@ -181,38 +181,47 @@ def encode_texts(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataF
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id bigint, ids array<int>")
 
 
+def _decoded(tokenizer: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray, pa.Array]]:
+    """Ids, tokens and texts of some rows at a time."""
+    pieces = tokenizers.word_pieces(tokenizer)
+    for batch in batches:
+        ids = batch.column(1)
+        ends, first = _offsets(pc.fill_null(ids.value_lengths(), 0).to_numpy()), 0
+        while first < len(ids):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + DECODE_TOKENS, side="right")) - 1)
+            held = ids.slice(first, last - first)
+            bounds = pa.array((ends[first : last + 1] - ends[first]).astype(np.int32))
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(held.flatten())), " ")
+            yield batch.column(0).slice(first, len(held)), held, texts
+            first = last
+
+
 def decode_texts(encoded: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
-    """Add ``text``, the pieces that the ``ids`` stand for in the tokenizer's vocabulary, joined by blanks.
+    """The ``text`` of each row's ``ids``: their pieces in the tokenizer's vocabulary, joined by blanks.
 
     This is what a tokenizer without a decoder of its own gives; special tokens are kept. Null ids count as none.
+    Returns ``doc_id``, ``ids`` and ``text``.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = tokenizers.word_pieces(tokenizer)
-        for batch in batches:
-            ids = batch.column(1)
-            ends = _offsets(pc.fill_null(ids.value_lengths(), 0).to_numpy())
-            first = 0
-            while first < len(ids):
-                last = max(first + 1, int(np.searchsorted(ends, ends[first] + DECODE_TOKENS, side="right")) - 1)
-                held = ids.slice(first, last - first)
-                lists = pa.ListArray.from_arrays(pa.array((ends[first : last + 1] - ends[first]).astype(np.int32)), pieces.take(held.flatten()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(held)), held, pc.binary_join(lists, " ")], names=["doc_id", "ids", "text"])
-                first = last
+        for columns in _decoded(tokenizer, batches):
+            yield pa.RecordBatch.from_arrays(list(columns), names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
 
 
-def token_digests(decoded: DataFrame) -> DataFrame:
-    """Count and checksums of tokens and decoded texts: ``doc_id``, ``n_tokens``, ``ids_sha256`` (32-bit little-endian), ``decoded_sha256``."""
+def token_digests(encoded: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Checksums of tokens and of the texts that :func:`decode_texts` makes of them, in one pass.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of 32-bit little-endian integers) and ``decoded_sha256``.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(1)
-            data, ends = ids.flatten().to_numpy().astype("<u4"), _offsets(ids.value_lengths().to_numpy())
-            sums = [sha256(data[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), pa.array(sums, pa.string()), batch.column(2)],
+        for doc_id, ids, texts in _decoded(tokenizer, batches):
+            tokens, ends = (ids.flatten().to_numpy().astype("<u4"), _offsets(pc.fill_null(ids.value_lengths(), 0).to_numpy()))
+            data, bounds = words.text_bytes(texts)
+            sums = [[sha256(held[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:], strict=True)] for held, at in ((tokens, ends), (data, bounds))]
+            yield pa.RecordBatch.from_arrays([doc_id, pa.array(np.diff(ends)), *(pa.array(s, pa.string()) for s in sums)],
                                              names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    decoded = decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
-    return decoded.mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return encoded.select("doc_id", "ids").mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
