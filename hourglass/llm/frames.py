@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.session import work_dir
+from hourglass.session import new_run_dir, work_dir
 
-#: Rows of a few numbers that may be sent to every executor (some tens of MB).
-BROADCAST_ROWS = 500_000
+#: Rows, and bytes of the texts in them, that may be sent to every executor.
+BROADCAST_ROWS, BROADCAST_BYTES = 500_000, 64 << 20
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -21,12 +21,15 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a frame of narrow rows for broadcasting if its row count is within ``rows``.
+    """Mark a frame for broadcasting if it has at most ``rows`` rows and ``BROADCAST_BYTES`` of texts.
 
-    The frame should be cheap to count, such as one that :func:`cut` returned. A larger
+    The frame should be cheap to read, such as one that :func:`cut` returned. A larger
     frame comes back as it is and is joined by a shuffle.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    texts = {"string": lambda c: F.octet_length(c), "array<string>": lambda c: F.octet_length(F.array_join(c, ""))}
+    size = sum((F.coalesce(texts[kind](name), F.lit(0)) for name, kind in df.dtypes if kind in texts), F.lit(0))
+    n, held = df.limit(rows + 1).agg(F.count("*"), F.sum(size)).first()
+    return F.broadcast(df) if n <= rows and (held or 0) <= BROADCAST_BYTES else df
 
 
 def even_share(counts: list[int], total: int) -> int:
@@ -39,17 +42,31 @@ def even_share(counts: list[int], total: int) -> int:
     return max(1, *counts)
 
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """A stored copy of documents whose ``doc_id`` is unique and never null; the given one is in ``given_id_``.
+def free_name(df: DataFrame, wanted: str) -> str:
+    """A column name that ``df`` does not have yet, whatever the case: ``wanted``, with underscores added if need be."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
 
-    Decisions about single rows can be matched by it. :func:`with_given_ids` brings the given ids back.
+
+def with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents whose ``doc_id`` is unique and never null, and the name of the column that holds the given one.
+
+    Decisions about single rows can be matched by it. :func:`with_given_ids` brings the given ids back. Documents
+    whose own ids are unique keep them and are not copied; others are stored once with numbers of their rows.
     """
-    row_id = F.monotonically_increasing_id()
-    return cut(docs.select("*", F.col("doc_id").alias("given_id_")).withColumn("doc_id", row_id))
+    given = free_name(docs, "given_id")
+    rows = docs.select("*", F.col("doc_id").alias(given))
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return rows, given
+    stored = new_run_dir(docs.sparkSession, "numbered")
+    rows.withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(stored)
+    return docs.sparkSession.read.parquet(stored), given
 
 
-def with_given_ids(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("doc_id", F.col("given_id_")).drop("given_id_")
+def with_given_ids(rows: DataFrame, given: str) -> DataFrame:
+    return rows.withColumn("doc_id", F.col(given)).drop(given)
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:

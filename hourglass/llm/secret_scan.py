@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
 Every long run of characters that keys are made of is a candidate, and so is whatever is assigned
-to a name that announces a secret, such as a short password. The forest judges a candidate by
+to a name that announces a secret, such as a short password, and every private key from its first
+line to its last. The forest judges a candidate by
 its length, its changes between kinds of characters, how much of it the corpus's own words
 cover, whether it belongs to a path, and the words around it. It learns from labelled
 findings; :func:`label_findings` provides labels for the clear cases where nobody has
@@ -18,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.frames import cut, small_side
+from hourglass.llm.frames import cut, free_name, small_side
 
 #: Characters of context kept on either side.
 CONTEXT = 48
@@ -26,7 +27,7 @@ CONTEXT = 48
 _BEFORE, _AFTER = rf"(?<=([\s\S]{{{CONTEXT}}}|^[\s\S]{{0,{CONTEXT - 1}}}))", rf"(?=([\s\S]{{0,{CONTEXT}}}))"
 #: Characters of keys, and the least length of a candidate.
 CANDIDATE = rf"(?<![A-Za-z0-9_+/.\-])(?=[A-Za-z0-9_+/.\-]{{16}}){_BEFORE}([A-Za-z0-9_+/.\-]++={{0,2}}){_AFTER}"
-#: Occurrences from which a word of the corpus counts as known.
+#: Different texts, about, from which a word of the corpus counts as known.
 KNOWN_WORD = 5
 #: Most labelled findings that a forest is trained on.
 TRAINING_ROWS = 20_000
@@ -39,14 +40,20 @@ KEY_PREFIXES = "AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xoxb-|xoxp-|sk_live_
 
 # A name with one of the secret words in it, in snake case or camel case.
 _CAPITALISED = "|".join(word.capitalize() for word in SECRET_WORDS.split("|"))
-SECRET_NAME = rf"(?:(?<![A-Za-z])(?i:{SECRET_WORDS})|(?=[A-Z])(?<=[a-z])(?:{_CAPITALISED}))(?![a-z])[\w\-]{{0,40}}"
+_SECRET_WORD = rf"(?:(?<![A-Za-z])(?i:{SECRET_WORDS})|(?=[A-Z])(?<=[a-z])(?:{_CAPITALISED}))(?![a-z])"
+SECRET_NAME = rf"(?<![\w\-])(?=[\w\-]*?{_SECRET_WORD})[\w\-]++"
 # What stands between a name and its value: closing quotes or brackets, a type, and the sign of assignment.
 _ASSIGNS = r"[\"'`\]]{0,2}[ \t]*(?::[ \t]*[\w.\[\]]+[ \t]*(?==))?(?::=|=>|:|={1,3})[ \t]*"
-# A value in quotes, which may hold escaped ones, or else all up to white space but for closing punctuation.
-_QUOTED = "|".join(rf"(?<={q})(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,50}}(?={q})" for q in "\"'`")
+# A value in quotes, or else all up to white space but for closing punctuation. A quote that an odd number of
+# backslashes precedes is escaped and part of the value.
+_ESCAPED = r"(?<!(?<!\\)\\(?:\\\\){0,20})"
+_QUOTED = "|".join(rf"(?<={q})(?!{q})[^\n]*?(?={q}){_ESCAPED}" for q in "\"'`")
 _VALUE = rf"{_QUOTED}|[^\s\"'`](?:\S*[^\s,;)\]}}\"'`])?"
 #: Values of any length and any characters that are assigned to such a name.
 ASSIGNED = rf"{SECRET_NAME}{_ASSIGNS}[\"'`]?{_BEFORE}({_VALUE}){_AFTER}"
+#: Private keys as whole blocks. The header lines that some have between the marks hold a few single dashes.
+_MARK = r"(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+KEY_BLOCK = rf"{_BEFORE}(-----BEGIN {_MARK}[^\-]*+(?:-[^\-]++){{0,8}}-----END {_MARK}){_AFTER}"
 #: Values shorter than this are redacted only where they are not part of a longer word.
 SHORT_VALUE = 16
 
@@ -62,11 +69,20 @@ def _matches(pattern: str) -> Column:
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """All candidates: ``doc_id``, ``value`` and the text right ``before`` and ``after`` it, other candidates included."""
+    """All candidates: ``doc_id``, ``value`` and the text right ``before`` and ``after`` it, other candidates included.
+
+    ``named`` says that the value is assigned to a name with a secret word. A long run for which that holds
+    comes twice, once by itself and once as an assigned value; ``again`` marks the second.
+    """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(f"{CANDIDATE}|{ASSIGNED}"))
-    # An assigned value that is a long run as a whole is found as such already.
-    others = F.filter(_matches(ASSIGNED), lambda m: ~m["value"].rlike(f"^(?:{CANDIDATE})$"))
-    return docs.select("doc_id", F.inline(F.concat(_matches(CANDIDATE), others))).select("doc_id", "value", "before", "after")
+
+    def found(pattern: str, named: bool) -> Column:
+        again = lambda m: m["value"].rlike(f"^(?:{CANDIDATE})$") if named else F.lit(False)
+        return F.transform(_matches(pattern), lambda m: F.struct(
+            m["before"].alias("before"), m["value"].alias("value"), m["after"].alias("after"), F.lit(named).alias("named"), again(m).alias("again")))
+
+    kinds = F.concat(found(CANDIDATE, False), found(ASSIGNED, True), found(KEY_BLOCK, False))
+    return docs.select("doc_id", F.inline(kinds)).select("doc_id", "value", "before", "after", "named", "again")
 
 
 def _word_parts(value: Column) -> Column:
@@ -75,10 +91,15 @@ def _word_parts(value: Column) -> Column:
 
 
 def known_words(docs: DataFrame, parts: DataFrame, least: int = KNOWN_WORD) -> DataFrame:
-    """Those of the given ``word`` rows that occur at least ``least`` times as whole words in all documents."""
-    found = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+")).alias("word"))
+    """Those of the given ``word`` rows that are whole words of at least ``least`` different texts.
+
+    Each text sets one of 64 bits, so that copies of a text count once and counting takes one number per word. Texts
+    that share a bit count once too; a word may need a few texts more.
+    """
+    text = F.col("text").cast("string")
+    found = docs.select(F.pmod(F.xxhash64(text), F.lit(64)).cast("int").alias("bit"), F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word"))
     found = found.where(F.length("word") >= 3).join(small_side(parts), "word", "left_semi")
-    return found.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("word")
+    return found.groupBy("word").agg(F.expr("bit_count(bit_or(shiftleft(1L, bit)))").alias("n")).where(F.col("n") >= least).select("word")
 
 
 def describe_candidates(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -99,7 +120,7 @@ def describe_candidates(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         "in_path": value.rlike(r"/[a-z0-9_.\-]+/|^/|\.[a-z]{2,4}$") | before.rlike(r"(://|[@\\/])$"),
         "assigned": before.rlike(r"[:=]\s*[\"'`]?$"),
         "quoted": before.rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]"),
-        "near_secret": F.regexp_like(before, word(SECRET_WORDS)) | F.col("before").rlike(f"{SECRET_NAME}{_ASSIGNS}[\"'`]?$"),
+        "near_secret": F.regexp_like(before, word(SECRET_WORDS)) | F.col("named"),
         "near_harmless": F.regexp_like(before, word(HARMLESS_WORDS)),
     }
     described = candidates.join(small_side(cut(covered)), "value", "left").select(
@@ -118,12 +139,13 @@ def label_findings(findings: DataFrame) -> DataFrame:
     """Label the clear cases: 1 for a secret, 0 for a harmless string; others are left out.
 
     Secrets have a well-known format, or are assigned to a name that announces a secret and hold
-    digits, more than a short number. Harmless are other strings of letters or of digits alone, paths,
+    digits, more than a short number. Private key blocks always are. Harmless are other strings of letters or of digits alone, paths,
     strings of less than four characters, and what a word announces as harmless.
     """
     length, plain = F.length("value"), ~F.col("value").rlike(r"[^\w+/.\-=\s]")
     secret = F.col("value").rlike(f"^(?:{KEY_PREFIXES})") & (F.col("digits") > 0)
     secret |= (F.col("assigned") == 1) & (F.col("near_secret") == 1) & (F.col("digits") > 0.05)
+    secret |= F.col("value").startswith("-----BEGIN ")
     secret &= (length >= 4) & ~F.col("value").rlike("^[0-9.,:%-]{1,7}$")
     harmless = ((F.col("digits") == 0) & plain) | (length < 4) | ~F.col("value").rlike("[A-Za-z]")
     harmless |= (F.col("in_path") == 1) | (F.col("near_harmless") == 1)
@@ -160,7 +182,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
 
     ``labelled`` holds reviewed findings with ``label`` and the forest's features; without it the clear cases
     among the documents' own candidates are used. A value that occurs several times in a document is judged
-    by its most suspicious occurrence. If all labels are of one kind, that label decides for every candidate.
+    by its most suspicious occurrence. If all labels are of one kind, that label decides for every candidate. A private
+    key block is a secret whatever the forest says.
     Null texts hold no secrets; rows that share an id count as one document.
     """
     candidates = cut(find_candidates(docs))
@@ -172,20 +195,22 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     else:
         judged = model.forest.transform(_vectors(described))
         judged = judged.withColumn("score", vector_to_array("probability")[1]).drop("probability").withColumnRenamed("score", "probability")
-    found = judged.groupBy("doc_id", "value").agg(F.count("*").alias("occurrences"), F.max("probability").alias("probability"))
+    sure = F.when(F.col("value").startswith("-----BEGIN "), 1.0).otherwise(F.col("probability"))
+    found = judged.groupBy("doc_id", "value").agg(F.count_if(~F.col("again")).alias("occurrences"), F.max(sure).alias("probability"))
     return found.where(F.col("probability") >= threshold)
 
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame, mark: str = "<secret>") -> DataFrame:
     """Replace every found secret in ``text`` by ``mark``; all other columns and rows stay as they are."""
-    values = secrets.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
+    held = free_name(docs, "secrets")
+    values = secrets.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_set("value").alias(held))
     # Longer values go first, so that a secret within another one does not break it.
-    longest = F.reverse(F.array_sort(F.transform("_secrets", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
+    longest = F.reverse(F.array_sort(F.transform(held, lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
     # A short value is quoted as a pattern; the mark's own backslashes and dollar signs stay as they are.
     quoted = lambda v: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
     literal = F.lit(mark.replace("\\", r"\\").replace("$", r"\$"))
     clean = F.aggregate(longest, F.col("text"), lambda text, s: F.when(
         s["n"] < SHORT_VALUE, F.regexp_replace(text, quoted(s["v"]), literal)).otherwise(F.replace(text, s["v"], F.lit(mark))))
     joined = docs.join(small_side(cut(values)), "doc_id", "left")
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)
+    text = F.when(F.col(held).isNull(), F.col("text")).otherwise(clean)
     return joined.withColumn("text", text).select(*docs.columns)

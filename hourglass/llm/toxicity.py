@@ -25,8 +25,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from hourglass.llm import words
 from hourglass.llm.frames import cut, even_share
 
-#: Most labelled documents that a model is trained on, and most words of its lexicon.
-TRAINING_ROWS, LEXICON_WORDS = 20_000, 300
+#: Most labelled documents that a model is trained on.
+TRAINING_ROWS = 20_000
 #: A lexicon word occurs in at least so many toxic training texts, so many standard deviations above its expected share.
 LEXICON_TEXTS, LEXICON_DEVIATIONS = 8, 6.0
 #: Words on either side of a hit in which a second-person pronoun counts as near.
@@ -164,8 +164,7 @@ def _learn_lexicon(labelled: DataFrame) -> list[tuple[int, float]]:
     expected = share * (F.col("t") + F.col("c"))
     counts = counts.withColumn("odds", odds).withColumn("deviation", (F.col("t") - expected) / F.sqrt(expected * (1 - share)))
     counts = counts.where((F.col("t") >= LEXICON_TEXTS) & (F.col("deviation") >= LEXICON_DEVIATIONS))
-    chosen = counts.orderBy(F.desc("deviation"), "word").limit(LEXICON_WORDS).collect()
-    return list((listed | {r["word"]: r["odds"] for r in chosen}).items())
+    return list((listed | {r["word"]: r["odds"] for r in counts.collect()}).items())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -173,7 +172,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are ignored. At most
     ``rows`` labels are used, chosen by a hash of the id, equally many of either kind as far as there are;
-    the calibration weighs them by their true share. Without both kinds of labels the model has no trees and scores every text with the share of toxic labels, 0 if there are none.
+    the calibration weighs them by their true share. Without both kinds of labels in each part of the training,
+    the model has no trees and scores every text with the share of toxic labels, 0 if there are none.
     """
     chosen = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).dropna()
     counts = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
@@ -193,7 +193,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     lexicon = _learn_lexicon(known.where("part < 4"))
     examples = _with_features(known.where("part >= 4").repartition(4), lexicon).persist()
     fitting = examples.where("part < 8")
-    if fitting.select("label").distinct().count() < 2:
+    # Both the trees and the curve need labels of either kind.
+    if examples.groupBy(F.col("part") < 8).agg(F.countDistinct("label").alias("kinds")).where("kinds = 2").count() < 2:
         return ToxicityModel([], None, None, toxic / n)
     trees = GBTClassifier(maxIter=16, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=8).fit(fitting)
     judged = _margin(trees, examples.where("part >= 8"))

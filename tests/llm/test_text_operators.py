@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hourglass.llm import (
     chat_format, components, decontamination, language_id, near_duplicates, quality_rules, secret_scan, segmentation,
@@ -333,6 +334,31 @@ def test_short_and_punctuated_passwords_are_found_and_redacted(spark):
     assert [clean[i] for i in range(3)] == ['password = "<secret>" ', "db_password: <secret>\n", "dbPwd=<secret>; pa55word stays "]
 
 
+def test_private_keys_of_any_length_and_values_of_long_names_are_found(spark):
+    rng = random.Random(17)
+    # Keys made up for the test.
+    line = lambda: "".join(rng.choice("ABCDEFGHabcdefgh01234567+/") for _ in range(64))
+    block = lambda n, end, kind="": end.join([f"-----BEGIN {kind}PRIVATE KEY-----", *(line() for _ in range(n)), f"-----END {kind}PRIVATE KEY-----"])
+    keys = [block(12, "\n"), block(52, "\\n"), block(400, "\n", "RSA "), block(1, "\r\n", "EC ")]
+    keys += ["-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-256-CBC,00\n\n" + line() + "\n-----END RSA PRIVATE KEY-----"]
+    texts = [f"before\n{keys[0]}\nafter", f'{{"private_key": "{keys[1]}", "id": 1}}', *(f"{k} x" for k in keys[2:])]
+    name, long = f"secret_{'of_the_department_' * 6}x", "a1\\n" * 90 + '\\"b2'
+    texts += [f'{name} = "{made_up_key(rng, 12)}"', f'password = "{long}" end', "-----BEGIN PRIVATE KEY----- is how one starts"]
+    texts += [f'{sentence(rng, 8)} token = "{made_up_key(rng)}"' for _ in range(30)]
+    texts += [f"{sentence(rng, 8)} commit {made_up_key(rng)}" for _ in range(30)]
+    docs = frame(spark, texts).withColumn("secrets", F.lit("clash"))
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, secret_scan.scan_secrets(docs)).collect()}
+    assert [clean[i] for i in range(8)] == [
+        "before\n<secret>\nafter", '{"private_key": "<secret>", "id": 1}', "<secret> x", "<secret> x", "<secret> x",
+        f'{name} = "<secret>"', 'password = "<secret>" end', texts[7]]
+
+
+def test_a_string_in_many_copies_of_one_text_is_no_known_word(spark):
+    docs = frame(spark, ["zqxwvk stands here"] * 100 + [f"common text {i}" for i in range(100)])
+    parts = spark.createDataFrame([("zqxwvk",), ("common",), ("absent",)], "word string")
+    assert [r.word for r in secret_scan.known_words(docs, parts).collect()] == ["common"]
+
+
 # Toxicity. The abusive words are made-up markers or mild insults, for the tests only.
 
 
