@@ -25,34 +25,39 @@ from hourglass.sources.warehouse import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the folder's labels, does not reject."""
+    """Documents that the toxicity model, trained on the folder's labels, does not reject.
+
+    All documents stay if the labels are too few, or too much alike, to train a model.
+    """
     model = train_toxicity(docs, read_table(spark, folder, "labels"))
-    rows = with_row_ids(docs)
-    return with_given_ids(without(rows, score_toxicity(rows, model).where("predicted = 1")))
+    if model.trees is None:
+        return docs
+    rows, given = with_row_ids(docs)
+    return with_given_ids(without(rows, score_toxicity(rows, model).where("predicted = 1")), given)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    rows = with_row_ids(docs)
+    rows, given = with_row_ids(docs)
     groups = near_duplicates(rows, width=5, percent=80).select("doc_id", "component_id")
-    groups = cut(groups.join(rows.select("doc_id", "given_id_"), "doc_id"))
+    groups = cut(groups.join(rows.select("doc_id", F.col(given).alias("given")), "doc_id"))
     # Rows without an id stay only if no row of their group has one.
-    order = F.struct(F.col("given_id_").isNull(), "given_id_", "doc_id")
+    order = F.struct(F.col("given").isNull(), "given", "doc_id")
     first = groups.groupBy("component_id").agg(F.min(order)["doc_id"].alias("first"), F.count("*").alias("n"))
     first = small_side(cut(first.where("n > 1").drop("n")))
-    return with_given_ids(without(rows, groups.join(first, "component_id").where("doc_id != first")))
+    return with_given_ids(without(rows, groups.join(first, "component_id").where("doc_id != first")), given)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the folder's benchmark."""
-    rows = with_row_ids(docs)
-    return with_given_ids(without(rows, benchmark_matches(rows, read_table(spark, folder, "benchmark"))))
+    rows, given = with_row_ids(docs)
+    return with_given_ids(without(rows, benchmark_matches(rows, read_table(spark, folder, "benchmark"))), given)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
-    rows = with_row_ids(docs)
-    clean = with_given_ids(redact_secrets(rows, scan_secrets(rows)))
+    rows, given = with_row_ids(docs)
+    clean = with_given_ids(redact_secrets(rows, scan_secrets(rows)), given)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
