@@ -12,17 +12,17 @@ import re
 import traceback
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import audits, clients, detail, exceptions, normalize, reports
-from hourglass.operators.load_checks import required_columns_check, task_load_summary
-from hourglass.plans.sinks import Refused, load_lookup, months_between, read_if_exists, replace_table, replace_window, stage
+from hourglass.operators.load_checks import required_columns_findings, required_counts, task_load_summary
+from hourglass.plans.sinks import Refused, load_lookup, months_between, replace_table, replace_window, stage, stored_table
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import remove_own_folders, require_utc
 from hourglass.sources import landing
 from hourglass.sources.lookup import report_lookup
-from hourglass.sources.warehouse import table_path
+from hourglass.sources.warehouse import read_table, table_path, unfinished_write
 
 STAGE_SCHEMA = "stage string, status string, rows_written bigint, message string"
 
@@ -137,7 +137,7 @@ def pre_replace_audits(spark: SparkSession, warehouse: str, stored: DataFrame, i
     """
     label = f"{start.year:04d}-{start.month:02d}"
     if projects is None:
-        projects = spark.read.parquet(table_path(warehouse, "projects"))
+        projects = read_table(spark, warehouse, "projects")
     removed = audits.removed_entries(stored, incoming, projects, start, end, rules)
     removed.write.mode("overwrite").parquet(f"{table_path(warehouse, 'audit_removed_entries')}/window_start={label}")
     audits.oosoob_tag_reconciliation(incoming, pages, start, end).write.mode("overwrite").parquet(
@@ -183,25 +183,36 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
     The extract's projects are normalised and staged once, first; then the
     three independent loads (projects then tasks, users, the time-entry
     window) are submitted as concurrent Spark jobs from driver threads, and
-    the audit runs once all have finished. Returns one row per stage: stage,
-    status, rows_written, message.
+    the audit runs once all have finished. How far the written rows fill their
+    required columns is counted while they are staged, so that the audit describes
+    exactly these rows without reading them again. Returns one row per stage:
+    stage, status, rows_written, message.
     """
     require_utc(spark)
     made: list[str] = []
     ex = Extract(pages, as_of, rules, staged=True, made=made)
     start, end = sync_window(as_of, rules)
     result: dict[str, tuple] = {}
+    filled: dict[str, dict[str, int]] = {}
+
+    def staged_rows(name: str, rows: DataFrame, written=None) -> tuple[str, DataFrame]:
+        """Stage the rows of a table and count how many of those to be written fill the required columns."""
+        seen = Observation()
+        folder, copy = stage(spark, rows.observe(seen, *required_counts(name, rows, written)), name, made=made)
+        filled[name] = seen.get
+        return folder, copy
+
     projects = None
     if "projects" in stages or "tasks" in stages:
         try:
-            projects = stage(spark, ex.projects().select(*normalize.PROJECT_COLUMNS), "projects", made=made)[1]
+            project_folder, projects = staged_rows("projects", ex.projects().select(*normalize.PROJECT_COLUMNS))
         except Exception as e:
             result["projects"] = ("projects", "failed", None, _message(e))
 
     def load_projects_and_tasks():
         if "projects" in stages and "projects" not in result:
             result["projects"] = _run("projects", lambda: _written(
-                replace_table(spark, projects, warehouse, "projects", allow_shrink, rules, staged=True)))
+                replace_table(spark, projects, warehouse, "projects", allow_shrink, rules, staged=project_folder)))
         if "tasks" not in stages:
             return
         if "projects" in stages and result["projects"][1] != "ok":
@@ -214,28 +225,31 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
             tasks = stage(spark, ex.tasks(), "task-items", made=made)[1]
             task_load_summary(tasks, scope).write.mode("overwrite").parquet(table_path(warehouse, "audit_task_load"))
             kept, _ = normalize.scope_and_dedupe_tasks(tasks, scope)
-            return _written(replace_table(spark, kept.select(*normalize.TASK_COLUMNS), warehouse, "tasks",
-                                          allow_shrink, rules, made=made))
+            folder, rows = staged_rows("tasks", kept.select(*normalize.TASK_COLUMNS))
+            return _written(replace_table(spark, rows, warehouse, "tasks", allow_shrink, rules, staged=folder))
 
         result["tasks"] = _run("tasks", load_tasks) if projects is not None else (
             "tasks", "skipped", None, "projects failed")
 
     def load_users():
-        result["users"] = _run("users", lambda: _written(replace_table(
-            spark, ex.users().select(*normalize.USER_COLUMNS), warehouse, "users", allow_shrink, rules, made=made)))
+        def go():
+            folder, rows = staged_rows("users", ex.users().select(*normalize.USER_COLUMNS))
+            return _written(replace_table(spark, rows, warehouse, "users", allow_shrink, rules, staged=folder))
+
+        result["users"] = _run("users", go)
 
     def load_timelogs():
         def go():
-            incoming = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs",
-                             made=made)[1]
-            stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
+            inside = F.coalesce((F.col("log_date") >= F.lit(start)) & (F.col("log_date") < F.lit(end)), F.lit(False))
+            folder, incoming = staged_rows("timelogs", ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), inside)
+            stored = stored_table(spark, warehouse, "timelogs")
             if stored is not None:
                 try:
                     pre_replace_audits(spark, warehouse, stored, incoming, pages, start, end, rules, projects)
                 except Exception as e:  # an audit only reports; the load goes on without it
                     notes.append(f"audits before the reload not known: {_message(e)}")
             return _written(replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, start, end,
-                                           staged=True))
+                                           staged=folder))
 
         notes: list[str] = []
         row = _run("timelogs", go)
@@ -251,30 +265,32 @@ def full_sync(spark: SparkSession, pages: DataFrame, warehouse: str, as_of: dt.d
             f.result()
 
     def audit():
-        tl = spark.read.parquet(table_path(warehouse, "timelogs"))
-        u = spark.read.parquet(table_path(warehouse, "users"))
-        p = spark.read.parquet(table_path(warehouse, "projects"))
-        t = spark.read.parquet(table_path(warehouse, "tasks"))
+        tl, u, p, t = (read_table(spark, warehouse, name) for name in ("timelogs", "users", "projects", "tasks"))
         audits.unresolved_users(tl, u).write.mode("overwrite").parquet(table_path(warehouse, "audit_unresolved_users"))
         audits.join_coverage(tl, p, t).write.mode("overwrite").parquet(table_path(warehouse, "audit_join_coverage"))
         return (spark.read.parquet(table_path(warehouse, "audit_unresolved_users")).count()
                 + spark.read.parquet(table_path(warehouse, "audit_join_coverage")).count())
 
-    def about_to_write() -> dict[str, DataFrame]:
-        return {"projects": ex.projects(), "tasks": ex.tasks(), "users": ex.users(), "timelogs": ex.timelogs()}
-
     if "audit" in stages:
         result["audit"] = _run("audit", audit)
         try:
-            required_columns_check(about_to_write()).write.mode("overwrite").parquet(
+            written = {name: filled[name] for name in SYNC_STAGES if name in filled and result[name][1] == "ok"}
+            required_columns_findings(spark, written).write.mode("overwrite").parquet(
                 table_path(warehouse, "audit_required_columns"))
         except Exception as e:  # findings warn and never stop a load
             result["audit"] = (*result["audit"][:3], f"required columns not checked: {_message(e)}")
-    remove_own_folders(spark, made)
+    # A staged copy that a stopped write still needs stays.
+    remove_own_folders(spark, [m for m in made if m not in _needed(spark, warehouse)])
     out = [result.get(s_, (s_, "skipped", None, "not run")) for s_ in SYNC_STAGES]
     return spark.createDataFrame(out, STAGE_SCHEMA)
 
 
+def _needed(spark: SparkSession, warehouse: str) -> set[str]:
+    """Staged copies that unfinished writes of the loaded tables are to be completed from."""
+    notes = [unfinished_write(spark, warehouse, name) for name in ("projects", "tasks", "users", "timelogs")]
+    return {note["folder"] for note in notes if note is not None}
+
+
 MONTH_RE = re.compile(r"^(\d{4})-(0[1-9]|1[0-2])$")
 
 
@@ -294,33 +310,35 @@ def backfill(spark: SparkSession, pages: DataFrame, warehouse: str, months: list
     """Reload each listed month of time entries from landed pages, independently and idempotently.
 
     Before each replace the removed-entry and tag reconciliation audits run
-    over that month; other months and tables are not touched. Coverage is
-    audited once at the end.
+    over that month; other months and tables are not touched. ``removed_ids`` is
+    NULL where they failed. Coverage is audited once at the end.
     """
     wanted = parse_months(months)
     require_utc(spark)
     made: list[str] = []
     ex = Extract(pages, as_of, rules, staged=True, made=made)
-    incoming_all = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs",
-                         made=made)[1]
+    folder, incoming = stage(spark, ex.timelogs().select(*normalize.TIMELOG_COLUMNS, "batch_id"), "timelogs", made=made)
     uncounted = pages.filter(F.col("extract") != "oosoob")
     out = []
     for m in wanted:
         end = _add_months(m, 1)
         in_month = (F.col("log_date") >= F.lit(m)) & (F.col("log_date") < F.lit(end))
-        incoming = incoming_all.filter(in_month)
-        stored = read_if_exists(spark, table_path(warehouse, "timelogs"))
-        removed = 0
-        if stored is not None:
-            covered = pages if (m, end) == sync_window(as_of, rules) else uncounted
-            removed = pre_replace_audits(spark, warehouse, stored, incoming_all, covered, m, end, rules)["removed"]
-        st = replace_window(spark, incoming.select(*normalize.TIMELOG_COLUMNS), warehouse, m, end, staged=True).first()
+        stored = stored_table(spark, warehouse, "timelogs")
+        removed = None
+        if stored is None:
+            removed = 0
+        else:
+            try:
+                removed = pre_replace_audits(spark, warehouse, stored, incoming, uncounted, m, end, rules)["removed"]
+            except Exception:  # an audit only reports; the month is loaded without it
+                traceback.print_exc()
+        month = incoming.filter(in_month).select(*normalize.TIMELOG_COLUMNS)
+        st = replace_window(spark, month, warehouse, m, end, staged=folder).first()
         status = "ok" if st["status"] in ("written", "noop") else "refused"
         out.append((f"{m.year:04d}-{m.month:02d}", status, st["rows_deleted"], st["rows_inserted"] if status == "ok" else 0,
                     removed))
-    tl = spark.read.parquet(table_path(warehouse, "timelogs"))
-    audits.join_coverage(tl, spark.read.parquet(table_path(warehouse, "projects")),
-                         spark.read.parquet(table_path(warehouse, "tasks"))).write.mode("overwrite").parquet(
+    tl, p, t = (read_table(spark, warehouse, name) for name in ("timelogs", "projects", "tasks"))
+    audits.join_coverage(tl, p, t).write.mode("overwrite").parquet(
         table_path(warehouse, "audit_join_coverage"))
     remove_own_folders(spark, made)
     return spark.createDataFrame(out, BACKFILL_SCHEMA)
@@ -364,13 +382,10 @@ def publish_reports(spark: SparkSession, warehouse: str, lookup_cells: DataFrame
         return spark.createDataFrame([(n, "failed", None) for n in REPORT_NAMES], PUBLISH_SCHEMA)
     lookup = report_lookup(loaded)
 
-    def rd(name):
-        return spark.read.parquet(table_path(warehouse, name))
-
     def pub(name):
         return spark.read.parquet(f"{warehouse}/reports/{name}.parquet")
 
-    tl, pj, tk, us = rd("timelogs"), rd("projects"), rd("tasks"), rd("users")
+    tl, pj, tk, us = (read_table(spark, warehouse, name) for name in ("timelogs", "projects", "tasks", "users"))
     builders = {
         "exception_missing_activity_with_time": lambda: exceptions.missing_activity_with_time(tk, pj, us, tl, rules),
         "exception_missing_activity_no_time": lambda: exceptions.missing_activity_no_time(tk, pj, us, tl, rules),

@@ -2,9 +2,12 @@
 
 Every write stages its input under a fresh per-run folder first, counts the
 staged Parquet (a footer-level count), applies its guard, and only then
-replaces the target. A refused write leaves the target untouched. Plain
-Parquet gives no multi-file transaction, so a replace is rerunnable but not
-atomic: rerunning the same input converges to the same table.
+replaces the target. A refused write leaves the target untouched.
+
+Plain Parquet gives no multi-file transaction, so :func:`put_in_place` notes
+beside the table where the staged rows lie before it replaces anything. If the
+job stops there, readers take the noted rows, and every writer of the table
+finishes the noted write before its own. No stop loses a row.
 
 Time entries are stored partitioned by ``log_month`` ('YYYY-MM'); a window
 replace rewrites only the months of its window.
@@ -23,9 +26,8 @@ from hourglass.functions import before_month, on_or_after_month
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import new_run_dir, remove_own_folders
 from hourglass.sources.lookup import LOOKUP_COLUMNS, typed_lookup
-from hourglass.sources.warehouse import table_path
+from hourglass.sources.warehouse import MONTH_COLUMN, noted_rows, read_table, set_note, table_path, unfinished_write
 
-MONTH_COLUMN = "log_month"
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a month
 
 
@@ -42,6 +44,37 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _place(spark: SparkSession, warehouse: str, table: str) -> bool:
+    """Carry out a table's noted write, if there is one, and clear the note."""
+    note = unfinished_write(spark, warehouse, table)
+    if note is None:
+        return False
+    rows, target = noted_rows(spark, note), table_path(warehouse, table)
+    if note["months"] is None:
+        by = [MONTH_COLUMN] if note["by_month"] else []
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(target)
+    else:
+        overwrite_months(spark, rows, target, note["months"])
+    set_note(spark, warehouse, table, None)
+    return True
+
+
+def put_in_place(spark: SparkSession, warehouse: str, table: str, folder: str, columns: list[str],
+                 by_month: bool = False, months: list[str | None] | None = None) -> None:
+    """Replace a table, or some of its months, by the staged rows in ``folder``, so that a stop loses nothing.
+
+    ``folder`` must stay until this returns; after a stop it is needed until the next write of the table.
+    """
+    set_note(spark, warehouse, table, (folder, columns, by_month, months))
+    _place(spark, warehouse, table)
+
+
+def stored_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
+    """A table as its writers must see it: with any stopped write finished. None if it does not exist."""
+    _place(spark, warehouse, table)
+    return read_if_exists(spark, table_path(warehouse, table))
+
+
 def stage(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
           made: list[str] | None = None) -> tuple[str, DataFrame]:
     """Write ``df`` once under a new run folder and return the folder and a reader over it.
@@ -67,27 +100,28 @@ REPLACE_SCHEMA = "status string, existing_rows bigint, new_rows bigint, reason s
 
 
 def replace_table(spark: SparkSession, df: DataFrame, warehouse: str, table: str, allow_shrink: bool = False,
-                  rules: Rules = DEFAULT_RULES, staged: bool = False, made: list[str] | None = None) -> DataFrame:
+                  rules: Rules = DEFAULT_RULES, staged: str | None = None, made: list[str] | None = None) -> DataFrame:
     """Fully replace a dimension table behind the empty and shrink guards.
 
     Refuses 0 new rows always; refuses fewer than half the stored rows unless
     ``allow_shrink`` (exactly half passes). A missing or empty target skips
-    the ratio test. ``staged`` says ``df`` already reads a staged copy of
-    this run. Returns one status row.
+    the ratio test. ``staged`` names the folder of this run that ``df`` reads, if it
+    is staged already. Returns one status row.
     """
-    target = table_path(warehouse, table)
-    if not staged:
-        _, df = stage(spark, df, table, made=made)
-    staged_df = df
-    new_rows = staged_df.count()
-    existing = read_if_exists(spark, target)
+    own = staged is None
+    if own:
+        staged, df = stage(spark, df, table)
+    new_rows = df.count()
+    existing = stored_table(spark, warehouse, table)
     existing_rows = existing.count() if existing is not None else None
-    if new_rows == 0:
-        return _status_row(spark, REPLACE_SCHEMA, ("refused", existing_rows, new_rows, "empty"))
-    if existing_rows and not allow_shrink and new_rows < rules.shrink_ratio * existing_rows:
-        return _status_row(spark, REPLACE_SCHEMA, ("refused", existing_rows, new_rows, "shrink"))
-    staged_df.write.mode("overwrite").parquet(target)
-    return _status_row(spark, REPLACE_SCHEMA, ("written", existing_rows, new_rows, None))
+    reason = "empty" if new_rows == 0 else (
+        "shrink" if existing_rows and not allow_shrink and new_rows < rules.shrink_ratio * existing_rows else None)
+    if reason is None:
+        put_in_place(spark, warehouse, table, staged, df.columns)
+    if own and made is not None:
+        made.append(staged)
+    status = "refused" if reason else "written"
+    return _status_row(spark, REPLACE_SCHEMA, (status, existing_rows, new_rows, reason))
 
 
 WINDOW_SCHEMA = ("status string, rows_deleted bigint, rows_inserted bigint, rows_outside_window bigint, "
@@ -111,15 +145,17 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, F.date_format(F.col("log_date"), "yyyy-MM"))
 
 
-def partition_by_month(spark: SparkSession, stored: DataFrame, target: str, table: str,
+def partition_by_month(spark: SparkSession, stored: DataFrame, warehouse: str, table: str,
                        made: list[str] | None = None) -> None:
     """Store a flat table partitioned by month, with all its rows.
 
     Month folders inside a flat table would hide its other files from every reader, so this
     comes before the first reload of a window.
     """
-    _, copy = stage(spark, with_month(stored), table, (MONTH_COLUMN,), made)
-    copy.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH_COLUMN).parquet(target)
+    folder, _ = stage(spark, stored, table)
+    put_in_place(spark, warehouse, table, folder, stored.columns, by_month=True)
+    if made is not None:
+        made.append(folder)
 
 
 def overwrite_months(spark: SparkSession, rows: DataFrame, target: str, months: list[str | None]) -> None:
@@ -132,7 +168,7 @@ def overwrite_months(spark: SparkSession, rows: DataFrame, target: str, months:
 
 
 def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, start: dt.date, end: dt.date,
-                   table: str = "timelogs", staged: bool = False, made: list[str] | None = None) -> DataFrame:
+                   table: str = "timelogs", staged: str | None = None, made: list[str] | None = None) -> DataFrame:
     """Replace stored entries with ``start <= log_date < end`` by the incoming entries of that window.
 
     Incoming rows outside the window are counted, not written. Empty incoming
@@ -140,36 +176,36 @@ def replace_window(spark: SparkSession, incoming: DataFrame, warehouse: str, sta
     Only the window's month partitions are rewritten; a window month with no
     incoming rows is rewritten empty. A table stored without months is
     partitioned first, which keeps all its rows. Whole months only: ``start`` and
-    ``end`` must be first days of months. ``staged`` says ``incoming``
-    already reads a staged copy of this run.
+    ``end`` must be first days of months. ``staged`` names the folder of this run that
+    ``incoming`` reads, if it is staged already.
     """
     if start.day != 1 or end.day != 1 or end <= start:
         raise ValueError("a reload window runs from the first of one month to the first of a later month")
-    target = table_path(warehouse, table)
+    incoming, own = incoming.drop(MONTH_COLUMN), staged is None
+    if own:
+        staged, incoming = stage(spark, incoming, table)
     in_win = (F.col("log_date") >= F.lit(start)) & (F.col("log_date") < F.lit(end))
-    if staged:
-        staged_in = with_month(incoming.drop(MONTH_COLUMN))
-    else:
-        _, staged_in = stage(spark, with_month(incoming.drop(MONTH_COLUMN)), table, made=made)
-    staged = staged_in
-    counts = staged.agg(
+    counts = incoming.agg(
         F.count(F.lit(1)).alias("incoming_rows"),
         F.count_if(in_win).alias("rows_inserted"),
         F.count_if(~in_win | F.col("log_date").isNull()).alias("rows_outside_window"),
         F.countDistinct(F.when(in_win, F.col("timelog_id"))).alias("incoming_distinct_ids"),
     ).first()
-    stored = read_if_exists(spark, target)
+    stored = stored_table(spark, warehouse, table)
     rows_deleted = before_month(on_or_after_month(stored, start), end).count() if stored is not None else 0
-    base = (rows_deleted, counts["rows_inserted"], counts["rows_outside_window"], counts["incoming_rows"],
-            counts["incoming_distinct_ids"])
     if counts["rows_inserted"] == 0:
         status = "refused" if rows_deleted > 0 else "noop"
-        return _status_row(spark, WINDOW_SCHEMA, (status, *base))
-    if stored is not None and MONTH_COLUMN not in stored.columns:
-        partition_by_month(spark, stored, target, table, made)
-    inside = staged.filter(in_win)
-    overwrite_months(spark, inside, target, [month_label(m) for m in months_between(start, end)])
-    return _status_row(spark, WINDOW_SCHEMA, ("written", *base))
+    else:
+        status = "written"
+        if stored is not None and MONTH_COLUMN not in stored.columns:
+            partition_by_month(spark, stored, warehouse, table, made)
+        months = [month_label(m) for m in months_between(start, end)]
+        put_in_place(spark, warehouse, table, staged, incoming.columns, by_month=True, months=months)
+    if own and made is not None:
+        made.append(staged)
+    return _status_row(spark, WINDOW_SCHEMA, (
+        status, rows_deleted, counts["rows_inserted"], counts["rows_outside_window"], counts["incoming_rows"],
+        counts["incoming_distinct_ids"]))
 
 
 def evolve_schema(spark: SparkSession, warehouse: str, table: str, target_schema: StructType,
@@ -184,7 +220,7 @@ def evolve_schema(spark: SparkSession, warehouse: str, table: str, target_schema
     and the table as it now stands (no rows when refused).
     """
     path = table_path(warehouse, table)
-    stored = read_if_exists(spark, path)
+    stored = stored_table(spark, warehouse, table)
     if stored is None:
         spark.createDataFrame([], target_schema).write.mode("errorifexists").parquet(path)
         return "created", spark.read.parquet(path)
@@ -211,10 +247,9 @@ def evolve_schema(spark: SparkSession, warehouse: str, table: str, target_schema
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     by = (MONTH_COLUMN,) if months else ()
-    made: list[str] = []
-    _, staged = stage(spark, stored.select(*cols, *by), table, by, made)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
-    remove_own_folders(spark, made)
+    folder, _ = stage(spark, stored.select(*cols, *by), table, by)
+    put_in_place(spark, warehouse, table, folder, list(target_schema.names), by_month=months)
+    remove_own_folders(spark, [folder])
     return "evolved", spark.read.parquet(path).select(*target_schema.names)
 
 
@@ -226,13 +261,21 @@ def load_lookup(spark: SparkSession, cells: DataFrame, warehouse: str, table: st
     """
     from hourglass.operators.audits import validate_lookup
 
-    _, staged_cells = stage(spark, cells, f"{table}-cells")
+    made: list[str] = []
+    _, staged_cells = stage(spark, cells, f"{table}-cells", made=made)
     found = spark.createDataFrame(validate_lookup(staged_cells, rules).collect(), "rule string, activity string, detail string")
-    if not found.isEmpty():
-        return found, None
-    typed = typed_lookup(staged_cells).select(*LOOKUP_COLUMNS)
-    typed.write.mode("overwrite").parquet(table_path(warehouse, table))
-    return found, spark.read.parquet(table_path(warehouse, table))
+    clean = found.isEmpty()
+    if clean:
+        _replace_lookup(spark, staged_cells, warehouse, table, made)
+    remove_own_folders(spark, made)
+    return found, read_table(spark, warehouse, table) if clean else None
+
+
+def _replace_lookup(spark: SparkSession, cells: DataFrame, warehouse: str, table: str, made: list[str]) -> None:
+    _place(spark, warehouse, table)
+    folder, typed = stage(spark, typed_lookup(cells).select(*LOOKUP_COLUMNS), table)
+    put_in_place(spark, warehouse, table, folder, typed.columns)
+    made.append(folder)
 
 
 def load_lookups(spark: SparkSession, lookups: dict[str, DataFrame], warehouse: str,
@@ -244,7 +287,8 @@ def load_lookups(spark: SparkSession, lookups: dict[str, DataFrame], warehouse:
     """
     from hourglass.operators.audits import validate_lookup
 
-    staged = {name: stage(spark, cells, f"{name}-cells")[1] for name, cells in lookups.items()}
+    made: list[str] = []
+    staged = {name: stage(spark, cells, f"{name}-cells", made=made)[1] for name, cells in lookups.items()}
     found = None
     for name, cells in staged.items():
         v = validate_lookup(cells, rules).select(F.lit(name).alias("lookup"), "*")
@@ -252,5 +296,6 @@ def load_lookups(spark: SparkSession, lookups: dict[str, DataFrame], warehouse:
     violations = found.collect()
     if not violations:
         for name, cells in staged.items():
-            typed_lookup(cells).select(*LOOKUP_COLUMNS).write.mode("overwrite").parquet(table_path(warehouse, name))
+            _replace_lookup(spark, cells, warehouse, name, made)
+    remove_own_folders(spark, made)
     return spark.createDataFrame(violations, "lookup string, rule string, activity string, detail string")

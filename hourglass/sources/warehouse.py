@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_TABLES = ("projects", "tasks", "users", "timelogs", "user_targets", "activity_groups")
@@ -12,9 +12,62 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+#: Partition column of time entries, 'YYYY-MM'.
+MONTH_COLUMN = "log_month"
+_NOTE = "folder string, columns array<string>, by_month boolean, months array<string>"
+
+
+def note_path(folder: str, name: str) -> str:
+    return table_path(folder, f"unfinished_{name}")
+
+
+def unfinished_write(spark: SparkSession, folder: str, name: str) -> Row | None:
+    """What a stopped job was about to write to a table, or None.
+
+    Before a job touches a table, its new rows lie complete in a folder of their own and a note says where. The
+    note names the rows' columns, whether the table is partitioned by month, and the months to replace (None: all).
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(note_path(folder, name))
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.schema(_NOTE).parquet(note_path(folder, name)).where("folder IS NOT NULL").first()
+
+
+def set_note(spark: SparkSession, folder: str, name: str, note: tuple | None) -> None:
+    """Note an unfinished write, or that there is none any more."""
+    row = note or (None, None, None, None)
+    spark.createDataFrame([row], _NOTE).coalesce(1).write.mode("overwrite").parquet(note_path(folder, name))
+
+
+def in_months(months: list[str | None]) -> Column:
+    """Whether a row lies in one of the months; None stands for rows without one."""
+    dated = F.col(MONTH_COLUMN).isin([m for m in months if m is not None])
+    return F.coalesce(dated, F.lit(None in months))
+
+
+def noted_rows(spark: SparkSession, note: Row) -> DataFrame:
+    """The rows that a note is about."""
+    rows = spark.read.parquet(note["folder"])
+    if note["by_month"] and MONTH_COLUMN not in rows.columns:
+        rows = rows.withColumn(MONTH_COLUMN, F.date_format("log_date", "yyyy-MM"))
+    rows = rows.select(*note["columns"], *([MONTH_COLUMN] if note["by_month"] else []))
+    return rows if note["months"] is None else rows.where(in_months(note["months"]))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table; its schema comes from the Parquet footer."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one stored table; its schema comes from the Parquet footer.
+
+    If a job stopped while it wrote the table, the rows it was writing take the place of those it replaces,
+    so that readers see the new table at once; the next job that writes the table puts it in order.
+    """
+    note = unfinished_write(spark, folder, name)
+    if note is None:
+        return spark.read.parquet(table_path(folder, name))
+    rows = noted_rows(spark, note)
+    if note["months"] is None:
+        return rows
+    stored = spark.read.schema(rows.schema).parquet(table_path(folder, name))
+    return stored.where(~in_months(note["months"])).unionByName(rows)
 
 
 class Warehouse:

@@ -104,7 +104,7 @@ def test_repair_keeps_the_latest_copy_even_after_a_stop(spark, monkeypatch, stop
             raise KeyboardInterrupt
 
         with monkeypatch.context() as m:
-            m.setattr(upkeep, "overwrite_months", lose_a_month)
+            m.setattr(sinks, "overwrite_months", lose_a_month)
             with pytest.raises(KeyboardInterrupt):
                 upkeep.repair_stored_duplicates(spark, wh)
     report = {r.log_month.month: tuple(r)[1:] for r in upkeep.repair_stored_duplicates(spark, wh).collect()}
