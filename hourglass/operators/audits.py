@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from hourglass.functions import before_month, on_or_after_month, one_per_key, salted_left_join, strip_ws
+from hourglass.functions import before_month, dimension_join, on_or_after_month, one_per_key, strip_ws
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.sources.landing import envelope, page_meta_count
 from hourglass.sources.lookup import LOOKUP_COLUMNS, trimmed_lookup_cells
@@ -112,8 +112,7 @@ def unresolved_users(timelogs: DataFrame, users: DataFrame) -> DataFrame:
     return g.orderBy(F.col("hours").desc_nulls_last(), F.col("user_id").asc_nulls_last())
 
 
-def join_coverage(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, top: int = 10,
-                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+def join_coverage(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, top: int = 10) -> DataFrame:
     """Entries and hours whose project is missing, whose task is missing or that have no task.
 
     Then the ``top`` projects by missing-task entries (ties by project id,
@@ -122,8 +121,8 @@ def join_coverage(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, to
     p = projects.select(F.col("project_id").alias("p_id")).distinct()
     t = tasks.select(F.col("task_id").alias("t_id")).distinct()
     tl = timelogs.select("timelog_id", "project_id", "task_id", "hours")
-    j = tl.join(p, tl["project_id"] == p["p_id"], "left")
-    j = salted_left_join(j, t, "task_id", "t_id", rules.hot_task_ids, ["timelog_id", "hours"], rules.hot_key_buckets)
+    j = dimension_join(tl, p, "project_id", "p_id", ["timelog_id", "hours"])
+    j = dimension_join(j, t, "task_id", "t_id", ["timelog_id", "hours"], keys_of=tl)
     j = j.select("project_id", "hours",
                  F.col("p_id").isNull().alias("missing_project"),
                  (F.col("task_id").isNotNull() & F.col("t_id").isNull()).alias("missing_task"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import local_wall_time, month_start, on_or_after_month, salted_left_join, week_start
+from hourglass.functions import dimension_join, local_wall_time, month_start, on_or_after_month, week_start
 from hourglass.operators.enrich import (
     activity_group_columns, lookup_dim, project_dim, tasks_for_entries, user_names,
 )
@@ -21,6 +21,10 @@ DETAIL_COLUMNS = (
 )
 
 
+# What :func:`entry_facts` tells of the work done.
+WORK_COLUMNS = ("task_id", "activity", "activity_group", "ag_sort")
+
+
 def hours_exact(minutes: F.Column) -> F.Column:
     return minutes.cast("double") / F.lit(60.0)
 
@@ -35,9 +39,8 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
     """Every entry row (duplicates kept) with project, client, task rollup and activity group.
 
     All joins are left joins to one-row-per-key dimensions, so the grain is
-    exactly that of ``timelogs``. Projects and users are broadcast when small;
-    tasks meet the entries in a join whose known hot keys (the leave task,
-    entries without a task) are salted over several partitions. ``extra`` keeps further
+    exactly that of ``timelogs``. Each dimension is broadcast when small; else the rows of
+    keys that many entries share are spread over several partitions. ``extra`` keeps further
     entry columns (for example ``logged_by_user_id``) for callers that need them.
     """
     p = project_dim(projects)
@@ -47,10 +50,9 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
         "timelog_id", "log_date", "user_id", "project_id", "task_id", "minutes", "hours",
         "is_billable", "billable_rate", "created_at", "updated_at", *extra,
     )
-    j = (tl.join(p, tl["project_id"] == p["p_project_id"], "left")
-         .join(u, tl["user_id"] == u["w_id"], "left"))
-    j = salted_left_join(j, t, "task_id", "t_task_id", rules.hot_task_ids, ["timelog_id", "log_date"],
-                         rules.hot_key_buckets)
+    j = dimension_join(tl, p, "project_id", "p_project_id", ["timelog_id", "log_date"])
+    j = dimension_join(j, u, "user_id", "w_id", ["timelog_id", "log_date"], keys_of=tl)
+    j = dimension_join(j, t, "task_id", "t_task_id", ["timelog_id", "log_date"], keys_of=tl)
     return j.select(
         "timelog_id", "log_date",
         week_start(F.col("log_date")).alias("week_start"),
@@ -81,11 +83,10 @@ def timelog_detail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, u
 
 def entry_facts(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, lookup: DataFrame,
                 rules: Rules = DEFAULT_RULES, keys: tuple[str, ...] = ("log_month",), since=None,
-                by_task: bool = True) -> DataFrame:
-    """Entries summed per client, task and ``keys``, with company, activity and activity group.
+                by_task: bool = True, work: tuple[str, ...] = WORK_COLUMNS) -> DataFrame:
+    """Entries summed per client, kind of work and ``keys``, with the client's company.
 
-    Columns: client_name, company_id, (with ``by_task``: task_id, activity,
-    activity_group, ag_sort,) the keys, ``m`` (minutes), ``billable_m`` (those billable), ``rev`` (revenue,
+    Columns: client_name, company_id, (with ``by_task`` those of ``work``,) the keys, ``m`` (minutes), ``billable_m`` (those billable), ``rev`` (revenue,
     NULL when no entry is billable and rated) and ``n`` (entries); the values
     summed are those of :func:`timelog_detail`. ``keys`` are entry columns
     (``log_month`` is derived from ``log_date``); ``since`` keeps entries from
@@ -94,9 +95,8 @@ def entry_facts(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, look
     Without ``by_task`` the entries are summed per project and keys before
     the project join: a low-cardinality key, so the map-side combine shrinks
     the fact to a few rows per project whatever the size of the projects
-    table. With ``by_task`` the key is near one row per entry, so the entries
-    meet the dimensions first (broadcast when small, else one shuffle of the
-    entries) and are summed after.
+    table. With ``by_task`` the entries meet the dimensions first and are summed
+    after, by no more than ``work`` names: with ``task_id`` that is near one row per entry.
     """
     if since is not None:
         timelogs = on_or_after_month(timelogs, since)
@@ -115,13 +115,12 @@ def entry_facts(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame, look
     t = tasks.select(F.col("task_id").alias("t_task_id"), F.col("activity").alias("t_activity"))
     t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
     e = tl.select("timelog_id", "project_id", "task_id", *keys, "minutes", billable, amount.alias("amount"))
-    j = e.join(p, e["project_id"] == p["p_project_id"], "left")
-    j = salted_left_join(j, t, "task_id", "t_task_id", rules.hot_task_ids, ["timelog_id", "minutes"],
-                         rules.hot_key_buckets)
+    j = dimension_join(e, p, "project_id", "p_project_id", ["timelog_id", "minutes"], keys_of=timelogs)
+    j = dimension_join(j, t, "task_id", "t_task_id", ["timelog_id", "minutes"], keys_of=timelogs)
     group, ag_sort = activity_group_columns("task_id", "t_activity", "p_company_id", rules)[:2]
     j = j.select(F.col("p_client_name").alias("client_name"), F.col("p_company_id").alias("company_id"), "task_id",
                  F.col("t_activity").alias("activity"), group, ag_sort, *keys, "minutes", "billable", "amount")
-    return j.groupBy("client_name", "company_id", "task_id", "activity", "activity_group", "ag_sort", *keys).agg(*sums)
+    return j.groupBy("client_name", "company_id", *work, *keys).agg(*sums)
 
 
 def facts_from_detail(detail: DataFrame, keys: tuple[str, ...] = ("log_month",)) -> DataFrame:

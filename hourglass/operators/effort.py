@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourglass.functions import one_per_key, ratio, salted_left_join
+from hourglass.functions import dimension_join, one_per_key, ratio
 from hourglass.operators.enrich import task_parent_rollup
 from hourglass.rules import DEFAULT_RULES, Rules
 
@@ -31,8 +31,7 @@ def entry_audit_trail(timelogs: DataFrame, projects: DataFrame, tasks: DataFrame
     for table, key, value, name in lookups:
         own = {"logged_by_user_id": "user_id", "edited_by_user_id": "user_id"}.get(key, key)
         side = table.select(F.col(own).alias("_id"), F.col(value).alias(name))
-        hot = rules.hot_task_ids if key == "task_id" else ()
-        out = salted_left_join(out, side, key, "_id", hot, ["timelog_id", "log_date"], rules.hot_key_buckets)
+        out = dimension_join(out, side, key, "_id", ["timelog_id", "log_date"], keys_of=timelogs)
         out = out.drop("_id")
     return out.select(
         "timelog_id", "log_date", "project_id", "task_id", "user_id", "minutes", "is_oosoob",

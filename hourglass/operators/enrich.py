@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions import one_per_key, salted_left_join
+from hourglass.functions import dimension_join, one_per_key
 from hourglass.rules import DEFAULT_RULES, Rules
 
 
@@ -59,7 +59,6 @@ def task_assignee_names(tasks: DataFrame, users: DataFrame) -> DataFrame:
     """
     ids = tasks.select("task_id", F.explode("assignee_user_ids").alias("uid"))
     names = user_names(users, "a").filter(F.col("a_full_name").isNotNull())
-    names = names
     matched = ids.join(names, ids["uid"] == names["a_id"], "inner")
     joined = matched.groupBy("task_id").agg(
         F.array_join(F.array_sort(F.collect_list("a_full_name")), ", ").alias("assignee_names")
@@ -147,9 +146,8 @@ def entry_activity_group(timelogs: DataFrame, tasks: DataFrame, projects: DataFr
     t = t.join(lk, t["t_activity"] == lk["lk_activity"], "left")
     p = project_dim(projects).select("p_project_id", "p_company_id")
     tl = timelogs.select("timelog_id", "task_id", "project_id")
-    j = tl.join(p, tl["project_id"] == p["p_project_id"], "left")
-    j = salted_left_join(j, t, "task_id", "t_task_id", rules.hot_task_ids, ["timelog_id", "project_id"],
-                         rules.hot_key_buckets)
+    j = dimension_join(tl, p, "project_id", "p_project_id", ["timelog_id", "task_id"])
+    j = dimension_join(j, t, "task_id", "t_task_id", ["timelog_id", "project_id"], keys_of=tl)
     return j.select(
         "timelog_id", F.col("t_activity").alias("activity"),
         *activity_group_columns("task_id", "t_activity", "p_company_id", rules),
@@ -159,9 +157,9 @@ def entry_activity_group(timelogs: DataFrame, tasks: DataFrame, projects: DataFr
 def entry_user_roles(timelogs: DataFrame, users: DataFrame) -> DataFrame:
     """The worker's first name and the enterer's and editor's full names per entry row."""
     tl = timelogs.select("timelog_id", "user_id", "logged_by_user_id", "edited_by_user_id")
-    j = with_user_role(tl, users, "user_id", "worker")
-    j = with_user_role(j, users, "logged_by_user_id", "enterer")
-    j = with_user_role(j, users, "edited_by_user_id", "editor")
+    j = tl
+    for role, key in (("worker", "user_id"), ("enterer", "logged_by_user_id"), ("editor", "edited_by_user_id")):
+        j = dimension_join(j, user_names(users, role), key, f"{role}_id", ["timelog_id"], keys_of=tl)
     return j.select(
         "timelog_id",
         F.col("worker_first_name").alias("user_name"),

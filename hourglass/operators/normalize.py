@@ -319,7 +319,7 @@ def attach_task_activity(task_items: DataFrame, sideload_entries: DataFrame, blo
     A task seen on any page that carried the sideload block (even empty) takes
     its sideloaded value, the last arrival winning; other tasks take per-task
     values, the first winning. An unknown field leaves every activity NULL.
-    ``sideload_entries`` has columns batch_id, page, file_path, v; ``block_pages``
+    ``sideload_entries`` has the arrival columns and ``v``; ``block_pages``
     has file_path, has_block.
     """
     field = activity_field_id(field_items, name)
@@ -327,7 +327,7 @@ def attach_task_activity(task_items: DataFrame, sideload_entries: DataFrame, blo
     seen = tasks.join(block_pages, "file_path", "left").groupBy("task_id").agg(
         F.max(F.coalesce(F.col("has_block"), F.lit(False))).alias("sideloaded"))
     side = _activity_values(sideload_entries, field, options).groupBy(F.col("value_task_id").alias("s_task_id")).agg(
-        F.max_by("label", F.struct("batch_id", "page", "file_path")).alias("side_label"))
+        F.max_by("label", F.struct(*ARRIVAL)).alias("side_label"))
     out = seen.join(side, seen["task_id"] == side["s_task_id"], "left")
     if per_task_entries is not None:
         per = _activity_values(per_task_entries, field, options).groupBy(F.col("value_task_id").alias("p_task_id")).agg(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hourglass.operators import (
     audits, clients, detail, effort, enrich, exceptions, history, load_checks, normalize, reports, task_tree,
 )
+from hourglass.operators.detail import WORK_COLUMNS
 from hourglass.plans.jobs import Extract, sync_window
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import new_run_dir, require_utc
@@ -67,9 +68,10 @@ class Inputs:
         w = self.wh
         return detail.timelog_detail(w.timelogs, w.projects, w.tasks, w.users, self.lookup, self.rules)
 
-    def facts(self, keys: tuple[str, ...] = ("log_month",), since=None, by_task: bool = True) -> DataFrame:
+    def facts(self, keys: tuple[str, ...] = ("log_month",), since=None, by_task: bool = True,
+              work: tuple[str, ...] = WORK_COLUMNS) -> DataFrame:
         w = self.wh
-        return detail.entry_facts(w.timelogs, w.projects, w.tasks, self.lookup, self.rules, keys, since, by_task)
+        return detail.entry_facts(w.timelogs, w.projects, w.tasks, self.lookup, self.rules, keys, since, by_task, work)
 
     def client_month(self) -> DataFrame:
         return clients.client_month(self.facts(since=self.rules.history_floor, by_task=False), self.wh.projects,
@@ -97,7 +99,7 @@ def budget_attainment(spark: SparkSession, folder: str) -> DataFrame:
 def client_activity_analysis(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     start, _ = clients.analysis_window(i.as_of, i.rules)
-    return clients.client_activity_analysis(i.facts(since=start), i.client_month(),
+    return clients.client_activity_analysis(i.facts(since=start, work=("activity_group",)), i.client_month(),
                                             i.lookup, i.as_of, i.rules)
 
 

@@ -45,9 +45,10 @@ class Extract:
     """Normalised views of one landed batch.
 
     With ``staged`` set, each entity's pages are parsed once into a staged
-    Parquet copy of their items (and the task pages' sideload entries), which
-    every later use reads: a sync reads each page body once, and a lost
-    executor recomputes from the staged copy instead of the landing pages.
+    Parquet copy of their items (and the task pages' sideload entries) as
+    VARIANT values, which every later use reads: a sync parses each page body
+    and item once, and a lost executor recomputes from the staged copy
+    instead of the landing pages.
     """
 
     def __init__(self, pages: DataFrame, as_of: dt.datetime, rules: Rules = DEFAULT_RULES, staged: bool = False,
@@ -65,8 +66,9 @@ class Extract:
             items = landing.read_landed_items(self.pages, entity, extract)
             if self.staged:
                 spark = self.pages.sparkSession
-                flat = stage(spark, items.drop("v"), f"items-{entity}", made=self.made)[1]
-                items = flat.select("*", F.try_parse_json(F.col("item")).alias("v"))
+                # Only the options of custom fields are read from an item's text.
+                kept = items if entity == "customfields" else items.drop("item")
+                items = stage(spark, kept, f"items-{entity}", made=self.made)[1]
             self._items[key] = items
         return self._items[key]
 
@@ -84,9 +86,7 @@ class Extract:
         entries = self._sideload_entries(kind)
         if self.staged:
             spark = self.pages.sparkSession
-            flat = stage(spark, entries.select("batch_id", "page", "file_path", F.to_json("v").alias("x")),
-                         f"sideload-{kind}", made=self.made)[1]
-            entries = flat.select("batch_id", "page", "file_path", F.try_parse_json("x").alias("v"))
+            entries = stage(spark, entries, f"sideload-{kind}", made=self.made)[1]
         self._items[key] = entries
         return entries
 
@@ -99,8 +99,8 @@ class Extract:
             "batch_id", "page", "file_path", F.map_values(F.from_json("b", "map<string,string>")).alias("vals"))
         arr = inc.filter(landing.is_json_array(F.col("b"))).select(
             "batch_id", "page", "file_path", landing.json_array_texts(F.col("b")).alias("vals"))
-        return obj.unionByName(arr).select("batch_id", "page", "file_path", F.explode("vals").alias("x")).select(
-            "batch_id", "page", "file_path", F.try_parse_json("x").alias("v"))
+        return obj.unionByName(arr).select("batch_id", "page", "file_path", F.posexplode("vals").alias("position", "x")).select(
+            "batch_id", "page", "file_path", "position", F.try_parse_json("x").alias("v"))
 
     def activity(self) -> DataFrame:
         pages = self.pages.filter((F.col("entity") == "tasks") & (F.col("extract") == "full"))

@@ -28,10 +28,6 @@ class Rules:
     # Entries above this many stored hours are long, except on these tasks (the leave task).
     long_entry_hours: float = 2.0
     leave_task_ids: tuple[int, ...] = (9900001,)
-    # Task ids known to hold a large share of all entries (all leave is logged to one task);
-    # joins of entries to tasks spread these keys over this many partitions.
-    hot_task_ids: tuple[int, ...] = (9900001,)
-    hot_key_buckets: int = 32
     # The firm itself as a client company.
     internal_company_id: int = 7700001
     # Tag that marks an entry "out of scope, out of budget".

@@ -20,11 +20,12 @@ ARRIVAL = ("batch_id", "page", "file_path", "position")
 def envelope(body: Column) -> Column:
     """The page body as member name → raw JSON text; NULL when the body is not one valid JSON object.
 
-    A JSON reader stops at the end of the first value, so the body is also read as the only
+    A JSON reader stops at the end of the first value, so the body is read as the only
     element of an array, which fails when anything follows it.
     """
-    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})) == 1
-    return F.when(alone, F.from_json(body, "map<string,string>"))
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    # Within the lambda the parsed body has a name, so that testing and taking it parse it only once.
+    return F.element_at(F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, found[0])), 1)
 
 
 def json_array_texts(text: Column) -> Column:
