@@ -53,7 +53,7 @@ _VALUE = rf"{_QUOTED}|[^\s\"'`](?:\S*[^\s,;)\]}}\"'`])?"
 ASSIGNED = rf"{SECRET_NAME}{_ASSIGNS}[\"'`]?{_BEFORE}({_VALUE}){_AFTER}"
 #: Private keys as whole blocks. The header lines that some have between the marks hold a few single dashes.
 _MARK = r"(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
-KEY_BLOCK = rf"{_BEFORE}(-----BEGIN {_MARK}[^\-]*+(?:-[^\-]++){{0,8}}-----END {_MARK}){_AFTER}"
+KEY_BLOCK = rf"(?=-----BEGIN ){_BEFORE}(-----BEGIN {_MARK}[^\-]*+(?:-[^\-]++){{0,8}}-----END {_MARK}){_AFTER}"
 #: Values shorter than this are redacted only where they are not part of a longer word.
 SHORT_VALUE = 16
 
