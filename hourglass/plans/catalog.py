@@ -11,6 +11,7 @@ next sync finds it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from hourglass.operators import (
     audits, clients, detail, effort, enrich, exceptions, history, load_checks, normalize, reports, task_tree,
 )
 from hourglass.operators.detail import WORK_COLUMNS
+from hourglass.plans import upkeep
 from hourglass.plans.jobs import Extract, sync_window
+from hourglass.plans.sinks import stage
 from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import new_run_dir, require_utc
 from hourglass.sources import landing
@@ -29,6 +32,7 @@ from hourglass.sources.warehouse import Warehouse, landing_clock, open_warehouse
 from hourglass.streaming import landed
 
 AS_OF_CONF = "hourglass.as_of"
+LOG = logging.getLogger(__name__)
 
 
 def report_clock(spark: SparkSession, folder: str) -> dt.datetime:
@@ -86,6 +90,13 @@ def client_month(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).client_month()
 
 
+def client_month_past_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    """Client months with the budget of their time, from the recorded budgets and those of the landed extract."""
+    i = Inputs(spark, folder)
+    periods = upkeep.budgets_over_time(spark, folder, read_table(spark, folder, "raw_pages"))
+    return clients.client_month_past_budgets(i.client_month(), i.wh.projects, periods, i.as_of, i.rules)
+
+
 def clients_over_budget_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return clients.clients_over_budget_by_month(Inputs(spark, folder).client_month())
 
@@ -378,10 +389,16 @@ def task_scope_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scope_and_dedupe_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    lt = Landing(spark, folder)
-    scope = lt.scope()
+    """The tasks that a load of the landed pages keeps; how many it drops, and why, goes to the log."""
+    clock = report_clock(spark, folder)
+    require_utc(spark)
+    extract = Extract(read_table(spark, folder, "raw_pages"), clock, staged=True)
+    scope = normalize.task_scope(extract.projects())
     normalize.require_scope(scope)
-    kept, _ = normalize.scope_and_dedupe_tasks(lt.tasks(), scope)
+    # The result reads this copy of the parsed items, so it stays.
+    _, items = stage(spark, extract.tasks(), "task-items")
+    kept, dropped = normalize.scope_and_dedupe_tasks(items, scope)
+    LOG.warning("task items of the landed pages: %s", ", ".join(f"{n} {what}" for what, n in dropped.first().asDict().items()))
     return kept.select("task_id", "project_id", "activity", "is_deleted", "updated_at")
 
 

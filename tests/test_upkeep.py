@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from hourglass.operators import exceptions
+from hourglass.operators import clients, exceptions
 from hourglass.operators.task_tree import task_tree_totals
 from hourglass.plans import sinks, upkeep
 from tests.builders import PAGES, PROJECTS, T0, TASKS, TIMELOGS, USERS, entry, page, project, rows, task, user
@@ -124,3 +124,42 @@ def test_moved_client_months(spark):
     got = upkeep.compare_client_months(before, after, T0).collect()
     assert sorted((r.client_name, r.entries_before, r.entries_after, r.is_closed) for r in got) == [
         ("B", 2, 0, True), ("C", 1, 1, False), ("b", 0, 2, True)]
+
+
+def test_past_months_keep_the_budget_of_their_time(spark):
+    projects = rows(spark, PROJECTS, [
+        project(project_id=1, budget_type="FINANCIAL", budget_capacity=300.0),
+        project(project_id=2, budget_type="TIME", start_date=dt.date(2026, 10, 5)),
+        project(project_id=3, category_name="Payroll", budget_type="FINANCIAL", budget_capacity=9.0)])
+    at = lambda month, day: dt.datetime(2026, month, day, 12, tzinfo=dt.timezone.utc)
+    periods = spark.createDataFrame(
+        [(1, at(8, 1), at(9, 15), "FINANCIAL", 100.0), (1, at(9, 15), at(11, 2), "FINANCIAL", 200.0), (1, at(11, 2), None, "FINANCIAL", 300.0),
+         (2, at(9, 1), at(11, 1), "FINANCIAL", 50.0), (2, at(11, 1), None, "TIME", None), (3, at(1, 1), None, "FINANCIAL", 9.0)],
+        "project_id bigint, valid_from timestamp, valid_to timestamp, budget_type string, budget_capacity double")
+    months = spark.createDataFrame([("Acme", dt.date(2026, m, 1), 100.0) for m in (1, 8, 9, 10, 11)] + [("Other", dt.date(2026, 9, 1), 1.0)],
+                                   "client_name string, log_month date, revenue double")
+    got = {(r.client_name, r.log_month.month): tuple(r)[3:] for r in clients.client_month_past_budgets(months, projects, periods, T0).collect()}
+    assert got == {("Acme", 1): (100.0, 300.0, 1.0), ("Acme", 8): (100.0, 300.0, 1.0), ("Acme", 9): (200.0, 300.0, 0.5),
+                   ("Acme", 10): (250.0, 300.0, 0.4), ("Acme", 11): (300.0, 300.0, 100 / 300), ("Other", 9): (0.0, 0.0, None)}
+
+
+def test_tasks_of_an_extract_with_separate_answers(spark):
+    wh = fresh()
+    rows(spark, PROJECTS, [project(project_id=1), project(project_id=2, status="inactive")]).write.parquet(f"{wh}/projects.parquet")
+    listed = [{"id": 10, "projectId": 1}, {"id": 11, "projectId": 1, "deletedAt": "2026-01-01T00:00:00Z"}, {"id": 12, "projectId": 2},
+              {"id": 13}, {"id": 14, "projectId": 99}]
+    pages = [page("customfields", {"customfields": [{"id": 7, "name": "Activity", "options": []}]}),
+             page("tasks", {"tasks": listed}), page("tasks", {"tasks": [{"id": 10, "projectId": 1, "name": "later"}]}, 2)]
+    data = [p | {"task_id": None} for p in pages]
+    data.append(page("customfieldTasks", {"customfieldTasks": [{"customfieldId": 7, "value": "PAYROLL"}]}, path="answers/10") | {"task_id": 10})
+    data.append(page("customfieldTasks", "upstream timeout", path="answers/11") | {"task_id": 11})
+    frame = rows(spark, PAGES + ", task_id bigint", data)
+    for _ in range(2):
+        found = upkeep.load_tasks_without_sideloads(spark, frame, wh, T0)
+        assert sorted(map(tuple, found.collect())) == [(10, 1, "PAYROLL", False, True), (11, 1, None, True, False)]
+        stored = {r.task_id: (r.name, r.activity) for r in spark.read.parquet(f"{wh}/tasks.parquet").collect()}
+        assert stored == {10: ("later", "PAYROLL"), 11: (None, None)}
+    assert tuple(spark.read.parquet(f"{wh}/audit_separate_answers.parquet").first()) == (1, 2, 1, 1, 1)
+    with pytest.raises(sinks.Refused):
+        upkeep.load_tasks_without_sideloads(spark, frame.where("entity != 'tasks'"), wh, T0)
+    assert spark.read.parquet(f"{wh}/tasks.parquet").count() == 2
