@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import (
-    audits, clients, detail, effort, enrich, exceptions, history, load_checks, normalize, reports, task_tree,
+    audits, clients, detail, effort, enrich, exceptions, follow_up, history, load_checks, normalize, reports, task_tree,
 )
 from hourglass.operators.detail import WORK_COLUMNS
 from hourglass.plans import upkeep
@@ -137,6 +137,33 @@ def close_effort_spread(spark: SparkSession, folder: str) -> DataFrame:
     return effort.close_effort_spread(i.detail(), i.wh.tasks)
 
 
+# ---------------------------------------------------------------- what to act on
+
+def client_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return follow_up.client_profitability(i.wh.timelogs, i.wh.projects, i.wh.users, i.rules)
+
+
+def open_work_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    w = Inputs(spark, folder).wh
+    return follow_up.open_work_by_person(w.tasks, w.projects, w.timelogs, w.users, w.user_targets)
+
+
+def propose_task_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return follow_up.propose_task_estimates(i.wh.tasks, i.wh.projects, i.wh.users, i.wh.timelogs, i.rules)
+
+
+def split_client_names(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return follow_up.split_client_names(i.wh.projects, i.wh.timelogs, i.rules)
+
+
+def stale_projects(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return follow_up.stale_projects(i.wh.projects, i.wh.timelogs, i.wh.tasks, i.wh.users, i.as_of, i.rules)
+
+
 # ---------------------------------------------------------------- shared joins
 
 def task_assignee_names(spark: SparkSession, folder: str) -> DataFrame:
