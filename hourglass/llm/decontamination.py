@@ -22,6 +22,10 @@ from hourglass.llm.frames import cut
 
 #: Template words per window, and the share of an item's windows that a document must hold.
 WINDOW, COVERAGE = 8, 0.5
+#: Ordinary words that a window needs for its slots to be open; with fewer, as in tables of numbers, it matches word by word.
+LEAST_WORDS = 2
+#: Items with fewer words, such as "Yes", say nothing within a text and match only texts that hold nothing else.
+WHOLE_TEXT = 4
 #: Bits of the filter that lets benchmark windows pass; it has this size for any benchmark.
 FILTER_BITS = 25
 
@@ -89,6 +93,16 @@ def templates(texts: pa.Array) -> tuple[words.Words, np.ndarray, np.ndarray]:
     return found, np.select([number, unit, name & ~opening], [NUMBER, UNIT, NAME], found.hash), name
 
 
+def template_hashes(codes: np.ndarray, found: words.Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Template hash and first word of each window; windows with too few ordinary words are hashed as they stand."""
+    hashes, place = words.window_hashes(codes, found.text, width)
+    ordinary = np.r_[0, np.cumsum(codes > NAME)]
+    bare = ordinary[place + width] - ordinary[place] < min(LEAST_WORDS, width)
+    if bare.any():
+        hashes[bare] = words.window_hashes(found.hash, found.text, width)[0][bare]
+    return hashes, place
+
+
 WINDOWS = "id bigint, place bigint, template bigint, fillers array<bigint>, windows bigint, width int"
 
 
@@ -99,23 +113,24 @@ def template_windows(
 
     Without ``short``, the texts are items to search for. One with fewer than ``width`` words is a single
     window without slots, and an item's first word also gives a window in which it is a name, as it would
-    be within a sentence. With ``short``, windows without slots of these widths are added for all places.
+    be within a sentence. With ``short``, windows without slots of these widths are added for all places, or for
+    whole texts alone if they are narrower than ``WHOLE_TEXT``.
     With ``passing``, a bit array, only windows whose hash bit is set are returned.
     """
     bits = FILTER_BITS
 
     def kinds(found: words.Words, codes: np.ndarray, name: np.ndarray, size: np.ndarray) -> Iterator[tuple]:
         """Codes, window hashes, places and width of each kind of window."""
-        yield codes, *words.window_hashes(codes, found.text, width), width
+        yield codes, *template_hashes(codes, found, width), width
         if short is None and len(codes):
             first = np.r_[True, found.text[1:] != found.text[:-1]]
             named = np.where(first & name, NAME, codes)
-            hashes, place = words.window_hashes(named, found.text, width)
+            hashes, place = template_hashes(named, found, width)
             changed = named[place] != codes[place]
             yield named, hashes[changed], place[changed], width
         for k in range(1, width) if short is None else short:
             hashes, place = words.window_hashes(found.hash, found.text, k)
-            kept = size[found.text[place]] == k if short is None else slice(None)
+            kept = size[found.text[place]] == k if short is None or k < WHOLE_TEXT else slice(None)
             yield found.hash, hashes[kept], place[kept], k
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +180,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     ``place`` (the first matching word). An item matches from a coverage of ``coverage`` on. Windows do not
     count if they hold a filler of the item for which the document has several others and never its own.
 
-    Items with fewer than ``width`` words match only word by word. In scripts without spaces each character
+    Items with fewer than ``width`` words match only word by word, and those with fewer than ``WHOLE_TEXT`` only
+    texts that consist of them. Tables of numbers match where their numbers are the same. In scripts without spaces each character
     is a word. Null texts match nothing and rows with a null id are ignored. Repeated rows count once.
     """
     items = cut(template_windows(benchmark, "item_id", width).distinct())
