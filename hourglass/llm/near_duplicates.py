@@ -13,7 +13,7 @@ verified on their full shingle sets, in two steps that never list all pairs of a
 
 1. every member of a bucket against the bucket's smallest id;
 2. in buckets that still hold several components, members of different components
-   against each other, in cells of bounded size that report only links between components.
+   against each other, in cells of bounded size that report no more links than they hold components.
 """
 
 from __future__ import annotations
@@ -148,7 +148,11 @@ def similar(a: str, b: str, percent: int):
 
 
 def links_across(component: np.ndarray, shingles: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of components that hold similar members, from the members' concatenated shingle sets."""
+    """Pairs that connect the components with similar members, from the members' concatenated shingle sets.
+
+    Components that are linked directly or through others are each paired with the smallest one among them, so
+    there are fewer pairs than components.
+    """
     m = len(size)
     member = np.repeat(np.arange(m), size)
     values, column = np.unique(shingles, return_inverse=True)
@@ -162,8 +166,18 @@ def links_across(component: np.ndarray, shingles: np.ndarray, size: np.ndarray,
         held[member[low:high], column[low:high] - at] = 1
         shared += held @ held.T
     linked = (100 + percent) * shared.astype(np.int64) >= percent * (size[:, None] + size[None, :])
-    i, j = np.nonzero(linked & (component[:, None] < component[None, :]))
-    return np.unique(np.stack([component[i], component[j]], axis=1), axis=0)
+    ids, own = np.unique(component, return_inverse=True)
+    smallest = np.arange(len(ids))
+    while True:
+        reached = np.where(linked, smallest[own], len(ids)).min(axis=1)
+        lower = smallest.copy()
+        np.minimum.at(lower, own, reached)
+        lower = lower[lower]
+        if (lower == smallest).all():
+            break
+        smallest = lower
+    joined = np.flatnonzero(smallest != np.arange(len(ids)))
+    return np.stack([ids[smallest[joined]], ids[joined]], axis=1)
 
 
 def _remaining_links(crowded: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

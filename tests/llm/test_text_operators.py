@@ -137,6 +137,14 @@ def test_links_within_a_bucket_are_found_although_its_first_member_matches_none(
     assert links.tolist() == [[2, 3]]
 
 
+def test_a_thousand_similar_texts_need_fewer_links_than_texts():
+    same = near_duplicates.links_across(np.arange(1000), np.tile(np.arange(20), 1000), np.full(1000, 20), 80)
+    assert same.tolist() == [[0, k] for k in range(1, 1000)]
+    chain = [np.arange(k * 10, k * 10 + 100) for k in (3, 1, 0, 2, 40)]  # only neighbours are similar
+    links = near_duplicates.links_across(np.array([9, 7, 8, 6, 5]), np.concatenate(chain), np.full(5, 100), 80)
+    assert links.tolist() == [[6, 7], [6, 8], [6, 9]]
+
+
 def test_sketches_of_any_size_are_full_and_estimate_similarity():
     rng = np.random.default_rng(0)
     a = rng.integers(0, 1 << 63, 900).astype(np.uint64)
@@ -281,6 +289,17 @@ def test_short_items_and_items_without_spaces_are_found(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(0, 0, True), (2, 1, True), (3, 2, True)}
 
 
+def test_single_words_and_tables_of_numbers_match_nothing_by_chance(spark):
+    table = " ".join(str(k) for k in range(300))
+    items = ["Yes", "True or false", " ".join(str(k) for k in range(500, 520)), " ".join(str(k) for k in range(40, 60))]
+    texts = ["Oh yes, they said. Yes. True or false?", "yes!", table, "True or false", "Yes\nYes"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.benchmark_matches(frame(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(1, 0, True), (2, 3, True), (3, 1, True)}
+    windows = decontamination.template_windows(frame(spark, [table]), "doc_id").select("template")
+    assert windows.count() == windows.distinct().count() == 293
+
+
 # Secrets. All keys below are made up for the tests.
 
 
