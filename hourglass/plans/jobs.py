@@ -8,13 +8,16 @@ goes on with the stages that do not depend on it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import traceback
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.functions import local_date
 from hourglass.operators import audits, clients, detail, exceptions, normalize, reports
 from hourglass.operators.load_checks import required_columns_findings, required_counts, task_load_summary
 from hourglass.plans.sinks import Refused, load_lookup, months_between, replace_table, replace_window, stage, stored_table
@@ -22,7 +25,7 @@ from hourglass.rules import DEFAULT_RULES, Rules
 from hourglass.session import remove_own_folders, require_utc
 from hourglass.sources import landing
 from hourglass.sources.lookup import report_lookup
-from hourglass.sources.warehouse import read_table, table_path, unfinished_write
+from hourglass.sources.warehouse import exists, read_table, table_path, unfinished_write
 
 STAGE_SCHEMA = "stage string, status string, rows_written bigint, message string"
 
@@ -363,9 +366,37 @@ REPORT_INPUTS = {
 
 PUBLISH_SCHEMA = "report string, status string, row_count bigint"
 
+#: Metadata of a published report's first column: a digest of everything that the report was built from.
+BUILT_FROM = "built_from"
+
+
+def report_inputs(spark: SparkSession, warehouse: str, lookup: DataFrame, targets: DataFrame, today: dt.date,
+                  rules: Rules = DEFAULT_RULES) -> str | None:
+    """A digest of what the reports are built from, or None while a table waits for the end of a stopped write.
+
+    Stored tables count by the names, sizes and times of their files, for which Spark reads no column; the lookup
+    and the targets, which are small, by their rows.
+    """
+    tables = ("timelogs", "projects", "tasks", "users")
+    if any(unfinished_write(spark, warehouse, name) for name in tables):
+        return None
+    files = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    parts = {name: read_table(spark, warehouse, name).select(F.xxhash64(*files).alias("h")) for name in tables}
+    parts |= {name: df.select(F.xxhash64(*df.columns).alias("h")) for name, df in (("lookup", lookup), ("targets", targets))}
+    rows = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("part"), "h") for name, df in parts.items()])
+    sums = rows.groupBy("part").agg(F.count("*"), F.sum(F.col("h").cast("decimal(38,0)"))).collect()
+    return hashlib.sha256(repr((sorted(map(tuple, sums)), today, rules)).encode()).hexdigest()
+
+
+def built_from(spark: SparkSession, path: str) -> str | None:
+    """The digest that a completely written report carries."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return spark.read.parquet(path).schema[0].metadata.get(BUILT_FROM)
+
 
 def publish_reports(spark: SparkSession, warehouse: str, lookup_cells: DataFrame, targets: DataFrame,
-                    as_of: dt.datetime, rules: Rules = DEFAULT_RULES, workers: int = 4) -> DataFrame:
+                    as_of: dt.datetime, rules: Rules = DEFAULT_RULES, workers: int = 4, rebuild: bool = False) -> DataFrame:
     """Validate and load the lookup, then publish the seventeen reports in dependency order.
 
     Each report is written under ``{warehouse}/reports/{name}.parquet`` and
@@ -375,6 +406,10 @@ def publish_reports(spark: SparkSession, warehouse: str, lookup_cells: DataFrame
     concurrent Spark jobs (``workers`` at a time), in waves. One failure does
     not stop independent reports; a report whose input failed is skipped. An
     invalid lookup publishes nothing.
+
+    A report is left as it is if the day, the rules and all tables are those it was built from, so a second run
+    writes nothing and a run after a failure builds what is missing. ``rebuild`` builds all reports, as is
+    needed once after an update of this library.
     """
     require_utc(spark)
     violations, loaded = load_lookup(spark, lookup_cells, warehouse, "activity_lookup", rules)
@@ -408,13 +443,18 @@ def publish_reports(spark: SparkSession, warehouse: str, lookup_cells: DataFrame
             detail.facts_from_detail(pub("timelog_detail"), reports.TIME_SPLIT_KEYS), us, targets, rules),
         "data_freshness": lambda: reports.data_freshness(pj, tk, us, tl, as_of, rules),
     }
+    inputs = report_inputs(spark, warehouse, lookup, targets, local_date(as_of, rules.report_zone), rules)
     status: dict[str, str] = {}
     counts: dict[str, int | None] = {}
 
     def publish(name: str) -> None:
         try:
             path = f"{warehouse}/reports/{name}.parquet"
-            builders[name]().write.mode("overwrite").parquet(path)
+            # The age of the data changes with every instant, the other reports with the day.
+            stamp = f"{inputs} {as_of.isoformat()}" if name == "data_freshness" else str(inputs)
+            if rebuild or inputs is None or built_from(spark, path) != stamp:
+                report = builders[name]()
+                report.withMetadata(report.columns[0], {BUILT_FROM: stamp}).write.mode("overwrite").parquet(path)
             df = spark.read.parquet(path)
             counts[name] = df.count()
             df.createOrReplaceTempView(name)

@@ -17,6 +17,12 @@ MONTH_COLUMN = "log_month"
 _NOTE = "folder string, columns array<string>, by_month boolean, months array<string>"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that the path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def note_path(folder: str, name: str) -> str:
     return table_path(folder, f"unfinished_{name}")
 
@@ -27,8 +33,7 @@ def unfinished_write(spark: SparkSession, folder: str, name: str) -> Row | None:
     Before a job touches a table, its new rows lie complete in a folder of their own and a note says where. The
     note names the rows' columns, whether the table is partitioned by month, and the months to replace (None: all).
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(note_path(folder, name))
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not exists(spark, note_path(folder, name)):
         return None
     return spark.read.schema(_NOTE).parquet(note_path(folder, name)).where("folder IS NOT NULL").first()
 

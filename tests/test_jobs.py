@@ -88,3 +88,20 @@ def test_publish_reports_and_invalid_lookup(spark):
     bad = rows(spark, LOOKUP_CELLS, LOOKUP + [LOOKUP[0]])
     out = {r.report: r.status for r in jobs.publish_reports(spark, wh, bad, targets, AS_OF).collect()}
     assert set(out.values()) == {"failed"}
+
+
+def test_reports_are_written_again_only_if_something_changed(spark):
+    wh = tempfile.mkdtemp(prefix="hourglass-test-wh-")
+    jobs.full_sync(spark, extract(spark), wh, AS_OF).collect()
+
+    def published(hours: float, as_of=AS_OF) -> dict:
+        targets = rows(spark, TARGETS, [dict(tw_userid=7, pto_day=8.0, min_bill=hours, min_value=30.0)])
+        out = jobs.publish_reports(spark, wh, rows(spark, LOOKUP_CELLS, LOOKUP), targets, as_of).collect()
+        assert {r.status for r in out} == {"ok"}
+        return {r.report: set(spark.read.parquet(f"{wh}/reports/{r.report}.parquet").inputFiles()) for r in out}
+
+    first = published(30.0)
+    later = published(30.0, AS_OF + dt.timedelta(minutes=1))
+    assert [name for name in first if first[name] != later[name]] == ["data_freshness"]
+    changed = published(20.0)
+    assert all(not first[name] & changed[name] for name in first)
