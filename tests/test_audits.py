@@ -120,6 +120,17 @@ def test_history_checks(spark):
     assert sum(r.entries for r in approx) == 5
 
 
+def test_a_small_group_of_contributors_needs_little_memory(spark):
+    tl = rows(spark, TIMELOGS, [entry(timelog_id=n, user_id=n % 3, project_id=n % 2) for n in range(12)])
+    got = history.approx_contributors_per_project(tl)
+    assert sorted((r.project_id, r.contributors, r.entries) for r in got.collect()) == [(0, 3, 6), (1, 3, 6)]
+    # What each task keeps per group: its keys, the sketch and the count, not registers of full size.
+    step = got._jdf.queryExecution().sparkPlan()
+    while "Aggregate" not in step.nodeName():
+        step = step.children().apply(0)
+    assert step.children().apply(0).output().size() == 4
+
+
 def test_lookup_csv_bom_crlf_and_blank_rows(spark, tmp_path):
     from hourglass.sources.lookup import read_lookup_csv, trimmed_lookup_cells
 
