@@ -520,3 +520,21 @@ def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert {name: df.count() for name, df in every_operator(spark, empty).items() if df.count()} == {}
     assert chat_format.format_conversations(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")).count() == 0
+
+
+def test_secrets_are_judged_after_rows_were_observed(spark):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from hourglass.llm import secret_scan
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up findings.
+    labelled = spark.range(40).select(
+        (F.col("id") % 2).cast("double").alias("label"), F.col("id").cast("string").alias("value"),
+        *[(F.col("id") % 2).cast("double").alias(f) for f in secret_scan.FEATURES])
+    forest = secret_scan.train_forest(labelled).forest
+    judged = forest.transform(secret_scan._vectors(labelled)).select("label", "prediction").checkpoint()
+    assert judged.where("label = prediction").count() == 40
