@@ -105,3 +105,17 @@ def test_reports_are_written_again_only_if_something_changed(spark):
     assert [name for name in first if first[name] != later[name]] == ["data_freshness"]
     changed = published(20.0)
     assert all(not first[name] & changed[name] for name in first)
+
+
+def test_a_large_file_of_pages_is_loaded_from_small_ones(spark):
+    # 600 made-up pages in one file, as one landing can leave them.
+    folder = tempfile.mkdtemp()
+    people = [page("people", {"people": [{"id": n, "firstName": "Ann"}]}, page_no=n) for n in range(1, 601)]
+    rows(spark, PAGES, people).coalesce(1).write.mode("overwrite").parquet(folder)
+    landed = spark.read.parquet(folder)
+    batch = spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+    ex = jobs.Extract(landed, AS_OF, staged=True)
+    per_file = [r["count"] for r in ex.pages.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == 600 and max(per_file) <= 256
+    assert ex.pages.exceptAll(landed).isEmpty() and ex.users().count() == 600
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == batch
